@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: its shared scratch folder and its cores."""
+"""What jobs need from the cluster: its shared scratch folder, its cores and its memory."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from seqframe.sources.paths import HadoopPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.seqframe.maxBroadcastBytes"
 
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_SPLIT = 128 << 20
 _MAX_WAVES = 64
 
@@ -58,10 +62,11 @@ def n_cores(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deals a small input out to all cores. A large one has splits enough and is not shuffled."""
-    cores = n_cores(rows.sparkSession)
+    """Deals an input that may be a single file split out to all cores. Others are left alone."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if int(str(estimate)) < cores * _BYTES_PER_SPLIT else rows
+    if int(str(estimate)) >= _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(n_cores(rows.sparkSession))
 
 
 def balance(rows: DataFrame, work: Column, work_per_task: int) -> DataFrame:
@@ -72,3 +77,30 @@ def balance(rows: DataFrame, work: Column, work_per_task: int) -> DataFrame:
     cores = n_cores(rows.sparkSession)
     waves = (rows.agg(F.sum(work)).first()[0] or 0) // (cores * work_per_task) + 1
     return rows.repartition(cores * min(waves, _MAX_WAVES))
+
+
+class TableSize(NamedTuple):
+    """Upper bounds in bytes."""
+
+    total: int
+    widest_row: int
+
+
+def measure(table: DataFrame) -> TableSize:
+    """Scans a table of numbers, strings and arrays of numbers for its size in memory."""
+    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
+    sizes = table.selectExpr(f"zeroifnull(sum({row_bytes}))", f"zeroifnull(max({row_bytes}))")
+    return TableSize(*sizes.first())
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that a measured table may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"24L + zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, ArrayType):
+        return f"32L + 9L * zeroifnull(array_size(`{field.name}`))"
+    return "16L"

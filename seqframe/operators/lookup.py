@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
 
-from seqframe.cluster import checkpoint
-
-BROADCAST_SETTING = "spark.seqframe.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+from seqframe.cluster import TableSize, broadcast_budget, checkpoint, measure
 
 _MAX_FREQUENT_KEY_BYTES = 256
 _STREAM_SALTS = 16
@@ -27,9 +23,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str):
         self.table, self.key = table, key
-        self.budget = int(
-            table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        )
+        self.budget = broadcast_budget(table.sparkSession)
 
     @classmethod
     def of_result(cls, table: DataFrame, key: str) -> Lookup:
@@ -38,7 +32,7 @@ class Lookup:
 
     @property
     def n_bytes(self) -> int:
-        return self._size.total or 0
+        return self._size.total
 
     @property
     def fits(self) -> bool:
@@ -63,7 +57,7 @@ class Lookup:
 
         There can be no more than k of them, so they and their entries are safe to broadcast.
         """
-        k = self.budget // max(self._size.widest or 0, _MAX_FREQUENT_KEY_BYTES)
+        k = self.budget // max(self._size.widest_row, _MAX_FREQUENT_KEY_BYTES)
         counts = rows.groupBy(F.col(self.key).alias("_frequent")).count()
         total = counts.agg(F.sum("count")).scalar()
         key_bytes = F.zeroifnull(F.octet_length(F.col("_frequent").cast("string")))
@@ -88,19 +82,5 @@ class Lookup:
         )
 
     @cached_property
-    def _size(self) -> Row:
-        size = row_bytes(self.table)
-        return self.table.selectExpr(f"sum({size}) AS total", f"max({size}) AS widest").first()
-
-
-def row_bytes(table: DataFrame) -> str:
-    """SQL for an upper bound on the size of one of the table's rows in memory."""
-    return " + ".join(_field_bytes(field) for field in table.schema)
-
-
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"24L + zeroifnull(octet_length(`{field.name}`))"
-    if isinstance(field.dataType, ArrayType):
-        return f"32L + 9L * zeroifnull(array_size(`{field.name}`))"
-    return "16L"
+    def _size(self) -> TableSize:
+        return measure(self.table)

@@ -61,9 +61,12 @@ def _scan(
         )
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ranges = earlier.partitionBy("_group").orderBy("_range")
-    earlier_rows = earlier.partitionBy("_group", "_range").orderBy(*order_by)
+    local = aggregate(value).over(earlier.partitionBy("_group", "_range").orderBy(*order_by))
+    if ranges.rdd.getNumPartitions() == 1:
+        return ranges.select(*rows.columns, merge(F.lit(None), local).alias(name))
+
     # Only a range's first group can have begun earlier, so this has at most one row per range.
+    earlier_ranges = earlier.partitionBy("_group").orderBy("_range")
     carried = (
         ranges.groupBy("_group", "_range")
         .agg(aggregate(value).alias("_part"))
@@ -71,5 +74,5 @@ def _scan(
         .where("_carried IS NOT NULL")
     )
     return ranges.join(F.broadcast(carried), ["_group", "_range"], "left").select(
-        *rows.columns, merge(F.col("_carried"), aggregate(value).over(earlier_rows)).alias(name)
+        *rows.columns, merge(F.col("_carried"), local).alias(name)
     )

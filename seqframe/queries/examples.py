@@ -71,7 +71,7 @@ FROM windows"""
 
 def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pads embedded blocks with zero vectors until one context and its target fit."""
-    embedded = embed_blocks(_sequences(spark, data_dir), word_vectors(spark, data_dir))
+    embedded = embed_blocks(spread(_sequences(spark, data_dir)), word_vectors(spark, data_dir))
     padded = windows.pad_sequences(embedded, "vectors", FULL_WINDOWS.span, zeros(STANDARD.dims))
     return padded.select("block_id", "n_tokens", "n_pad", "vectors")
 
@@ -141,7 +141,7 @@ SELECT *, coalesce(sum(n_windows) OVER (), 0)::BIGINT AS total_windows FROM coun
 def to_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns each block into one minibatch of features and labels."""
     vectors = word_vectors(spark, data_dir)
-    return tensors.to_tensors(_sequences(spark, data_dir), vectors, STANDARD.windowing)
+    return tensors.to_tensors(spread(_sequences(spark, data_dir)), vectors, STANDARD.windowing)
 
 
 TO_TENSORS_SQL = f"""
@@ -272,7 +272,7 @@ FROM checked LEFT JOIN sizes USING (run_id)"""
 
 
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "token_blocks").select("block_id", "tokens"))
+    return read_table(spark, data_dir, "token_blocks").select("block_id", "tokens")
 
 
 def _readable(cut: DataFrame, key: str, *extra: str) -> DataFrame:

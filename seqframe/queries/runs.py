@@ -118,20 +118,21 @@ WITH lines AS (
     SELECT report_id, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line
     FROM (SELECT report_id, regexp_split_to_array(content, '\r?\n') AS texts FROM run_reports)),
 stated AS (
-    SELECT *, string_split(line, ' ') AS parts,
-           line ~ 'Number of partitions: [0-9]{1,18}' AS is_partitions,
-           line ~ 'Epoch [0-9]{1,9} time: [0-9]{1,18}ms' AS is_time,
-           line ~ 'Epoch [0-9]{1,9} learning rate: [0-9]+\.[0-9]+([eE][+-]?[0-9]+)?' AS is_rate,
-           line ~ 'Program completed in: [0-9]{1,18} ms' AS is_total
+    SELECT report_id, line_no,
+           regexp_extract(line, '^Number of partitions: (\d{1,18})$', 1) AS n_partitions,
+           regexp_extract(line, '^Epoch (\d{1,9}) ', 1) AS epoch,
+           regexp_extract(line, '^Epoch \d{1,9} time: (\d{1,18})ms$', 1) AS epoch_ms,
+           regexp_extract(line, '^Epoch \d{1,9} learning rate: (\d+\.\d+([eE][+-]?\d+)?)$', 1) AS rate,
+           regexp_extract(line, '^Program completed in: (\d{1,18}) ms$', 1) AS total_ms
     FROM lines),
 epochs AS (
-    SELECT report_id, try_cast(parts[2] AS INTEGER) AS epoch,
-           (arg_max(parts[4][:-3], line_no) FILTER (is_time))::BIGINT AS epoch_ms,
-           (arg_max(parts[5], line_no) FILTER (is_rate))::DOUBLE AS learning_rate
-    FROM stated WHERE is_time OR is_rate GROUP BY 1, 2),
+    SELECT report_id, try_cast(epoch AS INTEGER) AS epoch,
+           arg_max(try_cast(epoch_ms AS BIGINT), line_no) AS epoch_ms,
+           arg_max(try_cast(rate AS DOUBLE), line_no) AS learning_rate
+    FROM stated WHERE epoch_ms <> '' OR rate <> '' GROUP BY 1, 2),
 totals AS (
-    SELECT report_id, (arg_max(parts[4], line_no) FILTER (is_partitions))::BIGINT AS n_partitions,
-           (arg_max(parts[4], line_no) FILTER (is_total))::BIGINT AS total_ms
+    SELECT report_id, arg_max(try_cast(n_partitions AS BIGINT), line_no) AS n_partitions,
+           arg_max(try_cast(total_ms AS BIGINT), line_no) AS total_ms
     FROM stated GROUP BY 1)
 SELECT * FROM epochs JOIN totals USING (report_id)"""
 

@@ -12,12 +12,13 @@ from seqframe.queries import clauses
 from seqframe.queries.common import STANDARD, new_store, unpack_vector_file, word_vectors
 from seqframe.reports import vocabulary
 from seqframe.sources.tables import read_table
-from seqframe.sources.vector_files import read_vector_lines, vectors_from_lines
+from seqframe.sources.text_files import read_parts
+from seqframe.sources.vector_files import vectors_from_lines
 
 
 def read_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads a raw vector file into a checked table with one vector per word."""
-    lines = read_vector_lines(spark, unpack_vector_file(spark, data_dir))
+    lines = read_parts(spark, unpack_vector_file(spark, data_dir))
     return vector_tables.load_vector_lines(lines, STANDARD.dims, new_store(spark))
 
 

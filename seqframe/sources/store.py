@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seqframe.cluster import broadcast_budget, measure
 from seqframe.sources.paths import HadoopPath
 
 # For tables whose rows hold whole tensors: readers load a row group's rows in one batch.
@@ -85,6 +86,8 @@ class Store:
             return self._scan(schema, [base, *changes])
         changed = self._scan(StructType([*schema]).add(_VERSION, "long"), changes)
         newest = changed.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
+        if measure(changed.select(*key, _VERSION)).total <= broadcast_budget(self.spark):
+            newest = F.broadcast(newest)
         return (
             self._scan(schema, [base])
             .join(newest, key, "left_anti")
