@@ -13,7 +13,7 @@ _WORD = r"\w+"
 _UNICODE_WORD = r"[\p{L}\p{N}_]+"
 # The empty piece that splitting leaves in an empty line, or in front of a leading separator.
 _EMPTY_FIRST_PIECE = r"\A(?=\z|\W++\w)"
-_LINE = r"(?:\A﻿)?+(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
+_LINE = r"(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
 
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:

@@ -36,21 +36,24 @@ def from_own_workers(sent: DataFrame, runs: DataFrame) -> DataFrame:
     return staffed.join(sent, "inner").where("worker >= 0 AND worker < n_workers")
 
 
-def slice_tensors(tensors: DataFrame, width: int = SLICE_WIDTH) -> DataFrame:
+def slice_tensors(tensors: DataFrame) -> DataFrame:
     """Cuts `weights` into slices that begin at `offset`. An empty tensor keeps one empty slice."""
-    offsets = F.expr(f"sequence(0L, greatest(size(weights) - 1, 0), {width})")
+    offsets = F.expr(f"sequence(0L, greatest(size(weights) - 1, 0), {SLICE_WIDTH})")
     return tensors.withColumn("offset", F.explode(offsets)).withColumn(
-        "weights", take("weights", F.col("offset"), width)
+        "weights", take("weights", F.col("offset"), SLICE_WIDTH)
     )
 
 
-def average_slices(slices: DataFrame, by: Sequence[str] = TENSOR_KEY) -> DataFrame:
-    """Per group and `offset`: `n_workers` and the unweighted mean of their `weights`."""
+def mean_slice() -> Column:
+    """Aggregate: the element-wise unweighted mean of slices of `weights`."""
     means = ", ".join(f"avg(get(weights, {i}))" for i in range(SLICE_WIDTH))
-    return slices.groupBy(*by, "offset").agg(
-        F.count("*").alias("n_workers"),
-        F.expr(f"slice(array({means}), 1, max(size(weights)))").alias("weights"),
-    )
+    return F.expr(f"slice(array({means}), 1, max(size(weights)))")
+
+
+def average_slices(slices: DataFrame, by: Sequence[str] = TENSOR_KEY) -> DataFrame:
+    """Per group and `offset`: `n_workers` and the mean of their `weights`."""
+    groups = slices.groupBy(*by, "offset")
+    return groups.agg(F.count("*").alias("n_workers"), mean_slice().alias("weights"))
 
 
 def list_weights(slices: DataFrame) -> DataFrame:

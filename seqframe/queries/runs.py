@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqframe.cluster import spread
 from seqframe.operators import averaging
 from seqframe.plans import run_records
 from seqframe.queries import clauses
@@ -109,7 +110,7 @@ def approx_step_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the text reports of earlier runs into a stored table of epoch statistics."""
-    reports = read_table(spark, data_dir, "run_reports")
+    reports = spread(read_table(spark, data_dir, "run_reports"))
     return run_records.load_run_reports(reports, new_store(spark))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class HadoopPath:
     """A path that is resolved as Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+        self._path_class = self._hadoop.Path
         path = self._path_class(location)
         self.filesystem = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self.filesystem.makeQualified(path)
@@ -23,6 +25,14 @@ class HadoopPath:
             return []
         return sorted(entry.getPath().getName() for entry in self.filesystem.listStatus(self.path))
 
+    def files_named(self, globs: Sequence[str]) -> list[str]:
+        """The URIs of this folder's files whose names match one of the patterns."""
+        if not self.filesystem.exists(self.path):
+            return []
+        wanted = self._hadoop.GlobFilter("{" + ",".join(globs) + "}")
+        entries = self.filesystem.listStatus(self.path, wanted)
+        return [entry.getPath().toString() for entry in entries if entry.isFile()]
+
     def holds(self, name: str) -> bool:
         return self.filesystem.exists(self._path_class(self.path, name))
 

@@ -2,60 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seqframe.operators.averaging import TENSOR_KEY, from_own_workers, is_usable, slice_tensors
+from seqframe.operators.averaging import (
+    TENSOR_KEY,
+    from_own_workers,
+    mean_slice,
+    slice_tensors,
+    usable_tensors,
+)
 from seqframe.sources.store import Commit, Store
 from seqframe.streaming.runner import commit_batches
 
 AVERAGES = "averages"
 
-_SLICE_WIDTH = 4096
-_COLUMNS = [*TENSOR_KEY, "offset", "weights", "sent_us"]
-_STATE = "workers array<int>, total binary, sent_us bigint, done boolean"
-_OUTPUT = (
-    "run_id bigint, round_no int, name string, offset bigint, weights array<double>, sent_us bigint"
-)
-
 
 def average_parameters(sent: DataFrame, store: Store, runs: DataFrame) -> DataStreamWriter:
     """Appends each complete tensor's mean once, as slices (`offset`, `weights`, `completed_at`).
 
-    While a tensor waits, its state is one running sum, not its workers' rows. Afterwards only a
-    flag remains, which turns away late copies.
+    A waiting tensor is held as running sums, not as its workers' rows. Copies are removed first,
+    so nothing updates a tensor after its last worker, and it passes the filter only once.
     """
-    slices = slice_tensors(from_own_workers(sent.where(is_usable()), runs), _SLICE_WIDTH)
-    key = [*TENSOR_KEY, "offset"]
     complete = (
-        slices.select(*key, "worker", "n_workers", "weights", F.unix_micros("sent_at").alias("us"))
-        .groupBy(*key)
-        .applyInPandasWithState(_add_up, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .select(*key, "weights", F.timestamp_micros("sent_us").alias("completed_at"))
+        slice_tensors(usable_tensors(from_own_workers(sent, runs)))
+        .groupBy(*TENSOR_KEY, "offset")
+        .agg(
+            mean_slice().alias("weights"),
+            F.max("sent_at").alias("completed_at"),
+            (F.max("n_workers") - F.count("*")).alias("n_awaited"),
+        )
+        .where("n_awaited = 0")
+        .drop("n_awaited")
     )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.append(AVERAGES, batch)
 
-    return commit_batches(complete, store, apply)
-
-
-def _add_up(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    workers, total, sent_us, done = state.getOption or ([], None, None, False)
-    seen, total = set(workers), np.frombuffer(total) if workers else 0.0
-    for part in parts:
-        columns = part["worker"], part["n_workers"], part["weights"], part["us"]
-        for worker, n_workers, weights, us in zip(*columns):
-            if done or worker in seen:
-                continue
-            total, sent_us = total + weights, max(sent_us, us) if seen else us
-            seen.add(worker)
-            if done := len(seen) == n_workers:
-                yield pd.DataFrame([(*key, total / n_workers, sent_us)], columns=_COLUMNS)
-    state.update(([], None, None, True) if done else (list(seen), total.tobytes(), sent_us, False))
+    return commit_batches(complete, store, apply).outputMode("update")
