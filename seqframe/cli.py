@@ -1,0 +1,138 @@
+"""Next-token training data and data-parallel training on Apache Spark."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import tomllib
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqframe.plans.train import train_sequence_model
+from seqframe.plans.training_set import write_training_set_from_files
+from seqframe.queries.catalog import all_queries
+from seqframe.settings import PROFILES, Layout, Training
+from seqframe.sources.models import read_model
+from seqframe.sources.store import Store
+from seqframe.training.network import Network
+from seqframe.training.state import Model, TrainingState
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "profile" in args:
+        try:
+            args.layout, args.network, args.training = load_settings(args.profile, args.settings)
+        except (OSError, TypeError, ValueError) as error:
+            parser.error(f"bad settings: {error}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("seqframe").setLevel(logging.INFO)
+    args.run(args)
+
+
+def load_settings(profile: str, file: Path | None) -> tuple[Layout, Network, Training]:
+    """A profile's sizes and the default network and training, overridden by a TOML file."""
+    tables = tomllib.loads(file.read_text()) if file else {}
+    layout = replace(PROFILES[profile], **tables.pop("layout", {}))
+    network = Network(dims=layout.dims, **tables.pop("network", {}))
+    training = Training(**tables.pop("training", {}))
+    if tables:
+        raise ValueError(f"unknown entries {sorted(tables)}")
+    return layout, network, training
+
+
+def _parser() -> argparse.ArgumentParser:
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("vector_file", help="headerless word vectors: a file or a folder of parts")
+    inputs.add_argument("input_folder", help="folder of text files")
+    inputs.add_argument("--profile", choices=PROFILES, default="standard")
+    inputs.add_argument("--settings", type=Path, help="TOML with [layout], [network], [training]")
+    inputs.add_argument("--decompress", action="store_true", help="unpack .gz and similar files")
+
+    parser = argparse.ArgumentParser(prog="seqframe", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    train = commands.add_parser("train", parents=[inputs], help="train and save a model")
+    train.add_argument("model_path")
+    train.add_argument("report_path")
+    train.add_argument("--resume", action="store_true", help="go on from the saved model")
+    train.add_argument("--step-log", help="Parquet folder to which every worker step is appended")
+    train.add_argument("--run-id", type=int, default=0, help="this run's id in the step log")
+    train.set_defaults(run=_train)
+
+    tensors = commands.add_parser("training-set", parents=[inputs], help="store training tensors")
+    tensors.add_argument("store")
+    tensors.set_defaults(run=_training_set)
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+    query.set_defaults(run=_query)
+
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(run=_list)
+
+    compact = commands.add_parser("compact", help="compact a store and list its unused folders")
+    compact.add_argument("store")
+    compact.set_defaults(run=_compact)
+    return parser
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("seqframe").getOrCreate()
+
+
+def _train(args: argparse.Namespace) -> None:
+    spark = _session()
+    if args.resume:
+        start = read_model(spark, args.model_path)
+    else:
+        start = TrainingState(Model.untrained(args.network, args.training.seed))
+    train_sequence_model(
+        spark,
+        args.vector_file,
+        args.input_folder,
+        args.model_path,
+        args.report_path,
+        args.layout,
+        args.training,
+        start=start,
+        on_steps=partial(_append_steps, args.step_log, args.run_id) if args.step_log else None,
+        decompress=args.decompress,
+    )
+
+
+def _append_steps(path: str, run_id: int, steps: DataFrame) -> None:
+    steps.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(path)
+
+
+def _training_set(args: argparse.Namespace) -> None:
+    write_training_set_from_files(
+        _session(), args.vector_file, args.input_folder, args.store, args.layout, args.decompress
+    )
+
+
+def _query(args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](_session(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    store = Store(_session(), args.store)
+    store.compact()
+    for folder in store.unused_folders():
+        print(folder)

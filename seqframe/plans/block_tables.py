@@ -6,6 +6,8 @@ own, which each load replaces in the same commit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,24 +42,23 @@ def append_files(files: DataFrame, block_len: int, store: Store) -> int:
 
 
 def extend_blocks(
-    commit: Commit, runs: DataFrame, block_len: int, latest: str | None = None
+    commit: Commit, runs: DataFrame, block_len: int, highest: Sequence[str] = ()
 ) -> None:
     """Packs further stretches of tokens, positioned from 0, onto the end of the stored blocks.
 
-    `latest` names a column of the stretches whose highest value each block keeps.
+    Of each column in `highest`, a block keeps the highest value among its stretches.
     """
     notes = commit.notes
     if notes.setdefault("block_len", block_len) != block_len:
         raise ValueError(f"the stored blocks hold {notes['block_len']} tokens, not {block_len}")
     n_stored = notes.get("n_tokens", 0)
     open_start = n_stored - n_stored % block_len
-    carried = [latest] if latest else []
 
-    runs = runs.select((F.col("start") + n_stored).alias("start"), "tokens", *carried)
+    runs = runs.select((F.col("start") + n_stored).alias("start"), "tokens", *highest)
     if n_stored > open_start:
         unfinished = commit.read(OPEN_BLOCK).withColumn("start", F.lit(open_start))
         runs = runs.unionByName(unfinished.select(*runs.columns))
-    blocks = checkpoint(pack_runs(runs, block_len, carried))
+    blocks = checkpoint(pack_runs(runs, block_len, highest))
     commit.append(FULL_BLOCKS, blocks.where(F.col("n_tokens") == block_len))
     commit.replace(OPEN_BLOCK, blocks.where(F.col("n_tokens") < block_len))
     notes["n_tokens"] = open_start + blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]

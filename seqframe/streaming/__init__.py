@@ -1 +1 @@
-"""Structured Streaming jobs. Each returns a writer, so the caller picks the trigger and starts it."""
+"""Structured Streaming jobs. Each builds a `StreamJob`, which the caller starts or drains."""

@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from seqframe.operators.averaging import (
     TENSOR_KEY,
     from_own_workers,
+    is_usable,
     mean_slice,
     slice_tensors,
-    usable_tensors,
 )
 from seqframe.sources.store import Commit, Store
-from seqframe.streaming.runner import commit_batches
+from seqframe.streaming.copies import first_deliveries
+from seqframe.streaming.runner import StreamJob
 
 AVERAGES = "averages"
 
 
-def average_parameters(sent: DataFrame, store: Store, runs: DataFrame) -> DataStreamWriter:
+def average_parameters(sent: DataFrame, store: Store, runs: DataFrame) -> StreamJob:
     """Appends each complete tensor's mean once, as slices (`offset`, `weights`, `completed_at`).
 
     A waiting tensor is held as running sums, not as its workers' rows. Copies are removed first,
     so nothing updates a tensor after its last worker, and it passes the filter only once.
     """
+    usable = from_own_workers(sent.where(is_usable()).drop("shape"), runs)
     complete = (
-        slice_tensors(usable_tensors(from_own_workers(sent, runs)))
+        slice_tensors(first_deliveries(usable, [*TENSOR_KEY, "worker"]))
         .groupBy(*TENSOR_KEY, "offset")
         .agg(
             mean_slice().alias("weights"),
@@ -40,4 +41,4 @@ def average_parameters(sent: DataFrame, store: Store, runs: DataFrame) -> DataSt
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.append(AVERAGES, batch)
 
-    return commit_batches(complete, store, apply).outputMode("update")
+    return StreamJob(complete, store, apply, output_mode="update")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from seqframe.cluster import spread
 from seqframe.operators.embedding import WordVectors
@@ -13,29 +12,34 @@ from seqframe.operators.tokens import token_runs
 from seqframe.plans.block_tables import FULL_BLOCKS, OPEN_BLOCK, extend_blocks
 from seqframe.settings import Windowing
 from seqframe.sources.store import WIDE_ROWS, Commit, Store
-from seqframe.streaming.runner import commit_batches
+from seqframe.streaming.runner import StreamJob
 
 EXAMPLE_TENSORS = "example_tensors"
+SET_ASIDE = "set_aside"
 
+_ARRIVAL_KEY = "struct<arrived_us: bigint, path: string, line_no: bigint>"
 
-def pack_blocks(lines: DataFrame, store: Store, block_len: int) -> DataStreamWriter:
+
+def pack_blocks(lines: DataFrame, store: Store, block_len: int) -> StreamJob:
     """Appends each full block once and carries the unfinished one forward.
 
     Micro-batches must follow the order of `arrived_at`, `path` and `line_no`; within one, order
     does not matter. A row at or before the last one taken is then a copy, however late it comes,
-    so the only state is that one key.
+    so the only state is that one key. Such rows go to a table of their own, where a sender that
+    breaks the order would show.
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        key = F.struct(F.unix_micros("arrived_at"), "path", "line_no")
+        key = F.struct(F.unix_micros("arrived_at"), "path", "line_no").cast(_ARRIVAL_KEY)
         if last_taken := commit.notes.get("last_line"):
-            literal = F.struct(*map(F.lit, last_taken))
-            batch = batch.where(key > literal.cast(batch.select(key).schema[0].dataType))
+            is_new = key > F.struct(*map(F.lit, last_taken)).cast(_ARRIVAL_KEY)
+            commit.append(SET_ASIDE, batch.where(~is_new))
+            batch = batch.where(is_new)
         runs = token_runs(batch, ["arrived_at", "path", "line_no"])
-        extend_blocks(commit, runs, block_len, latest="arrived_at")
+        extend_blocks(commit, runs, block_len, highest=["arrived_at"])
         commit.notes["last_line"] = batch.agg(F.max(key)).first()[0] or last_taken
 
-    return commit_batches(lines, store, apply)
+    return StreamJob(lines, store, apply)
 
 
 def read_packed_blocks(store: Store) -> DataFrame:
@@ -46,11 +50,11 @@ def read_packed_blocks(store: Store) -> DataFrame:
 
 def block_tensors(
     blocks: DataFrame, store: Store, vectors: WordVectors, windowing: Windowing
-) -> DataStreamWriter:
+) -> StreamJob:
     """Appends the examples of arriving blocks, as tensors, to the stored training set."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         minibatches = to_tensors(spread(batch), vectors, windowing)
         commit.append(EXAMPLE_TENSORS, unstack_examples(minibatches), **WIDE_ROWS)
 
-    return commit_batches(blocks.select("block_id", "tokens"), store, apply)
+    return StreamJob(blocks.select("block_id", "tokens"), store, apply)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from seqframe.cluster import checkpoint
 from seqframe.functions.numbers import ceil_div, div
@@ -23,7 +22,8 @@ from seqframe.operators.tokens import LINE_ORDER, LINES_PER_RUN, gather_runs, ru
 from seqframe.operators.windows import split_context_target
 from seqframe.settings import Windowing
 from seqframe.sources.store import Commit, Store
-from seqframe.streaming.runner import commit_batches
+from seqframe.streaming.copies import first_deliveries
+from seqframe.streaming.runner import StreamJob
 
 EXAMPLES = "examples"
 _LINES = "lines"
@@ -31,7 +31,7 @@ _INDEX = "line_index"
 _RUN_KEY = ["path", "run"]
 
 
-def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) -> DataStreamWriter:
+def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) -> StreamJob:
     """Upserts `path`, `window_idx`, `start_pos`, `context` and `target` as files change.
 
     Files only gain tokens, so windows are replaced or added and never have to be removed.
@@ -49,8 +49,8 @@ def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) ->
         runs = gather_runs(recent, LINE_ORDER, "text", LINES_PER_RUN).join(needed, _RUN_KEY)
         commit.upsert(EXAMPLES, _cut_windows(runs, windowing), ["path", "window_idx"])
 
-    new_lines = lines.select(*LINE_ORDER, "text").dropDuplicates(list(LINE_ORDER))
-    return commit_batches(new_lines, store, apply)
+    new_lines = first_deliveries(lines.select(*LINE_ORDER, "text"), LINE_ORDER)
+    return StreamJob(new_lines, store, apply)
 
 
 def _runs_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFrame:

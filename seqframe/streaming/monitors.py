@@ -1,7 +1,6 @@
 """Live figures on incoming text and on running training jobs.
 
-None of these sets a watermark, because a row counts however late it comes. Their state is kept
-for good, so run them with Spark's RocksDB state store.
+None of these sets a watermark, because a row counts however late it comes.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from seqframe.functions.numbers import finite_mean
 from seqframe.functions.text import words
@@ -19,7 +17,8 @@ from seqframe.operators.embedding import WordVectors
 from seqframe.operators.tokens import LINE_ORDER
 from seqframe.reports.runs import STEP_KEY, n_nonfinite
 from seqframe.sources.store import Commit, Store
-from seqframe.streaming.runner import commit_batches
+from seqframe.streaming.copies import first_deliveries
+from seqframe.streaming.runner import StreamJob
 
 HOURLY_COVERAGE = "hourly_coverage"
 MINUTE_METRICS = "minute_metrics"
@@ -28,14 +27,11 @@ SILENCES = "silences"
 _WORKER_KEY = ["run_id", "worker"]
 
 
-def vector_coverage(lines: DataFrame, store: Store, vectors: WordVectors) -> DataStreamWriter:
+def vector_coverage(lines: DataFrame, store: Store, vectors: WordVectors) -> StreamJob:
     """Per UTC hour in which lines were written: their words, and how many have no vector."""
     hour = period_start(F.coalesce("written_at", "arrived_at"), 3600)
-    found = (
-        lines.select(*LINE_ORDER, "text", hour.alias("hour_start"))
-        .dropDuplicates(list(LINE_ORDER))
-        .select("hour_start", F.posexplode_outer(words("text")).alias("word_idx", "word"))
-    )
+    timed = first_deliveries(lines.select(*LINE_ORDER, "text", hour.alias("hour_start")), LINE_ORDER)
+    found = timed.select("hour_start", F.posexplode_outer(words("text")).alias("word_idx", "word"))
     hours = (
         vectors.flag_unknown(found)
         .groupBy("hour_start")
@@ -49,10 +45,10 @@ def vector_coverage(lines: DataFrame, store: Store, vectors: WordVectors) -> Dat
     return _keep_current(hours, store, HOURLY_COVERAGE, ["hour_start"])
 
 
-def training_metrics(log: DataFrame, store: Store) -> DataStreamWriter:
+def training_metrics(log: DataFrame, store: Store) -> StreamJob:
     """Per run and minute: attempts, retries, examples and loss. Every attempt counts once."""
     minutes = (
-        log.dropDuplicates([*STEP_KEY, "attempt"])
+        first_deliveries(log.drop("epoch", "round_no", "learning_rate"), [*STEP_KEY, "attempt"])
         .groupBy("run_id", period_start("started_at", 60).alias("minute_start"))
         .agg(
             F.count("*").alias("n_attempts"),
@@ -66,7 +62,7 @@ def training_metrics(log: DataFrame, store: Store) -> DataStreamWriter:
     return _keep_current(minutes, store, MINUTE_METRICS, ["run_id", "minute_start"])
 
 
-def worker_stalls(log: DataFrame, store: Store, max_silence_s: int = 60) -> DataStreamWriter:
+def worker_stalls(log: DataFrame, store: Store, max_silence_s: int = 60) -> StreamJob:
     """Keeps each worker's silences: gaps of over `max_silence_s` between two of its steps.
 
     A stored row is one spell of activity and the silence after it, which is open for the last.
@@ -86,7 +82,7 @@ def worker_stalls(log: DataFrame, store: Store, max_silence_s: int = 60) -> Data
             spells = spells.unionByName(earlier.drop("silent_until"))
         commit.upsert(SILENCES, _merge_spells(spells, max_silence_s), _WORKER_KEY)
 
-    return commit_batches(log.select(*_WORKER_KEY, "started_at"), store, apply)
+    return StreamJob(log.select(*_WORKER_KEY, "started_at"), store, apply)
 
 
 def read_stalls(store: Store) -> DataFrame:
@@ -109,12 +105,10 @@ def _merge_spells(spells: DataFrame, max_silence_s: int) -> DataFrame:
     )
 
 
-def _keep_current(
-    figures: DataFrame, store: Store, table: str, key: Sequence[str]
-) -> DataStreamWriter:
+def _keep_current(figures: DataFrame, store: Store, table: str, key: Sequence[str]) -> StreamJob:
     """Upserts the rows of a streaming aggregate that each micro-batch changes."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.upsert(table, batch, key)
 
-    return commit_batches(figures, store, apply).outputMode("update")
+    return StreamJob(figures, store, apply, output_mode="update")

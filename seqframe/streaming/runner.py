@@ -3,47 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from seqframe.cluster import fresh_path
 from seqframe.sources.store import Commit, Store
 
-StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
+# Rows count however late they come, so state is never dropped and must be able to outgrow memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def commit_batches(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Commit], None]
-) -> DataStreamWriter:
-    """A writer that turns each micro-batch into one commit of the store.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream each of whose micro-batches `apply` turns into one commit of a store.
 
     The batch's id is committed with its rows. Spark repeats the last batch after a stop, and a
     batch that is already in the store is then skipped. The stream's checkpoint lies inside the
     store, so that the two cannot be mixed up.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = Store(batch.sparkSession, store.path)
-        if batch_id <= target.notes().get("batch_id", -1):
+    stream: DataFrame
+    store: Store
+    apply: Callable[[DataFrame, Commit], None]
+    output_mode: str = "append"
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Starts or restarts the job, for example with `processingTime="1 minute"`.
+
+        State is kept in RocksDB unless the session chooses otherwise.
+        """
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.store.path}/_stream")
+            .foreachBatch(self._commit)
+        )
+        conf = self.stream.sparkSession.conf
+        defaults = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+        try:
+            for name in defaults:
+                conf.set(name, _STATE_ON_DISK[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in defaults:
+                conf.unset(name)
+
+    def drain(self) -> None:
+        """Works through everything that has arrived, then stops."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, self.store.path)
+        if batch_id <= store.notes().get("batch_id", -1):
             # Stateful steps save their state only when their output has been read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with target.commit() as commit:
-            apply(batch, commit)
+        with store.commit() as commit:
+            self.apply(batch, commit)
             commit.notes["batch_id"] = batch_id
 
-    writer = stream.writeStream.option("checkpointLocation", f"{store.path}/_stream")
-    return writer.foreachBatch(write_batch)
-
 
-def drain(writer: DataStreamWriter) -> None:
-    """Starts a job, lets it work through everything that has arrived, and stops it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+JobBuilder = Callable[[DataFrame, Store], StreamJob]
 
 
-def replay(table: DataFrame, arrival: Column, job: StreamJob, n_deliveries: int = 2) -> Store:
+def replay(table: DataFrame, arrival: Column, build: JobBuilder, n_deliveries: int = 2) -> Store:
     """Backfills a new store by feeding a stored table to a job as it would have arrived.
 
     The table is delivered in about equal parts, in the order of the number `arrival`. The job is
@@ -56,5 +86,5 @@ def replay(table: DataFrame, arrival: Column, job: StreamJob, n_deliveries: int
     delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     for part in range(n_deliveries):
         table.where(delivery == part).write.mode("append").parquet(inbox)
-        drain(job(spark.readStream.schema(table.schema).parquet(inbox), store))
+        build(spark.readStream.schema(table.schema).parquet(inbox), store).drain()
     return store

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -71,6 +73,50 @@ def lines() -> list[tuple]:
     return rows
 
 
+def runs() -> list[tuple]:
+    """Rows of `train_runs`: sound, stopped, tied and impossible ones. Run 9 has no row."""
+    sizes = [(10, 3, 1, 3)] * 3 + [(None, 3, 1, 3)] * 2 + [(10, 3, 3, 3), (2, 3, 0, 3), (3, 3, 2, 0)]
+    workers = [2, 3, None, 1, 2, 0, 2, 2]
+    return [
+        (run_id, *size, n, at(0), None if run_id == 2 else at(900.0007))
+        for run_id, (size, n) in enumerate(zip(sizes, workers), start=1)
+    ] + [(20, 3, 3, 0, 1, 1, at(0), None), (21, 2**31 - 1, 7, 6, 2**31 - 1, 1, at(0), None)]
+
+
+def steps() -> list[tuple]:
+    """Rows of `worker_steps`, shuffled, with copies, retries, lost epochs and unsound losses."""
+    rng, rows = random.Random(2), []
+    for run_id, worker in itertools.product([1, 2, 3, 4, 5, 9], range(2)):
+        clock = 0
+        for iteration in rng.sample(range(40), 14):
+            for attempt in range(rng.choice([1, 1, 3])):
+                clock += rng.choice([0, 1.5, 59, 60, 60.000001, 200])
+                odd = [None, math.nan, -math.inf] if run_id in (2, 3) else [None]
+                loss = 0.25 if run_id in (4, 5) else rng.choice([*odd, *[rng.random()] * 9])
+                place = (iteration, attempt, 2 * (iteration // 15) + 1, iteration // 5)
+                figures = (rng.randint(1, 6), loss, rng.choice([0.001, 0.0005]), at(clock))
+                rows.append((run_id, worker, *place, *figures, rng.choice([None, 0, 7, 7, 1200])))
+    rows += [*rng.sample(rows, 20), *[rows[0]] * 100]
+    rng.shuffle(rows)
+    return rows
+
+
+def sent_weights() -> list[tuple]:
+    """Rows of `worker_weights`, shuffled, with copies, strangers and unusable arrays."""
+    rng, rows = random.Random(4), []
+    shapes = {"matrix": [5, 7], "bias": [16], "scalar": []}
+    for run_id, round_no, worker in itertools.product([1, 2, 3, 6, 9], [0, 1, 3, 4], range(-1, 3)):
+        for name, shape in shapes.items():
+            weights = [rng.uniform(-1, 1) for _ in range(math.prod(shape))]
+            if round_no in (1, 4) and rng.random() < 0.3:
+                cut = weights[1:]
+                weights = rng.choice([None, cut, [math.nan, *cut], [*cut, -math.inf]])
+            rows.append((run_id, round_no, worker, name, shape, weights, at(rng.randrange(999))))
+    rows += [*rng.sample(rows, 20), *[rows[3]] * 100]
+    rng.shuffle(rows)
+    return rows
+
+
 def rows_of(frame: DataFrame, *order_by: str) -> list[tuple]:
     """The frame's rows as plain tuples, with timestamps in UTC."""
     fetched = frame.toArrow()
