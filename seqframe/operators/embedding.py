@@ -53,13 +53,16 @@ class EmbeddableRows:
     rows: DataFrame
     entries: Broadcast
 
-    def map(self, kernel: Kernel, schema: StructType | str) -> DataFrame:
-        """Runs `kernel` over each task's embedded rows."""
+    def map(self, kernel: Kernel, schema: StructType | str, growth: int = 1) -> DataFrame:
+        """Runs `kernel` over each task's embedded rows.
+
+        A kernel that makes `growth` copies of every vector is given that much smaller batches.
+        """
         entries = self.entries
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, matrix = entries.value
-            limit = max(1, _VALUES_PER_BATCH // matrix.shape[1])
+            limit = max(1, _VALUES_PER_BATCH // (matrix.shape[1] * growth))
             return kernel(_embed(part, index, matrix) for part in _split(batches, limit))
 
         return self.rows.mapInArrow(run, schema)

@@ -94,8 +94,11 @@ def _tiles(
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(norms == 0, 1, norms)
+    """Rows are scaled by their largest entry first, so that no square overflows or vanishes."""
+    for order in (np.inf, 2):
+        norms = np.linalg.norm(matrix, order, axis=1, keepdims=True)
+        matrix = matrix / np.where(norms == 0, 1, norms)
+    return matrix
 
 
 def _vocabulary(entries: pa.Table, dims: int) -> tuple[pa.Array, np.ndarray]:

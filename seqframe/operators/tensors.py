@@ -69,7 +69,7 @@ def to_tensors(blocks: DataFrame, vectors: WordVectors, windowing: Windowing) ->
             )
 
     rows = vectors.attach(with_examples(blocks, windowing), ["block_id"])
-    return rows.map(stack, rows.schema_with(_TENSOR_COLUMNS))
+    return rows.map(stack, rows.schema_with(_TENSOR_COLUMNS), windowing.context // windowing.stride)
 
 
 def unstack_examples(minibatches: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def append_files(files: DataFrame, block_len: int, store: Store) -> int:
     twice. Returns the number of tokens stored in all.
     """
     if LOADED_FILES in store.tables():
-        files = checkpoint(files.join(store.read(LOADED_FILES), "path", "left_anti"))
+        files = _not_yet_loaded(files, store.read(LOADED_FILES))
     runs = token_runs(split_files(files), ["modified_at", "path", "line_no"])
     with store.commit() as commit:
         commit.append(LOADED_FILES, files.select("path", "modified_at"))
@@ -62,3 +62,10 @@ def extend_blocks(
     commit.append(FULL_BLOCKS, blocks.where(F.col("n_tokens") == block_len))
     commit.replace(OPEN_BLOCK, blocks.where(F.col("n_tokens") < block_len))
     notes["n_tokens"] = open_start + blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+
+
+def _not_yet_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """New files are found by name first, so that the scan for content can skip all older ones."""
+    new = checkpoint(files.select("path", "modified_at").join(loaded, "path", "left_anti"))
+    recent = files.where(F.col("modified_at") >= new.agg(F.min("modified_at")).scalar())
+    return checkpoint(recent.join(new, "path", "left_semi"))

@@ -15,7 +15,8 @@ bodies AS (
     SELECT path, modified_at, regexp_replace(content, '^\x{FEFF}', '') AS body
     FROM corpus_files WHERE path[1] NOT IN ('_', '.')),
 split_bodies AS (
-    SELECT *, regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS texts
+    SELECT *,
+           regexp_split_to_array(regexp_replace(body, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS texts
     FROM bodies WHERE body <> ''),
 lines AS (
     SELECT path, modified_at, generate_subscripts(texts, 1) - 1 AS line_no, unnest(texts) AS text
@@ -82,7 +83,8 @@ def windows(source: str, min_length: int = 301, span: int = 301, stride: int = 1
     return f"""
 numbered AS (
     SELECT *, len(tokens) AS n,
-           unnest(range(ceil(greatest(len(tokens) - {span}, 0) / {stride})::BIGINT + 1)) AS window_idx
+           unnest(range(ceil(greatest(len(tokens) - {span}, 0) / {stride})::BIGINT + 1))
+               AS window_idx
     FROM {source} WHERE len(tokens) >= {min_length}),
 windows AS (
     SELECT * EXCLUDE (tokens), greatest(least({stride} * window_idx, n - {span}), 0) AS start_pos,

@@ -83,7 +83,7 @@ FROM indexed GROUP BY 1, 2"""
 
 
 def append_corpus_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the older files into a block table, then the rest, and says what became of each block."""
+    """Loads the older files into a block table, then the rest, and lists the blocks by load."""
     files, store = read_table(spark, data_dir, "corpus_files"), new_store(spark)
     older = files.where(F.col("modified_at") < FIRST_LOAD_ENDS)
     n_older = append_files(older, STANDARD.block_len, store)

@@ -230,7 +230,8 @@ def window_reuse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_REUSE_PROFILE_SQL = """
-WITH sized AS (SELECT block_id, len(tokens) AS n, unnest([0, 150, 225]) AS overlap FROM token_blocks),
+WITH sized AS (
+    SELECT block_id, len(tokens) AS n, unnest([0, 150, 225]) AS overlap FROM token_blocks),
 numbered AS (
     SELECT *, unnest(range(ceil((n - 301) / (300 - overlap))::BIGINT + 1)) AS k
     FROM sized WHERE n > 300),

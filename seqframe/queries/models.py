@@ -61,9 +61,13 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns how far each tensor is from its starting values after each epoch.
     """
     start, path = saved_model(spark, data_dir), fresh_path(spark, "model")
-    data = (*_blocks_and_vectors(spark, data_dir), FULL_WINDOWS)
-    stopped = train.train_blocks(*data, replace(EXACT_TRAINING, epochs=1), TrainingState(start), path)
-    resumed = train.resume_training(*data, replace(EXACT_TRAINING, epochs=2), path)
+    blocks, vectors = _blocks_and_vectors(spark, data_dir)
+    stopped = train.train_blocks(
+        blocks, vectors, FULL_WINDOWS, replace(EXACT_TRAINING, epochs=1), TrainingState(start), path
+    )
+    resumed = train.resume_training(
+        blocks, vectors, FULL_WINDOWS, replace(EXACT_TRAINING, epochs=2), path
+    )
     rows = [
         (epoch, name, np.linalg.norm(tensor - start.tensors[name]))
         for epoch, state in enumerate([stopped, resumed], start=1)
@@ -100,7 +104,8 @@ def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_next_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the saved network's prediction for every example, and lists it by dimension."""
     blocks, vectors = _blocks_and_vectors(spark, data_dir)
-    scored = scoring.predict_next_vectors(blocks, vectors, saved_model(spark, data_dir), FULL_WINDOWS)
+    model = saved_model(spark, data_dir)
+    scored = scoring.predict_next_vectors(blocks, vectors, model, FULL_WINDOWS)
     numbers = F.posexplode(F.arrays_zip("predicted", "actual")).alias("dim", "pair")
     return (
         new_store(spark)

@@ -123,7 +123,8 @@ stated AS (
            regexp_extract(line, '^Number of partitions: (\d{1,18})$', 1) AS n_partitions,
            regexp_extract(line, '^Epoch (\d{1,9}) ', 1) AS epoch,
            regexp_extract(line, '^Epoch \d{1,9} time: (\d{1,18})ms$', 1) AS epoch_ms,
-           regexp_extract(line, '^Epoch \d{1,9} learning rate: (\d+\.\d+([eE][+-]?\d+)?)$', 1) AS rate,
+           regexp_extract(line, '^Epoch \d{1,9} learning rate: (\d+\.\d+([eE][+-]?\d+)?)$', 1)
+               AS rate,
            regexp_extract(line, '^Program completed in: (\d{1,18}) ms$', 1) AS total_ms
     FROM lines),
 epochs AS (
@@ -151,7 +152,7 @@ FROM numbers GROUP BY ALL"""
 
 
 def worker_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures how far workers stray from the average, to judge how often to average."""
+    """Measures how far workers stray from the average, to decide how often to average."""
     return weights.worker_drift(read_table(spark, data_dir, "worker_weights"))
 
 
@@ -198,6 +199,7 @@ delivered AS (
     SELECT run_id, round_no, count(*) AS n FROM usable JOIN staff USING (run_id, worker)
     GROUP BY ALL),
 newest AS (
-    SELECT run_id, max(round_no) AS round_no FROM delivered JOIN needed USING (run_id, n) GROUP BY 1)
+    SELECT run_id, max(round_no) AS round_no
+    FROM delivered JOIN needed USING (run_id, n) GROUP BY 1)
 SELECT run_id, name, pos, round_no, avg(weight) AS weight
 FROM numbers JOIN staff USING (run_id, worker) JOIN newest USING (run_id, round_no) GROUP BY ALL"""

@@ -63,9 +63,8 @@ class Store:
     def compact(self) -> None:
         """Rewrites every table that has grown by appends or upserts as one folder."""
         with self.commit() as commit:
-            for name, table in list(commit.tables.items()):
-                if len(table["folders"]) > 1:
-                    commit.replace(name, self.read(name), **table["options"])
+            for name in list(commit.tables):
+                commit.compact(name, max_folders=1)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of writes that were never committed."""
@@ -137,6 +136,12 @@ class Commit:
         """For each value of `key` in `rows`, replaces all stored rows. Keys are never null."""
         return self._add(name, rows, list(key), options)
 
+    def compact(self, name: str, max_folders: int = 32) -> None:
+        """Rewrites the table as one folder if it has more than `max_folders`."""
+        table = self.tables[name]
+        if len(table["folders"]) > max_folders:
+            self.replace(name, self.read(name), **table["options"])
+
     def _add(self, name: str, rows: DataFrame, key: list[str], options: dict) -> DataFrame:
         table = self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
         stored_as = StructType.fromJson(table["schema"]).simpleString()

@@ -48,6 +48,7 @@ def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) ->
         recent = commit.read(_LINES).where(F.col("version") >= oldest)
         runs = gather_runs(recent, LINE_ORDER, "text", LINES_PER_RUN).join(needed, _RUN_KEY)
         commit.upsert(EXAMPLES, _cut_windows(runs, windowing), ["path", "window_idx"])
+        commit.compact(_INDEX)
 
     new_lines = first_deliveries(lines.select(*LINE_ORDER, "text"), LINE_ORDER)
     return StreamJob(new_lines, store, apply)

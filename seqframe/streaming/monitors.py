@@ -29,8 +29,8 @@ _WORKER_KEY = ["run_id", "worker"]
 
 def vector_coverage(lines: DataFrame, store: Store, vectors: WordVectors) -> StreamJob:
     """Per UTC hour in which lines were written: their words, and how many have no vector."""
-    hour = period_start(F.coalesce("written_at", "arrived_at"), 3600)
-    timed = first_deliveries(lines.select(*LINE_ORDER, "text", hour.alias("hour_start")), LINE_ORDER)
+    hour = period_start(F.coalesce("written_at", "arrived_at"), 3600).alias("hour_start")
+    timed = first_deliveries(lines.select(*LINE_ORDER, "text", hour), LINE_ORDER)
     found = timed.select("hour_start", F.posexplode_outer(words("text")).alias("word_idx", "word"))
     hours = (
         vectors.flag_unknown(found)
@@ -81,6 +81,7 @@ def worker_stalls(log: DataFrame, store: Store, max_silence_s: int = 60) -> Stre
             earlier = commit.read(SILENCES).join(spells, _WORKER_KEY, "left_semi")
             spells = spells.unionByName(earlier.drop("silent_until"))
         commit.upsert(SILENCES, _merge_spells(spells, max_silence_s), _WORKER_KEY)
+        commit.compact(SILENCES)
 
     return StreamJob(log.select(*_WORKER_KEY, "started_at"), store, apply)
 
@@ -110,5 +111,6 @@ def _keep_current(figures: DataFrame, store: Store, table: str, key: Sequence[st
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.upsert(table, batch, key)
+        commit.compact(table)
 
     return StreamJob(figures, store, apply, output_mode="update")

@@ -1,8 +1,8 @@
 """Linear next-token models, the yardstick for the network.
 
 A model predicts xA, where x is a mean of context vectors followed by 1. Its loss, its gradient and
-its best fit depend on the examples only through their moments, the summed products of all pairs of
-inputs and targets. So every job here embeds the blocks once, however many models or epochs it tries.
+its best fit depend on the examples only through their moments, one small matrix of summed products.
+So every job here embeds the blocks once, however many models or epochs it tries.
 """
 
 from __future__ import annotations
@@ -69,16 +69,17 @@ class Moments:
 def linear_examples(
     blocks: DataFrame, vectors: WordVectors, windowing: Windowing, context_lens: Sequence[int]
 ) -> DataFrame:
-    """`block_id` and its `examples`: the mean of the last c context vectors for each c, 1, and y."""
+    """`block_id` and its `examples`: for each c the mean of the last c context vectors, 1, y."""
     if not all(1 <= c <= windowing.context for c in context_lens):
         raise ValueError(f"context lengths must lie in 1..{windowing.context}: {context_lens}")
 
+    def describe(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        means = [contexts[:, -c:].mean(axis=1) for c in context_lens]
+        return np.hstack([*means, np.ones((len(targets), 1)), targets])
+
     def summarise(batches: Iterator[EmbeddedBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            minibatches = [
-                np.hstack([*(x[:, -c:].mean(axis=1) for c in context_lens), np.ones((len(y), 1)), y])
-                for x, y in block_examples(batch, windowing)
-            ]
+            minibatches = [describe(*examples) for examples in block_examples(batch, windowing)]
             examples = arrow.from_matrix(np.concatenate(minibatches))
             yield arrow.extend(batch.rows, examples=arrow.nest(examples, [*map(len, minibatches)]))
 
@@ -165,7 +166,8 @@ def train_averaged(
         .groupBy(div("rank", per_worker).alias("worker"))
         .agg(F.expr("sort_array(collect_list(struct(rank, examples))).examples AS minibatches"))
     )
-    sums, n_stepping, *changes = grand_total(workers.mapInArrow(sum_turns, SUBTOTAL_SCHEMA), *shapes)
+    subtotals = workers.mapInArrow(sum_turns, SUBTOTAL_SCHEMA)
+    sums, n_stepping, *changes = grand_total(subtotals, *shapes)
 
     results = []
     for (setting, firsts), summed_changes in zip(plans, changes):

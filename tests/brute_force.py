@@ -89,7 +89,12 @@ def gradient(loss: Callable[[np.ndarray], float], weights: np.ndarray) -> np.nda
 
 
 def averaged_epoch(
-    weights: np.ndarray, batches: Sequence, slope: Callable, per_worker: int, frequency: int, rate: float
+    weights: np.ndarray,
+    batches: Sequence,
+    slope: Callable,
+    per_worker: int,
+    frequency: int,
+    rate: float,
 ) -> np.ndarray:
     """One pass of local gradient descent, worker by worker and step by step."""
     workers = chunks(batches, per_worker)

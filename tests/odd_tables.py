@@ -13,10 +13,12 @@ from seqframe.training.state import Model
 from tests import samples
 from tests.samples import at
 
+# Made-up reports, cut off and corrupted on purpose.
 REPORTS = [
     None,
     "",
-    "Number of partitions: 3\r\nEpoch 1 time: 5ms\r\nEpoch 1 learning rate: 5.0E-4\r\nEpoch 2 time: 6m",
+    "Number of partitions: 3\r\nEpoch 1 time: 5ms\r\nEpoch 1 learning rate: 5.0E-4\r\n"
+    "Epoch 2 time: 6m",
     "Epoch 01 time: 1ms\nEpoch 1 time: 2ms\nNumber of partitions: 1\nNumber of partitions: 2",
     "Epoch 7 learning rate: 0.1\nProgram completed in: 9 ms\nProgram completed in: 8 ms\n",
     "Epoch 1 time: 4ms\n Epoch 2 time: 1ms\nepoch 3 time: 1ms\nEpoch 4 learning rate: 1\n"

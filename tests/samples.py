@@ -75,7 +75,8 @@ def lines() -> list[tuple]:
 
 def runs() -> list[tuple]:
     """Rows of `train_runs`: sound, stopped, tied and impossible ones. Run 9 has no row."""
-    sizes = [(10, 3, 1, 3)] * 3 + [(None, 3, 1, 3)] * 2 + [(10, 3, 3, 3), (2, 3, 0, 3), (3, 3, 2, 0)]
+    sizes = [(10, 3, 1, 3)] * 3 + [(None, 3, 1, 3)] * 2
+    sizes += [(10, 3, 3, 3), (2, 3, 0, 3), (3, 3, 2, 0)]
     workers = [2, 3, None, 1, 2, 0, 2, 2]
     return [
         (run_id, *size, n, at(0), None if run_id == 2 else at(900.0007))

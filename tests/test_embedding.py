@@ -60,9 +60,10 @@ def test_vectors_of_the_wrong_dimension_are_refused(spark, blocks):
 
 @pytest.mark.parametrize("short", ["drop", "pad", "keep"])
 def test_features_are_example_by_dimension_by_time(blocks, any_vectors, short):
+    minibatches = brute_force.minibatches(BLOCKS, VECTORS, 4, 1, short)
     expected = [
         (block_id, len(targets), contexts.swapaxes(1, 2).tolist(), targets.tolist())
-        for block_id, (contexts, targets) in brute_force.minibatches(BLOCKS, VECTORS, 4, 1, short).items()
+        for block_id, (contexts, targets) in minibatches.items()
     ]
     assert rows_of(to_tensors(blocks, any_vectors, Windowing(4, 1, short)), "block_id") == expected
 

@@ -15,7 +15,8 @@ def runs(spark):
 
 def sent(spark, *rows):
     """Rows of `worker_weights` from (run, round, worker, name, weights)."""
-    return samples.table(spark, "worker_weights", [(*r[:4], [len(r[4])], r[4], at(0)) for r in rows])
+    rows = [(*key, [len(values)], values, at(0)) for *key, values in rows]
+    return samples.table(spark, "worker_weights", rows)
 
 
 def test_written_reports_parse_back_into_the_statistics(spark, runs, store, tmp_path):
@@ -46,7 +47,8 @@ def test_a_recovered_model_is_one_whole_round_and_is_replaced_whole(spark, runs,
     whole = [(1, 0, worker, name, [worker]) for worker in (0, 1) for name in "ab"]
     lacking_b = [(1, 1, worker, "a", [9]) for worker in (0, 1)]
     other_run = [(4, 0, 0, "a", [4]), (4, 0, 1, "from a stranger", [0])]
-    first = run_records.recover_latest_models(sent(spark, *whole, *lacking_b, *other_run), runs, store)
+    everything = sent(spark, *whole, *lacking_b, *other_run)
+    first = run_records.recover_latest_models(everything, runs, store)
     kept = (4, 0, "a", [1], [4])
     assert sorted(rows_of(first)) == [(1, 0, "a", [1], [0.5]), (1, 0, "b", [1], [0.5]), kept]
     second = run_records.recover_latest_models(sent(spark, *lacking_b), runs, store)

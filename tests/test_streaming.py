@@ -80,7 +80,7 @@ def test_each_example_tensor_is_stored_once(spark, odd_dir, feed_all, check, sto
 
 
 @pytest.mark.parametrize("budget", [1 << 20, 1])
-def test_coverage_counts_late_lines_in_their_own_hour(spark, odd_dir, feed_all, check, store, budget):
+def test_late_lines_count_in_their_own_hour(spark, odd_dir, feed_all, check, store, budget):
     with setting(spark, BROADCAST_SETTING, budget):
         vectors = word_vectors(spark, odd_dir)
     feed_all(partial(monitors.vector_coverage, vectors=vectors), "corpus_lines")
@@ -109,7 +109,7 @@ def test_late_steps_split_shorten_and_remove_a_stall(feed, store):
     assert stalls_after(20, 140) == []
 
 
-def test_tensors_are_averaged_once_all_workers_have_sent_them(spark, odd_dir, feed_all, check, store):
+def test_each_complete_tensor_is_averaged_once(spark, odd_dir, feed_all, check, store):
     runs = read_table(spark, odd_dir, "train_runs")
     feed_all(partial(averaging.average_parameters, runs=runs), "worker_weights")
     check(list_weights(store.read(averaging.AVERAGES)), streams.STREAM_AVERAGE_PARAMETERS_SQL)
