@@ -28,11 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named and not in_use.startswith(HadoopPath(spark, named).uri):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="seqframe-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seqframe-"))
     return context.getCheckpointDir()
 
 

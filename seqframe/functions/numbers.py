@@ -7,9 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, ASCII digits with at most one point, and an optional exponent.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-
 
 def _operand(value: Column | str | int) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
@@ -47,11 +44,6 @@ def all_finite(values: Column | str) -> Column:
     return F.arrays_overlap(values, not_finite).eqNullSafe(False)
 
 
-def parse_decimal(text: Column) -> Column:
-    """A plain decimal number as double, else null. A cast would also accept "NaN" and "0.25f"."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
 def zeros(dims: int) -> Column:
     return F.array_repeat(F.lit(0.0), dims)
 

@@ -24,7 +24,7 @@ from seqframe.cluster import broadcast_budget, measure
 from seqframe.sources.paths import HadoopPath
 
 # For tables whose rows hold whole tensors: readers load a row group's rows in one batch.
-WIDE_ROWS = {"parquet.block.row.count.limit": "256"}
+WIDE_ROWS = {"parquet.block.row.count.limit": "64"}
 
 _VERSION = "_version"
 

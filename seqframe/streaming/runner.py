@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seqframe.cluster import fresh_path
+from seqframe.cluster import fresh_path, n_cores
 from seqframe.sources.store import Commit, Store
 
 # Rows count however late they come, so state is never dropped and must be able to outgrow memory.
@@ -38,22 +38,23 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Starts or restarts the job, for example with `processingTime="1 minute"`.
 
-        State is kept in RocksDB unless the session chooses otherwise.
+        Unless the session chooses otherwise, state is kept in RocksDB, in one partition per core.
         """
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/_stream")
             .foreachBatch(self._commit)
         )
-        conf = self.stream.sparkSession.conf
-        defaults = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+        spark = self.stream.sparkSession
+        defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_cores(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
-            for name in defaults:
-                conf.set(name, _STATE_ON_DISK[name])
+            for name in unset:
+                spark.conf.set(name, defaults[name])
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            for name in defaults:
-                conf.unset(name)
+            for name in unset:
+                spark.conf.unset(name)
 
     def drain(self) -> None:
         """Works through everything that has arrived, then stops."""

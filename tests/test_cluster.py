@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from seqframe import cluster
 
 
-def session_without_checkpoints(master, settings):
-    spark = Mock(conf=settings)
-    spark.sparkContext.master = master
-    spark.sparkContext.getCheckpointDir.return_value = None
-    return spark
+def cluster_session(spark, master, settings, in_use=None):
+    """A stand-in for a session on a cluster, which resolves paths as the real one does."""
+    session = Mock(conf=settings, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = in_use
+    return session
 
 
-def test_the_clusters_own_folder_is_used():
-    spark = session_without_checkpoints("yarn", {cluster.CHECKPOINT_SETTING: "hdfs:///shared"})
-    cluster.shared_folder(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+@pytest.mark.parametrize(
+    ("in_use", "changes"),
+    [(None, ["/shared"]), ("file:/elsewhere/app", ["/shared"]), ("file:/shared/app", [])],
+)
+def test_the_clusters_own_folder_is_used(spark, in_use, changes):
+    session = cluster_session(spark, "yarn", {cluster.CHECKPOINT_SETTING: "/shared"}, in_use)
+    cluster.shared_folder(session)
+    assert [call.args[0] for call in session.sparkContext.setCheckpointDir.mock_calls] == changes
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_gets_a_local_folder(master):
+def test_a_cluster_never_gets_a_local_folder(spark, master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        cluster.shared_folder(session_without_checkpoints(master, {}))
+        cluster.shared_folder(cluster_session(spark, master, {}))
 
 
 def test_only_small_inputs_are_spread(spark):

@@ -9,6 +9,7 @@ from tests.samples import VECTORS, rows_of
 
 # A made-up vector file, corrupted on purpose.
 BAD_NUMBERS = ["NaN", "0,25", "0.25f", "1e999", "-", ".", "1.2.3", "0x1p3", "٣", "1e", "1\x85"]
+BAD_NUMBERS += ["e5", ".e5", "1e+", "1e1.0", "+-1", "1-", "inf"]
 LINES = [
     "a 1 2",
     "\ta  .25\t+2.5E-1 3. ",
@@ -55,7 +56,7 @@ def test_a_trimmed_file_keeps_the_entries_in_use(spark, tmp_path):
     corpus = samples.table(spark, "corpus_lines", [("f", 0, "W7 A a b", None, samples.at(0))] * 2)
     path = str(tmp_path / "trimmed")
     kept = vector_tables.trim_vector_lines(vector_lines(spark, LINES), corpus, 3, path)
-    assert rows_of(kept, "word") == [("a", 1, "a .25 +2.5E-1 3.", 2), ("w7", 26, "w7 7 0 0", 1)]
+    assert rows_of(kept, "word") == [("a", 1, "a .25 +2.5E-1 3.", 2), ("w7", 33, "w7 7 0 0", 1)]
     assert rows_of(read_parts(spark, path), "line_no") == [(0, "a .25 +2.5E-1 3."), (1, "w7 7 0 0")]
 
 
