@@ -17,6 +17,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def fetch(statement: str, data_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
