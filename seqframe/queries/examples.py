@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.cluster import fresh_path, spread
+from seqframe.cluster import checkpoint, fresh_path, spread
 from seqframe.functions.numbers import length, zeros
 from seqframe.functions.text import words
 from seqframe.operators import tensors, windows
@@ -124,7 +124,7 @@ FROM windows"""
 def count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the windows that cover each block, with and without a target, and their total."""
     blocks = read_table(spark, data_dir, "token_blocks")
-    lengths = blocks.select("block_id", length("tokens").alias("n_tokens"))
+    lengths = checkpoint(blocks.select("block_id", length("tokens").alias("n_tokens")))
     return windows.count_windows(lengths, "n_tokens", FULL_WINDOWS)
 
 

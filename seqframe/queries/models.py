@@ -65,9 +65,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = train.train_blocks(
         blocks, vectors, FULL_WINDOWS, replace(EXACT_TRAINING, epochs=1), TrainingState(start), path
     )
-    resumed = train.resume_training(
-        blocks, vectors, FULL_WINDOWS, replace(EXACT_TRAINING, epochs=2), path
-    )
+    resumed = train.resume_training(blocks, vectors, path, epochs=2)
     rows = [
         (epoch, name, np.linalg.norm(tensor - start.tensors[name]))
         for epoch, state in enumerate([stopped, resumed], start=1)

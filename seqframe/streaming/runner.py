@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,8 @@ class StreamJob:
         )
         spark = self.stream.sparkSession
         defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_cores(spark))}
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
+        with _session_defaults(spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
     def drain(self) -> None:
         """Works through everything that has arrived, then stops."""
@@ -89,3 +86,17 @@ def replay(table: DataFrame, arrival: Column, build: JobBuilder, n_deliveries: i
         table.where(delivery == part).write.mode("append").parquet(inbox)
         build(spark.readStream.schema(table.schema).parquet(inbox), store).drain()
     return store
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fills in unset settings for as long as it takes a starting query to copy them."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
