@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from functools import partial
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seqframe.cli.options import Commands, add_command, session
 from seqframe.cluster import checkpoint
 from seqframe.operators.packing import pack_sequences
 from seqframe.plans import block_tables, run_records, vector_tables
-from seqframe.plans.train import train_sequence_model
+from seqframe.plans.train import step_log, train_sequence_model
 from seqframe.plans.training_set import write_training_set_from_files
 from seqframe.queries.catalog import all_queries
 from seqframe.sources.models import read_model
@@ -63,7 +59,7 @@ def train(args: Namespace) -> None:
         args.layout,
         args.training,
         start=start,
-        on_steps=partial(_append_steps, args.step_log, args.run_id) if args.step_log else None,
+        on_steps=step_log(args.step_log, args.run_id) if args.step_log else None,
         decompress=args.decompress,
     )
 
@@ -138,7 +134,3 @@ def query(args: Namespace) -> None:
         result.write.parquet(args.output)
     else:
         result.show()
-
-
-def _append_steps(path: str, run_id: int, steps: DataFrame) -> None:
-    steps.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(path)

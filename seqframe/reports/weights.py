@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqframe.cluster import checkpoint
 from seqframe.operators.averaging import TENSOR_KEY, average_slices, slice_tensors, usable_tensors
 
 _SLICE_KEY = [*TENSOR_KEY, "offset"]
@@ -29,7 +30,7 @@ def worker_drift(sent: DataFrame) -> DataFrame:
 
 def update_norms(sent: DataFrame) -> DataFrame:
     """Per round and tensor: the norm of its average, and how far that is from the round before."""
-    means = average_slices(slice_tensors(usable_tensors(sent)))
+    means = checkpoint(average_slices(slice_tensors(usable_tensors(sent))))
     earlier = means.selectExpr(
         "run_id", "try_add(round_no, 1) AS round_no", "name", "offset", "weights AS earlier"
     )

@@ -40,13 +40,11 @@ def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) ->
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(_LINES, batch.withColumn("version", F.lit(commit.version)))
-        counts = arrived.groupBy("path", div("line_no", LINES_PER_RUN).alias("run"), "version")
+        counts = arrived.groupBy("path", _run().alias("run"), "version")
         commit.append(_INDEX, counts.agg(F.sum(F.size(split_tokens("text"))).alias("size")))
 
         needed = checkpoint(_runs_to_cut(commit.read(_INDEX), commit.version, windowing))
-        oldest = needed.agg(F.min("oldest_version")).first()[0] or commit.version
-        recent = commit.read(_LINES).where(F.col("version") >= oldest)
-        runs = gather_runs(recent, LINE_ORDER, "text", LINES_PER_RUN).join(needed, _RUN_KEY)
+        runs = _fetch_runs(commit.read(_LINES), needed)
         commit.upsert(EXAMPLES, _cut_windows(runs, windowing), ["path", "window_idx"])
         commit.compact(_INDEX)
 
@@ -67,13 +65,13 @@ def _runs_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFr
         .groupBy(*_RUN_KEY, "first_changed")
         .agg(F.sum("size").alias("size"), F.min("version").alias("oldest_version"))
     )
+    positioned = total_before(runs, "size", "start", ["run"], ["path"])
     n_unmoved = F.expr("sum(if(run < first_changed, size, 0))")
     files = (
         runs.groupBy("path")
         .agg(F.sum("size").alias("n"), _first_reaching(n_unmoved, windowing).alias("first_window"))
         .where(F.col("n") >= windowing.span)
     )
-    positioned = total_before(runs, "size", "start", ["run"], ["path"])
     cut_from = anchored_start(F.col("first_window"), F.col("n"), windowing)
     return (
         Lookup.of_result(files, "path")
@@ -82,6 +80,15 @@ def _runs_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFr
     )
 
 
+def _fetch_runs(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """Adds the runs' stored lines. Older commits are not read, and other runs are not shuffled."""
+    oldest = needed.agg(F.min("oldest_version")).scalar()
+    recent = lines.where(F.col("version") >= oldest).withColumn("tag", F.xxhash64("path", _run()))
+    tags = Lookup(needed.select(F.xxhash64(*_RUN_KEY).alias("tag")), "tag")
+    wanted = tags.join(recent, "left_semi")
+    return gather_runs(wanted, LINE_ORDER, "text", LINES_PER_RUN).join(needed, _RUN_KEY)
+
+
 def _cut_windows(runs: DataFrame, windowing: Windowing) -> DataFrame:
     start, n = F.col("start"), F.col("n")
     first = F.greatest(_first_reaching(start, windowing), "first_window")
@@ -97,6 +104,10 @@ def _cut_windows(runs: DataFrame, windowing: Windowing) -> DataFrame:
     return examples.drop("leaks_target")
 
 
+def _run() -> Column:
+    return div("line_no", LINES_PER_RUN)
+
+
 def _first_reaching(position: Column, windowing: Windowing) -> Column:
     """The first window that holds the token at `position`."""
     return ceil_div(F.greatest(position - windowing.context, F.lit(0)), windowing.stride)

@@ -21,7 +21,10 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These three only shorten the planning of small jobs.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Not a whole number of hours from UTC, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -131,12 +131,25 @@ def test_ten_epochs_on_a_text_folder_lower_the_loss(spark, tiny):
     assert 0 < epochs[-1].loss < epochs[0].loss
 
 
-def test_training_at_the_small_sizes_lowers_the_loss(spark, tiny):
+@pytest.fixture(scope="module")
+def small_counts(tiny):
+    """The numbers of minibatches and examples at the small sizes."""
     windows = clauses.windows("token_blocks", min_length=4, span=4, stride=2)
-    [counts] = fetch(f"WITH {windows} SELECT count(DISTINCT block_id), count(*) FROM windows", tiny)
-    validated = models.train_with_validation(spark, tiny).first()
-    assert validated.n_train + validated.n_held_out == counts[1]
-    assert 0 < validated.best_loss < validated.start_loss
-    streamed = streams.stream_train_model(spark, tiny).first()
-    assert streamed[:2] == counts
-    assert 0 < streamed.loss_after < streamed.loss_before
+    return fetch(f"WITH {windows} SELECT count(DISTINCT block_id), count(*) FROM windows", tiny)[0]
+
+
+def test_validated_training_lowers_the_held_out_loss(spark, tiny, small_counts):
+    run = models.train_with_validation(spark, tiny).first()
+    assert run.n_train + run.n_held_out == small_counts[1]
+    assert 0 < run.best_loss < run.start_loss
+
+
+def test_streamed_training_uses_every_block_once(spark, tiny, small_counts):
+    run = streams.stream_train_model(spark, tiny).first()
+    assert (run.n_minibatches, run.n_examples) == small_counts
+    assert 0 < run.loss_after < run.loss_before
+
+
+def test_the_step_log_covers_every_block_in_each_epoch(spark, tiny, small_counts):
+    epochs = models.train_with_step_log(spark, tiny).groupBy("epoch").sum("n_steps", "n_examples")
+    assert rows_of(epochs, "epoch") == [(1, *small_counts), (2, *small_counts)]

@@ -52,6 +52,12 @@ def test_the_first_valid_line_wins_across_the_parts_of_a_file(spark, tmp_path):
     assert dict(rows_of(read_word_vectors(spark, path, 3).table)) == ACCEPTED
 
 
+def test_a_file_of_another_dimension_is_refused(spark, tmp_path):
+    (tmp_path / "vectors.txt").write_text("a 1 2\nb 3 4\n")
+    with pytest.raises(ValueError, match="a word and 3 numbers"):
+        read_word_vectors(spark, str(tmp_path / "vectors.txt"), 3)
+
+
 def test_a_trimmed_file_keeps_the_entries_in_use(spark, tmp_path):
     corpus = samples.table(spark, "corpus_lines", [("f", 0, "W7 A a b", None, samples.at(0))] * 2)
     path = str(tmp_path / "trimmed")
