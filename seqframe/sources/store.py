@@ -26,7 +26,8 @@ from seqframe.sources.paths import HadoopPath
 # For tables whose rows hold whole tensors: readers load a row group's rows in one batch.
 WIDE_ROWS = {"parquet.block.row.count.limit": "64"}
 
-_VERSION = "_version"
+# In upserted rows: the place of their folder among the table's folders.
+_LAYER = "_layer"
 
 
 class Store:
@@ -83,14 +84,14 @@ class Store:
         base, *changes = tables[name]["folders"]
         if not (key and changes):
             return self._scan(schema, [base, *changes])
-        changed = self._scan(StructType([*schema]).add(_VERSION, "long"), changes)
-        newest = changed.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
-        if measure(changed.select(*key, _VERSION)).total <= broadcast_budget(self.spark):
+        changed = self._scan(StructType([*schema]).add(_LAYER, "integer"), changes)
+        newest = changed.groupBy(*key).agg(F.max(_LAYER).alias(_LAYER))
+        if measure(changed.select(*key, _LAYER)).total <= broadcast_budget(self.spark):
             newest = F.broadcast(newest)
         return (
             self._scan(schema, [base])
             .join(newest, key, "left_anti")
-            .unionByName(changed.join(newest, [*key, _VERSION], "left_semi").drop(_VERSION))
+            .unionByName(changed.join(newest, [*key, _LAYER], "left_semi").drop(_LAYER))
             .select(*schema.names)
         )
 
@@ -151,8 +152,8 @@ class Commit:
             raise ValueError(f"{name} is keyed by {table['key']}, not by {key}")
 
         folder = f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        versioned = rows.withColumn(_VERSION, F.lit(self.version).cast("long")) if key else rows
-        versioned.write.options(**options).parquet(f"{self.store.path}/{folder}")
+        layered = rows.withColumn(_LAYER, F.lit(len(table["folders"]))) if key else rows
+        layered.write.options(**options).parquet(f"{self.store.path}/{folder}")
         table.update(key=key, options=options, folders=[*table["folders"], folder])
         return self.store._scan(rows.schema, [folder])
 
