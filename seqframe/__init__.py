@@ -4,9 +4,55 @@ import sys
 
 from pyspark import cloudpickle
 
+from seqframe.operators.averaging import average_parameters
+from seqframe.operators.embedding import WordVectors, embed_blocks, embed_tokens
+from seqframe.operators.packing import pack_sequences
+from seqframe.operators.tensors import to_tensors
+from seqframe.operators.tokens import index_tokens, tokenize
+from seqframe.operators.windows import (
+    anchored_windows,
+    count_windows,
+    pad_sequences,
+    sliding_windows,
+    split_context_target,
+)
+from seqframe.plans.run_records import write_run_stats
+from seqframe.plans.train import train_sequence_model
+from seqframe.plans.training_set import make_training_set
+from seqframe.reports.runs import training_metrics
 from seqframe.settings import Layout, Training, Windowing
+from seqframe.sources.models import read_model, write_model
+from seqframe.sources.store import Store
+from seqframe.sources.text_files import read_corpus
+from seqframe.sources.vector_files import read_word_vectors
 
 # Task code travels with its task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["Layout", "Training", "Windowing"]
+__all__ = [
+    "Layout",
+    "Store",
+    "Training",
+    "Windowing",
+    "WordVectors",
+    "anchored_windows",
+    "average_parameters",
+    "count_windows",
+    "embed_blocks",
+    "embed_tokens",
+    "index_tokens",
+    "make_training_set",
+    "pack_sequences",
+    "pad_sequences",
+    "read_corpus",
+    "read_model",
+    "read_word_vectors",
+    "sliding_windows",
+    "split_context_target",
+    "to_tensors",
+    "tokenize",
+    "train_sequence_model",
+    "training_metrics",
+    "write_model",
+    "write_run_stats",
+]

@@ -63,12 +63,15 @@ def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_splits(rows: DataFrame) -> int:
+    """How many full file splits the optimizer takes the rows to fill. Only steers task counts."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) // _BYTES_PER_SPLIT
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals an input that may be a single file split out to all cores. Others are left alone."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) >= _BYTES_PER_SPLIT:
-        return rows
-    return rows.repartition(n_cores(rows.sparkSession))
+    return rows if estimated_splits(rows) else rows.repartition(n_cores(rows.sparkSession))
 
 
 def balance(rows: DataFrame, work: Column, work_per_task: int) -> DataFrame:

@@ -120,6 +120,7 @@ def _stretches(lengths: DataFrame, windowing: Windowing) -> DataFrame:
     n, context = F.col("n"), windowing.context
     starts = F.array_append(strided_starts(n, windowing), n - windowing.span)
     edges = F.array_union(starts, F.transform(starts, lambda start: start + context))
+    # A block without examples is one stretch.
     edges = F.coalesce(F.sort_array(edges), F.array(F.lit(0)))
     first = F.col("first")
     end = F.coalesce(F.get("edges", F.col("edge_idx") + 1), n)

@@ -145,37 +145,22 @@ def train_averaged(
     per_worker = settings[0].batches_per_worker
     if per_worker is None or any(s.batches_per_worker != per_worker for s in settings):
         raise ValueError("all settings must name the same batches_per_worker")
-    dims = vectors.dims
-    width = 2 * dims + 1
-    plans = [(s, range(0, per_worker, s.frequency)) for s in settings]
-    shapes = [(width, width), (per_worker,), *((len(r), dims + 1, width) for _, r in plans)]
-
-    def sum_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, n_stepping, *changes = (np.zeros(shape) for shape in shapes)
-        for moments in _worker_moments(batches, per_worker, width):
-            sums += moments.sum(axis=(0, 1))
-            n_stepping += (moments[:, :, dims, dims] > 0).sum(axis=0)
-            for (setting, firsts), change in zip(plans, changes):
-                turns = (moments[:, first : first + setting.frequency] for first in firsts)
-                change += [_summed_change(turn, setting.learning_rate) for turn in turns]
-        yield subtotal(sums, n_stepping, *changes)
-
     workers = (
         linear_examples(blocks, vectors, windowing, [windowing.context])
         .join(rank_minibatches(blocks, windowing), "block_id")
         .groupBy(div("rank", per_worker).alias("worker"))
         .agg(F.expr("sort_array(collect_list(struct(rank, examples))).examples AS minibatches"))
     )
-    subtotals = workers.mapInArrow(sum_turns, SUBTOTAL_SCHEMA)
-    sums, n_stepping, *changes = grand_total(subtotals, *shapes)
+    dims = vectors.dims
+    moments, changes_by_setting = _mean_changes(workers, settings, per_worker, dims)
 
     results = []
-    for (setting, firsts), summed_changes in zip(plans, changes):
+    for setting, round_changes in zip(settings, changes_by_setting):
         matrix = np.zeros((dims + 1, dims))
         for _ in range(setting.epochs):
-            for change, n_workers in zip(summed_changes, n_stepping[firsts]):
-                matrix += change @ np.vstack([matrix, -np.eye(dims)]) / max(n_workers, 1)
-        results.append((matrix, Moments(sums).loss(matrix)))
+            for change in round_changes:
+                matrix += change @ np.vstack([matrix, -np.eye(dims)])
+        results.append((matrix, moments.loss(matrix)))
     return results
 
 
@@ -204,6 +189,31 @@ def _sum_moments(examples: DataFrame, n_means: int, dims: int) -> np.ndarray:
     return grand_total(subtotals, (2, width, width))[0]
 
 
+def _mean_changes(
+    workers: DataFrame, settings: Sequence[Training], per_worker: int, dims: int
+) -> tuple[Moments, list[np.ndarray]]:
+    """All examples' moments, and per setting and round the mean C of the workers that step."""
+    width = 2 * dims + 1
+    round_starts = [range(0, per_worker, setting.frequency) for setting in settings]
+    shapes = [(width, width), (per_worker,)]
+    shapes += [(len(starts), dims + 1, width) for starts in round_starts]
+
+    def sum_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, workers_per_step, *changes = (np.zeros(shape) for shape in shapes)
+        for moments in _worker_moments(batches, per_worker, width):
+            sums += moments.sum(axis=(0, 1))
+            workers_per_step += (moments[:, :, dims, dims] > 0).sum(axis=0)
+            for setting, starts, change in zip(settings, round_starts, changes):
+                turns = np.split(moments, starts[1:], axis=1)
+                change += [_summed_change(turn, setting.learning_rate) for turn in turns]
+        yield subtotal(sums, workers_per_step, *changes)
+
+    subtotals = workers.mapInArrow(sum_turns, SUBTOTAL_SCHEMA)
+    sums, workers_per_step, *changes = grand_total(subtotals, *shapes)
+    n_workers = np.maximum(workers_per_step, 1).reshape(-1, 1, 1)
+    return Moments(sums), [part / n_workers[starts] for part, starts in zip(changes, round_starts)]
+
+
 def _worker_moments(
     batches: Iterator[pa.RecordBatch], per_worker: int, width: int
 ) -> Iterator[np.ndarray]:
@@ -222,7 +232,11 @@ def _worker_moments(
 
 
 def _summed_change(turn: np.ndarray, learning_rate: float) -> np.ndarray:
-    """The sum over workers of the C for which their turn takes A to A + C [A; -I]."""
+    """The sum over workers of the C for which their turn takes A to A + C [A; -I].
+
+    A minibatch's gradient at A is S [A; -I], where S is the top rows of its moments, scaled. With
+    S' the left columns of S, a step therefore takes C to C - rate (S + S' C).
+    """
     n_workers, _, width, _ = turn.shape
     dims = width // 2
     change = np.zeros((n_workers, dims + 1, width))
