@@ -59,7 +59,7 @@ def train(args: Namespace) -> None:
         args.layout,
         args.training,
         start=start,
-        on_steps=step_log(args.step_log, args.run_id) if args.step_log else None,
+        on_steps=step_log(spark, args.step_log, args.run_id) if args.step_log else None,
         decompress=args.decompress,
     )
 

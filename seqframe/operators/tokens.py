@@ -18,7 +18,7 @@ from seqframe.functions.text import Tokenizer, is_hidden, lines, split_tokens
 from seqframe.operators.ordering import total_before
 
 LINE_ORDER = ("path", "line_no")
-LINES_PER_RUN = 256
+LINES_PER_CHUNK = 256
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -32,23 +32,27 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def distinct_texts(texts: DataFrame, key: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """`key` and `text`, once per key. Copies are merged before the shuffle."""
-    return texts.select(*key, "text").distinct()
+    """`key` and `text`, once per key. Neighbouring texts stay together, as they were scanned."""
+    chunks = gather_chunks(texts, key, "text", LINES_PER_CHUNK)
+    return chunks.select(*key[:-1], F.inline("members"))
 
 
 def tokenize(texts: DataFrame, tokenizer: Tokenizer = split_tokens) -> DataFrame:
-    """One row per token: the other columns, `token_idx` within the text, and `token`."""
+    """One row per token: the other columns, `token_idx` within the text, and `token`.
+
+    Rows are taken as they come; `distinct_texts` removes copies beforehand.
+    """
     kept = [column for column in texts.columns if column != "text"]
     tokens = texts.select(*kept, F.posexplode(tokenizer("text")).alias("token_idx", "token"))
     return tokens.withColumn("token_idx", F.col("token_idx").cast("long"))
 
 
-def count_tokens(
+def total_tokens(
     texts: DataFrame, key: Sequence[str] = LINE_ORDER, tokenizer: Tokenizer = split_tokens
-) -> DataFrame:
-    """`key` and `n_tokens` for every row, copies included."""
-    counted = spread(texts.select(*key, "text"))
-    return counted.select(*key, F.size(tokenizer("text")).alias("n_tokens"))
+) -> Column:
+    """The number of tokens in the corpus, as a scalar subquery."""
+    sizes = _sized_chunks(texts, key, tokenizer, LINES_PER_CHUNK)
+    return sizes.agg(F.zeroifnull(F.sum("size"))).scalar()
 
 
 def index_tokens(
@@ -57,12 +61,12 @@ def index_tokens(
     """One row per token: `pos`, the number of tokens before it in the corpus, and its origin."""
     *outer, inner = order_by
     members = (
-        _positioned_runs(texts, order_by, tokenizer, LINES_PER_RUN)
-        .select(*outer, "run", "start", F.inline("members"))
-        .select(*outer, "run", "start", inner, tokenizer("text").alias("tokens"))
+        _positioned_chunks(texts, order_by, tokenizer, LINES_PER_CHUNK)
+        .select(*outer, "chunk", "start", F.inline("members"))
+        .select(*outer, "chunk", "start", inner, tokenizer("text").alias("tokens"))
     )
     return (
-        members.withColumn("start", _start_within_run(order_by, F.size("tokens")))
+        members.withColumn("start", _start_within_chunk(order_by, F.size("tokens")))
         .select("start", *order_by, F.posexplode("tokens").alias("token_idx", "token"))
         .withColumn("token_idx", F.col("token_idx").cast("long"))
         .select(F.expr("start + token_idx AS pos"), *order_by, "token_idx", "token")
@@ -76,69 +80,73 @@ def token_extents(
 
     Only counts are shuffled, never text.
     """
-    run_key = [*order_by[:-1], "run"]
-    counts = count_tokens(texts, order_by, tokenizer)
-    runs = total_before(_sized_runs(counts, order_by, LINES_PER_RUN), "size", "start", run_key)
+    chunk_key = [*order_by[:-1], "chunk"]
+    sized = _sized_chunks(texts, order_by, tokenizer, LINES_PER_CHUNK)
+    chunks = total_before(sized, "size", "start", chunk_key)
     return (
-        runs.select(*run_key, "start", F.inline("members"))
+        chunks.select(*chunk_key, "start", F.inline("members"))
         .where("n_tokens > 0")
-        .select(*order_by, _start_within_run(order_by, "n_tokens").alias("start"), "n_tokens")
+        .select(*order_by, _start_within_chunk(order_by, "n_tokens").alias("start"), "n_tokens")
     )
 
 
-def token_runs(
+def token_chunks(
     texts: DataFrame,
     order_by: Sequence[str] = LINE_ORDER,
     tokenizer: Tokenizer = split_tokens,
-    texts_per_run: int = LINES_PER_RUN,
+    texts_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
-    """The corpus's token stream in consecutive stretches: `start` position and `tokens`.
+    """The corpus's token stream in consecutive chunks: `start` position and `tokens`.
 
-    A stretch holds the tokens of at most `texts_per_run` texts; lower it for very long ones. Its
+    A chunk holds the tokens of at most `texts_per_chunk` texts; lower it for very long ones. Its
     texts agree in all columns of `order_by` but the last, and these columns are kept.
     """
-    runs = _positioned_runs(texts, order_by, tokenizer, texts_per_run)
-    return runs.select(*order_by[:-1], "start", run_tokens(tokenizer).alias("tokens"))
+    chunks = _positioned_chunks(texts, order_by, tokenizer, texts_per_chunk)
+    return chunks.select(*order_by[:-1], "start", chunk_tokens(tokenizer).alias("tokens"))
 
 
-def gather_runs(rows: DataFrame, order_by: Sequence[str], column: str, size: int) -> DataFrame:
-    """Groups up to `size` neighbouring rows into one `run`, with their `members` in order.
+def gather_chunks(rows: DataFrame, order_by: Sequence[str], column: str, size: int) -> DataFrame:
+    """Groups up to `size` neighbouring rows into one `chunk`, with their `members` in order.
 
     The groups are bounded however large a file is, and copies collapse before the shuffle.
     """
     *outer, inner = order_by
-    return rows.groupBy(*outer, div(inner, size).alias("run")).agg(
+    return rows.groupBy(*outer, div(inner, size).alias("chunk")).agg(
         F.sort_array(F.collect_set(F.struct(inner, column))).alias("members")
     )
 
 
-def run_tokens(tokenizer: Tokenizer) -> Column:
-    """The tokens of a run of texts, end to end."""
+def chunk_tokens(tokenizer: Tokenizer) -> Column:
+    """The tokens of a chunk of texts, end to end."""
     return F.flatten(F.transform("members.text", lambda text: tokenizer(text)))
 
 
-def _sized_runs(counts: DataFrame, order_by: Sequence[str], texts_per_run: int) -> DataFrame:
+def _sized_chunks(
+    texts: DataFrame, order_by: Sequence[str], tokenizer: Tokenizer, texts_per_chunk: int
+) -> DataFrame:
+    """Chunks whose `members` hold `n_tokens` instead of text, and the sum of those as `size`."""
+    n_tokens = F.size(tokenizer("text")).alias("n_tokens")
+    counts = spread(texts.select(*order_by, "text")).select(*order_by, n_tokens)
     size = F.expr("aggregate(members.n_tokens, 0L, (total, n) -> total + n)")
-    return gather_runs(counts, order_by, "n_tokens", texts_per_run).withColumn("size", size)
+    return gather_chunks(counts, order_by, "n_tokens", texts_per_chunk).withColumn("size", size)
 
 
-def _positioned_runs(
-    texts: DataFrame, order_by: Sequence[str], tokenizer: Tokenizer, texts_per_run: int
+def _positioned_chunks(
+    texts: DataFrame, order_by: Sequence[str], tokenizer: Tokenizer, texts_per_chunk: int
 ) -> DataFrame:
-    """Runs of texts with the position of their first token.
+    """Chunks of texts with the position of their first token.
 
-    A first pass counts tokens and sorts one number per run. The text itself is never sorted: the
-    second pass shuffles it once, by run, and meets the positions there.
+    A first pass counts tokens and sorts one number per chunk. The text itself is never sorted: the
+    second pass shuffles it once, by chunk, and meets the positions there.
     """
-    run_key = [*order_by[:-1], "run"]
-    counts = count_tokens(texts, order_by, tokenizer)
-    sizes = _sized_runs(counts, order_by, texts_per_run).drop("members")
-    starts = total_before(sizes, "size", "start", run_key).drop("size")
-    return gather_runs(texts, order_by, "text", texts_per_run).join(starts, run_key)
+    chunk_key = [*order_by[:-1], "chunk"]
+    sizes = _sized_chunks(texts, order_by, tokenizer, texts_per_chunk).drop("members")
+    starts = total_before(sizes, "size", "start", chunk_key).drop("size")
+    return gather_chunks(texts, order_by, "text", texts_per_chunk).join(starts, chunk_key)
 
 
-def _start_within_run(order_by: Sequence[str], n_tokens: Column | str) -> Column:
+def _start_within_chunk(order_by: Sequence[str], n_tokens: Column | str) -> Column:
     *outer, inner = order_by
-    earlier = Window.partitionBy(*outer, "run").orderBy(inner)
+    earlier = Window.partitionBy(*outer, "chunk").orderBy(inner)
     before = F.sum(n_tokens).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return F.col("start") + F.zeroifnull(before)

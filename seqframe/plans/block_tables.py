@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.cluster import checkpoint
-from seqframe.operators.packing import pack_runs
-from seqframe.operators.tokens import split_files, token_runs
+from seqframe.operators.packing import pack_chunks
+from seqframe.operators.tokens import split_files, token_chunks
 from seqframe.sources.store import Commit, Store
 
 FULL_BLOCKS = "full_blocks"
@@ -34,19 +34,19 @@ def append_files(files: DataFrame, block_len: int, store: Store) -> int:
     """
     if LOADED_FILES in store.tables():
         files = _not_yet_loaded(files, store.read(LOADED_FILES))
-    runs = token_runs(split_files(files), ["modified_at", "path", "line_no"])
+    chunks = token_chunks(split_files(files), ["modified_at", "path", "line_no"])
     with store.commit() as commit:
         commit.append(LOADED_FILES, files.select("path", "modified_at"))
-        extend_blocks(commit, runs, block_len)
+        extend_blocks(commit, chunks, block_len)
     return commit.notes["n_tokens"]
 
 
 def extend_blocks(
-    commit: Commit, runs: DataFrame, block_len: int, highest: Sequence[str] = ()
+    commit: Commit, chunks: DataFrame, block_len: int, highest: Sequence[str] = ()
 ) -> None:
-    """Packs further stretches of tokens, positioned from 0, onto the end of the stored blocks.
+    """Packs further chunks of tokens, positioned from 0, onto the end of the stored blocks.
 
-    Of each column in `highest`, a block keeps the highest value among its stretches.
+    Of each column in `highest`, a block keeps the highest value among its chunks.
     """
     notes = commit.notes
     if notes.setdefault("block_len", block_len) != block_len:
@@ -54,11 +54,11 @@ def extend_blocks(
     n_stored = notes.get("n_tokens", 0)
     open_start = n_stored - n_stored % block_len
 
-    runs = runs.select((F.col("start") + n_stored).alias("start"), "tokens", *highest)
+    chunks = chunks.select((F.col("start") + n_stored).alias("start"), "tokens", *highest)
     if n_stored > open_start:
         unfinished = commit.read(OPEN_BLOCK).withColumn("start", F.lit(open_start))
-        runs = runs.unionByName(unfinished.select(*runs.columns))
-    blocks = checkpoint(pack_runs(runs, block_len, highest))
+        chunks = chunks.unionByName(unfinished.select(*chunks.columns))
+    blocks = checkpoint(pack_chunks(chunks, block_len, highest))
     commit.append(FULL_BLOCKS, blocks.where(F.col("n_tokens") == block_len))
     commit.replace(OPEN_BLOCK, blocks.where(F.col("n_tokens") < block_len))
     notes["n_tokens"] = open_start + blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqframe.operators.averaging import latest_whole_models
 from seqframe.reports.runs import run_stats
 from seqframe.sources.run_reports import format_reports, parse_reports
-from seqframe.sources.store import WIDE_ROWS, Store
+from seqframe.sources.store import Store, wide_rows
 from seqframe.sources.text_files import write_text_files
 
 RUN_STATS = "run_stats"
@@ -39,5 +39,5 @@ def load_run_reports(reports: DataFrame, store: Store) -> DataFrame:
 def recover_latest_models(sent: DataFrame, runs: DataFrame, store: Store) -> DataFrame:
     """Stores each run's newest whole model in place of its earlier one; returns all models."""
     with store.commit() as commit:
-        commit.upsert(RUN_MODELS, latest_whole_models(sent, runs), ["run_id"], **WIDE_ROWS)
+        commit.upsert(RUN_MODELS, latest_whole_models(sent, runs), ["run_id"], **wide_rows())
     return store.read(RUN_MODELS)

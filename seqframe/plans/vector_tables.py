@@ -10,7 +10,7 @@ from seqframe.operators.embedding import WordVectors, embed_blocks
 from seqframe.operators.lookup import Lookup
 from seqframe.operators.vector_lines import accepted_lines, fields, merge_vectors, refused_lines
 from seqframe.reports.vocabulary import word_counts
-from seqframe.sources.store import WIDE_ROWS, Store
+from seqframe.sources.store import Store, wide_rows
 from seqframe.sources.vector_files import write_vector_lines
 
 VECTORS = "vectors"
@@ -38,7 +38,7 @@ def store_embedded_blocks(blocks: DataFrame, vectors: WordVectors, store: Store)
     with store.commit() as commit:
         commit.replace(VECTORS, vectors.table)
         unchanged = blocks.withColumn("n_changed", F.lit(0).cast("long"))
-        commit.replace(EMBEDDED_BLOCKS, _embed(unchanged, vectors), **WIDE_ROWS)
+        commit.replace(EMBEDDED_BLOCKS, _embed(unchanged, vectors), **wide_rows())
 
 
 def upsert_vector_lines(lines: DataFrame, dims: int, store: Store) -> DataFrame:
@@ -56,7 +56,7 @@ def upsert_vector_lines(lines: DataFrame, dims: int, store: Store) -> DataFrame:
             stale = checkpoint(_stale_blocks(store.read(EMBEDDED_BLOCKS), stored))
             if not stale.isEmpty():
                 fresh = _embed(stale, WordVectors(stored, dims))
-                commit.upsert(EMBEDDED_BLOCKS, fresh, ["block_id"], **WIDE_ROWS)
+                commit.upsert(EMBEDDED_BLOCKS, fresh, ["block_id"], **wide_rows())
     return stored
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 # DuckDB lower-cases one character to one; by Unicode rules a dotted capital I becomes two.
+# It also knows no Greek final sigma, which matters only to `UNICODE_WORDS`.
 LOWER_TEXT = "lower(replace(text, chr(304), 'i' || chr(775)))"
 WORDS = f"coalesce(regexp_extract_all({LOWER_TEXT}, '[a-z0-9_]+'), [])"
 UNICODE_WORDS = rf"coalesce(regexp_extract_all({LOWER_TEXT}, '[\p{{L}}\p{{N}}_]+'), [])"

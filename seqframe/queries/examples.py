@@ -27,13 +27,13 @@ from seqframe.reports import examples as reports
 from seqframe.sources.tables import read_table
 
 PAD_TOKEN = "<pad>"
-_DOCUMENTS_PER_RUN = 8
+_DOCUMENTS_PER_CHUNK = 8
 
 
 def document_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs the words of all documents into blocks and lists their examples as readable text."""
     documents = read_table(spark, data_dir, "documents")
-    blocks = pack_sequences(documents, STANDARD.block_len, ["doc_id"], words, _DOCUMENTS_PER_RUN)
+    blocks = pack_sequences(documents, STANDARD.block_len, ["doc_id"], words, _DOCUMENTS_PER_CHUNK)
     return _readable(windows.anchored_windows(blocks, "tokens", FULL_WINDOWS), "block_id")
 
 

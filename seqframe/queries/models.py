@@ -25,7 +25,7 @@ from seqframe.queries.common import (
 from seqframe.reports.runs import training_metrics
 from seqframe.settings import Training
 from seqframe.sources import models
-from seqframe.sources.tables import SCHEMAS, read_table, small_table
+from seqframe.sources.tables import read_table, small_table
 from seqframe.training import linear, scoring
 from seqframe.training.network import Network
 from seqframe.training.state import TrainingState
@@ -96,15 +96,13 @@ def train_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains at the small sizes, logs every worker step, and reports on every ten iterations."""
     folder = fresh_path(spark, "run")
-    log = f"{folder}/worker_steps.parquet"
-    small_table(spark, [], SCHEMAS["worker_steps"]).write.parquet(log)
     train.train_blocks(
         *_blocks_and_vectors(spark, data_dir),
         SMALL_FULL_WINDOWS,
         Training(epochs=2, batches_per_worker=10),
         TrainingState(saved_model(spark, data_dir)),
         model_path=f"{folder}/model",
-        on_steps=train.step_log(log, run_id=0),
+        on_steps=train.step_log(spark, f"{folder}/worker_steps.parquet", run_id=0),
     )
     return training_metrics(read_table(spark, folder, "worker_steps"), every=10).drop("run_id")
 

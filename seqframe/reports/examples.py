@@ -12,7 +12,7 @@ from seqframe.cluster import spread
 from seqframe.functions.numbers import ceil_div, div, length
 from seqframe.functions.windows import is_target, n_covering, n_starts_up_to, strided_starts
 from seqframe.operators.embedding import WordVectors
-from seqframe.operators.tokens import count_tokens
+from seqframe.operators.tokens import total_tokens
 from seqframe.operators.windows import anchored_windows
 from seqframe.settings import Windowing
 
@@ -83,7 +83,7 @@ def window_reuse(blocks: DataFrame, context: int, overlaps: Sequence[int]) -> Da
 
 def plan_run_sizes(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Checks each run's settings and works out the training set they would give on the corpus."""
-    n_corpus = count_tokens(lines).distinct().agg(F.zeroifnull(F.sum("n_tokens"))).scalar()
+    n_corpus = total_tokens(lines)
     block, context, overlap, dims = (
         F.col(name).cast("long") for name in ("block_len", "window_size", "overlap_size", "dims")
     )

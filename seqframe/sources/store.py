@@ -23,13 +23,19 @@ from pyspark.sql.types import StructType
 from seqframe.cluster import broadcast_budget, measure
 from seqframe.sources.paths import HadoopPath
 
-# For tables whose rows hold whole tensors: readers load a row group's rows in one batch.
-WIDE_ROWS = {"parquet.block.row.count.limit": "64"}
-
+_VALUES_PER_ROW_GROUP = 1 << 20
 # In upserted rows: the place of their folder among the table's folders.
 _LAYER = "_layer"
 
 
+def wide_rows(values_per_row: int = 1 << 14) -> dict[str, str]:
+    """Write options for rows of long arrays.
+
+    Spark reads thousands of a row group's rows at a time, so these need short row groups.
+    """
+    return {"parquet.block.row.count.limit": str(_VALUES_PER_ROW_GROUP // values_per_row + 1)}
+
+
 class Store:
     """A folder of named tables, with a few notes on how far the job that writes them has come."""
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from seqframe.cluster import spread
 from seqframe.operators.embedding import WordVectors
 from seqframe.operators.tensors import to_tensors, unstack_examples
-from seqframe.operators.tokens import token_runs
+from seqframe.operators.tokens import token_chunks
 from seqframe.plans.block_tables import FULL_BLOCKS, OPEN_BLOCK, extend_blocks
 from seqframe.settings import Windowing
-from seqframe.sources.store import WIDE_ROWS, Commit, Store
+from seqframe.sources.store import Commit, Store, wide_rows
 from seqframe.streaming.runner import StreamJob
 
 EXAMPLE_TENSORS = "example_tensors"
@@ -35,8 +35,8 @@ def pack_blocks(lines: DataFrame, store: Store, block_len: int) -> StreamJob:
             is_new = key > F.struct(*map(F.lit, last_taken)).cast(_ARRIVAL_KEY)
             commit.append(SET_ASIDE, batch.where(~is_new))
             batch = batch.where(is_new)
-        runs = token_runs(batch, ["arrived_at", "path", "line_no"])
-        extend_blocks(commit, runs, block_len, highest=["arrived_at"])
+        chunks = token_chunks(batch, ["arrived_at", "path", "line_no"])
+        extend_blocks(commit, chunks, block_len, highest=["arrived_at"])
         commit.notes["last_line"] = batch.agg(F.max(key)).first()[0] or last_taken
 
     return StreamJob(lines, store, apply)
@@ -52,9 +52,10 @@ def block_tensors(
     blocks: DataFrame, store: Store, vectors: WordVectors, windowing: Windowing
 ) -> StreamJob:
     """Appends the examples of arriving blocks, as tensors, to the stored training set."""
+    options = wide_rows(windowing.span * vectors.dims)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         minibatches = to_tensors(spread(batch), vectors, windowing)
-        commit.append(EXAMPLE_TENSORS, unstack_examples(minibatches), **WIDE_ROWS)
+        commit.append(EXAMPLE_TENSORS, unstack_examples(minibatches), **options)
 
     return StreamJob(blocks.select("block_id", "tokens"), store, apply)

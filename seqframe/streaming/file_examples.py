@@ -1,7 +1,7 @@
 """Each growing file's examples, kept right while its lines arrive late, twice or out of order.
 
 A late line moves every later token of its file, so lines are kept in a table, together with a far
-smaller index of token counts per run of lines. The index alone tells which windows a micro-batch
+smaller index of token counts per chunk of lines. The index alone tells which windows a micro-batch
 changes and which stored lines they are made of. A file that merely grows has only its tail cut
 again, and no file is ever held by one task.
 """
@@ -18,7 +18,7 @@ from seqframe.functions.windows import anchored_start, n_starts_up_to
 from seqframe.operators.lookup import Lookup
 from seqframe.operators.ordering import total_before
 from seqframe.operators.packing import assemble
-from seqframe.operators.tokens import LINE_ORDER, LINES_PER_RUN, gather_runs, run_tokens
+from seqframe.operators.tokens import LINE_ORDER, LINES_PER_CHUNK, gather_chunks, chunk_tokens
 from seqframe.operators.windows import split_context_target
 from seqframe.settings import Windowing
 from seqframe.sources.store import Commit, Store
@@ -28,7 +28,7 @@ from seqframe.streaming.runner import StreamJob
 EXAMPLES = "examples"
 _LINES = "lines"
 _INDEX = "line_index"
-_RUN_KEY = ["path", "run"]
+_CHUNK_KEY = ["path", "chunk"]
 
 
 def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) -> StreamJob:
@@ -40,35 +40,35 @@ def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) ->
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(_LINES, batch.withColumn("version", F.lit(commit.version)))
-        counts = arrived.groupBy("path", _run().alias("run"), "version")
+        counts = arrived.groupBy("path", _chunk().alias("chunk"), "version")
         commit.append(_INDEX, counts.agg(F.sum(F.size(split_tokens("text"))).alias("size")))
 
-        needed = checkpoint(_runs_to_cut(commit.read(_INDEX), commit.version, windowing))
-        runs = _fetch_runs(commit.read(_LINES), needed)
-        commit.upsert(EXAMPLES, _cut_windows(runs, windowing), ["path", "window_idx"])
+        needed = checkpoint(_chunks_to_cut(commit.read(_INDEX), commit.version, windowing))
+        chunks = _fetch_chunks(commit.read(_LINES), needed)
+        commit.upsert(EXAMPLES, _cut_windows(chunks, windowing), ["path", "window_idx"])
         commit.compact(_INDEX)
 
     new_lines = first_deliveries(lines.select(*LINE_ORDER, "text"), LINE_ORDER)
     return StreamJob(new_lines, store, apply)
 
 
-def _runs_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFrame:
-    """The runs that changed windows reach: `start`, their file's `n` and its `first_window`."""
+def _chunks_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFrame:
+    """The chunks that changed windows reach: `start`, their file's `n` and its `first_window`."""
     changed = (
         index.where((F.col("version") == version) & (F.col("size") > 0))
         .groupBy("path")
-        .agg(F.min("run").alias("first_changed"))
+        .agg(F.min("chunk").alias("first_changed"))
     )
-    runs = (
+    chunks = (
         Lookup(changed, "path")
         .join(index, "inner")
-        .groupBy(*_RUN_KEY, "first_changed")
+        .groupBy(*_CHUNK_KEY, "first_changed")
         .agg(F.sum("size").alias("size"), F.min("version").alias("oldest_version"))
     )
-    positioned = total_before(runs, "size", "start", ["run"], ["path"])
-    n_unmoved = F.expr("sum(if(run < first_changed, size, 0))")
+    positioned = total_before(chunks, "size", "start", ["chunk"], ["path"])
+    n_unmoved = F.expr("sum(if(chunk < first_changed, size, 0))")
     files = (
-        runs.groupBy("path")
+        chunks.groupBy("path")
         .agg(F.sum("size").alias("n"), _first_reaching(n_unmoved, windowing).alias("first_window"))
         .where(F.col("n") >= windowing.span)
     )
@@ -80,21 +80,21 @@ def _runs_to_cut(index: DataFrame, version: int, windowing: Windowing) -> DataFr
     )
 
 
-def _fetch_runs(lines: DataFrame, needed: DataFrame) -> DataFrame:
-    """Adds the runs' stored lines. Older commits are not read, and other runs are not shuffled."""
+def _fetch_chunks(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """Adds the chunks' stored lines. Older commits are not read, other chunks not shuffled."""
     oldest = needed.agg(F.min("oldest_version")).scalar()
-    recent = lines.where(F.col("version") >= oldest).withColumn("tag", F.xxhash64("path", _run()))
-    tags = Lookup(needed.select(F.xxhash64(*_RUN_KEY).alias("tag")), "tag")
+    recent = lines.where(F.col("version") >= oldest).withColumn("tag", F.xxhash64("path", _chunk()))
+    tags = Lookup(needed.select(F.xxhash64(*_CHUNK_KEY).alias("tag")), "tag")
     wanted = tags.join(recent, "left_semi")
-    return gather_runs(wanted, LINE_ORDER, "text", LINES_PER_RUN).join(needed, _RUN_KEY)
+    return gather_chunks(wanted, LINE_ORDER, "text", LINES_PER_CHUNK).join(needed, _CHUNK_KEY)
 
 
-def _cut_windows(runs: DataFrame, windowing: Windowing) -> DataFrame:
+def _cut_windows(chunks: DataFrame, windowing: Windowing) -> DataFrame:
     start, n = F.col("start"), F.col("n")
     first = F.greatest(_first_reaching(start, windowing), "first_window")
     last = n_starts_up_to(start + F.size("tokens") - 1, n, windowing) - 1
     pieces = (
-        runs.withColumn("tokens", run_tokens(split_tokens))
+        chunks.withColumn("tokens", chunk_tokens(split_tokens))
         .withColumn("window_idx", F.explode(F.sequence(first, last)))
         .withColumn("start_pos", anchored_start(F.col("window_idx"), n, windowing))
     )
@@ -104,8 +104,8 @@ def _cut_windows(runs: DataFrame, windowing: Windowing) -> DataFrame:
     return examples.drop("leaks_target")
 
 
-def _run() -> Column:
-    return div("line_no", LINES_PER_RUN)
+def _chunk() -> Column:
+    return div("line_no", LINES_PER_CHUNK)
 
 
 def _first_reaching(position: Column, windowing: Windowing) -> Column:

@@ -49,7 +49,7 @@ def test_blocks_end_to_end_are_the_corpus(lines, block_len):
 def test_documents_with_negative_and_extreme_ids(spark):
     ids = [-(2**63), -9, -1, 0, 1, 2**63 - 1]
     documents = samples.table(spark, "documents", [(i, f"a{n} b", None) for n, i in enumerate(ids)])
-    blocks = pack_sequences(documents, 5, ["doc_id"], words, texts_per_run=2)
+    blocks = pack_sequences(documents, 5, ["doc_id"], words, texts_per_chunk=2)
     assert rows_of(blocks, "block_id") == as_blocks("a0 b a1 b a2 b a3 b a4 b a5 b".split(), 5)
 
 

@@ -40,6 +40,7 @@ def apply(spark, function, values):
             {
                 None: [],
                 "Été ÇA_2 l'Мир": ["été", "ça_2", "l", "мир"],
+                "ΣΟΦΟΣ": ["σοφος"],
                 "e\N{COMBINING ACUTE ACCENT}x ½": ["e", "x", "½"],
             },
         ),
