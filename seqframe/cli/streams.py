@@ -30,7 +30,10 @@ def register(commands: Commands) -> None:
         has_sizes = run not in (stream_metrics, stream_stalls, stream_averages)
         command = add_command(commands, run, "inbox", "store", *paths, settings=has_sizes)
         command.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
-        command.add_argument("--batch-bytes", type=int, help="most input per micro-batch")
+        command.set_defaults(batch_bytes=None)
+        # Packing takes each delivery whole, since its files are in no particular order.
+        if run is not stream_blocks:
+            command.add_argument("--batch-bytes", type=int, help="most input per micro-batch")
 
 
 def stream_blocks(args: Namespace) -> None:

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +35,8 @@ def cut_examples(vectors: np.ndarray, windowing: Windowing) -> tuple[np.ndarray,
     if last_start < 0:
         return vectors[None], vectors[-1:]
     starts = np.append(np.arange(0, last_start, windowing.stride), last_start)
-    contexts = sliding_window_view(vectors, windowing.context, axis=0).swapaxes(1, 2)
-    return contexts[starts], vectors[starts + windowing.context]
+    contexts = vectors.take(starts[:, None] + np.arange(windowing.context), axis=0)
+    return contexts, vectors[starts + windowing.context]
 
 
 def block_examples(

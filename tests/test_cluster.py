@@ -30,6 +30,14 @@ def test_a_cluster_never_gets_a_local_folder(spark, master):
         cluster.shared_folder(cluster_session(spark, master, {}))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = cluster_session(spark, "local[8]", {})
+    cluster.shared_folder(session)
+    [folder] = tmp_path.iterdir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = spark.range(10, numPartitions=1), spark.range(10**9, numPartitions=1)
     assert cluster.spread(small).rdd.getNumPartitions() == cluster.n_cores(spark)
