@@ -25,7 +25,9 @@ def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
 
 def extend(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """The batch with further columns on the right."""
-    return pa.record_batch([*rows.columns, *columns.values()], [*rows.schema.names, *columns])
+    for name, values in columns.items():
+        rows = rows.append_column(name, pa.array(values))
+    return rows
 
 
 def as_batch(table: pa.Table) -> pa.RecordBatch:
