@@ -29,6 +29,7 @@ from seqframe.llm.texts import (
     flat_bytes,
     hash_slices,
     hash_windows,
+    limit_arrow_batches,
     offsets_of,
     over_texts,
     record,
@@ -107,6 +108,7 @@ def train_language_model(
     Rows with a null `lang` or without a letter teach nothing. Repeated rows count repeatedly, and
     other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     with scratch_tables(docs.sparkSession, "languages") as save:
         count_words = partial(_count_words, classes=character_classes())

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,6 +20,7 @@ _WHITE_SPACE = [
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -29,6 +30,7 @@ def over_texts(
     kernel: Callable[..., pa.Array], result: str, text: Column | str, *more: Column | str
 ) -> Column:
     """The column that `kernel` computes from about a megabyte of whole texts at a time."""
+    limit_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -39,6 +41,12 @@ def over_texts(
     return F.arrow_udf(apply, result)(F.make_valid_utf8(text), *more)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """A task holds each batch several times over, so a session without a limit gets one of 8 MB."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def slices(texts: pa.Array) -> list[slice]:
     """Cuts a batch into runs of texts whose working arrays stay small."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
