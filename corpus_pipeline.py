@@ -67,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (name, last) = STAGES
     with scratch_tables(spark, "pipeline") as save:
         for _, stage in cleaning:
-            docs = save(stage(spark, docs, sf_dir))
-        return save_result(last(spark, docs, sf_dir), name)
+            docs = save(stage(spark, docs, sf_dir), heavy=True)
+        return save_result(last(spark, docs, sf_dir), name, heavy=True)

@@ -31,7 +31,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     share an id stands for them. Other columns are ignored.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-    return save_result(one_per_id(docs).select("doc_id", "source", size), "document-sizes")
+    return save_result(one_per_id(docs).select("doc_id", "source", size), "sizes", heavy=True)
 
 
 def plan_curriculum(

@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.cluster import fresh_path, scratch_folder
-
-Save = Callable[[DataFrame], DataFrame]
+from seqframe.cluster import fresh_path, n_cores, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_NARROW_TASK = 32
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 256
 
 
-def save_result(rows: DataFrame, label: str) -> DataFrame:
-    """Computes `rows` once into a table in the shared folder, which outlives any executor."""
-    return _write(rows, fresh_path(rows.sparkSession, label))
+class Save(Protocol):
+    def __call__(self, rows: DataFrame, heavy: bool = False) -> DataFrame:
+        """`save_result` into a folder that is chosen already."""
+
+
+def save_result(rows: DataFrame, label: str, heavy: bool = False) -> DataFrame:
+    """Computes `rows` once into a table in the shared folder, which outlives any executor.
+
+    The last step is `heavy` if it works on texts, words or vectors; any other gets `few_tasks`.
+    """
+    return _write(rows, heavy, folder=fresh_path(rows.sparkSession, label))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Save]:
     """Like `save_result`, for tables that are removed again when the block ends."""
     with scratch_folder(spark, label) as folder:
-        yield lambda rows: _write(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield partial(_write, folder=folder)
+
+
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """Shuffles are sized for texts, so a few numbers per document would make many tiny files."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(_n_partitions(spark) // _PARTITIONS_PER_NARROW_TASK, n_cores(spark)))
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -69,7 +84,7 @@ def salted_join(
     largest keys are dealt over many tasks by `spread_by`, and their table row goes to each of
     them. Only that list of keys is broadcast; any other key holds under 1/10,000 of the rows.
     """
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * _n_partitions(rows.sparkSession)
     salts = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(most_salts))
     hot = F.broadcast(
         (table if counts is None else counts)
@@ -100,13 +115,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return texts.join(F.broadcast(drawn), "doc_id")
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _n_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _write(rows: DataFrame, heavy: bool = False, *, folder: str) -> DataFrame:
     """The written table replaces the shuffle files that led to it, so they are released."""
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        (rows if heavy else few_tasks(rows)).write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

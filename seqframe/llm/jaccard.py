@@ -130,7 +130,8 @@ class _Join:
         self.documents = save(
             texts.join(save(self._private_counts(texts)), "doc_id", "left")
             .select("doc_id", n_private.alias("n_private"), described.alias("set"))
-            .select("doc_id", "n_private", "set.*")
+            .select("doc_id", "n_private", "set.*"),
+            heavy=True,
         )
         self.linkable = self.documents.where("digest IS NOT NULL")
         self.classes = save(
@@ -138,7 +139,7 @@ class _Join:
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")
             )
         )
-        self.sets = save(self.linkable.join(self.classes, "doc_id", "left_semi").drop("digest"))
+        self.sets = save(self.linkable.join(self.classes, "doc_id", "left_semi"), heavy=True)
 
     def members(self, roots: DataFrame, name: str) -> DataFrame:
         """Every document with the label of its set, or its own id if it was set aside."""
@@ -175,7 +176,7 @@ class _Join:
 
     def links_across(self, roots: DataFrame) -> DataFrame:
         """All links between components. Only sets outside a key's largest component probe."""
-        keys = self.save(_in_bands(self._rarest_shingles(roots)))
+        keys = self.save(_in_bands(self._rarest_shingles(roots)), heavy=True)
         groups = (
             keys.groupBy("shingle", "band", "label")
             .agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
@@ -217,7 +218,8 @@ class _Join:
                 F.min("n_shingles").alias("smallest"),
                 (F.min("label") < F.max("label")).alias("is_contested"),
             )
-            .where("is_contested")
+            .where("is_contested"),
+            heavy=True,
         )
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
         rest, size = F.col("rest"), F.col("n_shingles")

@@ -79,7 +79,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int, save: Save) -> DataFrame:
 
     contents = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     filled = F.filter(F.transform(contents, describe), lambda line: line["n_chars"] > 0)
-    lines = save(docs.select("doc_id", F.posexplode(filled)).select("doc_id", "pos", "col.*"))
+    numbered = docs.select("doc_id", F.posexplode(filled))
+    lines = save(numbered.select("doc_id", "pos", "col.*"), heavy=True)
     content = ("hash", "second_hash")
     line_ids = save(
         lines.groupBy(*content)

@@ -58,9 +58,8 @@ def apply_quality_rules(
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     dims = len(_COORDINATES)
     with scratch_tables(docs.sparkSession, "quality-rules") as save:
-        measured = save(
-            docs.select("doc_id", group.alias("group"), text_statistics("text").alias("statistics"))
-        )
+        statistics = text_statistics("text").alias("statistics")
+        measured = save(docs.select("doc_id", group.alias("group"), statistics), heavy=True)
         rows = measured.selectExpr("doc_id", "group", "statistics.*").withColumn(
             "base_failed", F.expr(failed)
         )

@@ -81,14 +81,14 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
     """Per document its `spans`, each with the `digest` of the words at its source."""
     with scratch_tables(texts.sparkSession, "de-bruijn") as save:
         sketch = over_texts(partial(_sketch, window=window), _SKETCH, "text").alias("sketch")
-        sketches = save(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
+        sketches = save(texts.select("doc_id", sketch).select("doc_id", "sketch.*"), heavy=True)
         copies = save(_whole_copies(sketches.where(F.col("n_words") >= window), save))
 
         ranges = _ranges_with_shared_seeds(sketches.join(copies, "doc_id", "left_anti"), save)
-        suspects = save(texts.join(ranges, "doc_id"))
+        suspects = save(texts.join(ranges, "doc_id"), heavy=True)
         occurrences = suspects.mapInArrow(partial(_edge_occurrences, window=window), _OCCURRENCE)
-        edges = save(_repeated_edges(occurrences))
-        paths = save(_with_source_digests(_compact(edges, window), suspects))
+        edges = save(_repeated_edges(occurrences), heavy=True)
+        paths = save(_with_source_digests(_compact(edges, window), suspects), heavy=True)
 
         entries = occurrences.select("doc_id", "start", F.xxhash64("tail", "head").alias("entry"))
         passages = salted_join(entries, paths, ["entry"], ["doc_id", "start"])

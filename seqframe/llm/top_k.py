@@ -68,9 +68,10 @@ def top_k_join(
         n_candidates = candidates.count()
         pivots = _draw_pivots(candidates, min(max_pivots, math.isqrt(n_candidates) + 1))
         place = partial(_place, pivots=pivots)
-        candidates = save(candidates.mapInArrow(place, _PLACED))
-        queries = number_rows(save(queries.mapInArrow(place, _PLACED)), "n", ["cell", "id"])
-        queries = save(queries.selectExpr("id", "vector", f"n div {block_rows} AS block"))
+        candidates = save(candidates.mapInArrow(place, _PLACED), heavy=True)
+        queries = save(queries.mapInArrow(place, _PLACED), heavy=True)
+        numbered = number_rows(queries, "n", ["cell", "id"])
+        queries = save(numbered.selectExpr("id", "vector", f"n div {block_rows} AS block"))
 
         sizes = save(
             candidates.groupBy("cell").agg(

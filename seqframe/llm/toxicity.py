@@ -88,7 +88,7 @@ def train_chain(
     labelled = labels.select("doc_id", targets.alias("targets")).where(F.array_max("targets") >= 0)
     fold = F.pmod(F.xxhash64("doc_id"), n_folds).alias("fold")
     with scratch_tables(docs.sparkSession, "toxicity") as save:
-        sample = save(labelled_sample(docs, labelled, max_rows).select("*", fold))
+        sample = save(labelled_sample(docs, labelled, max_rows).select("*", fold), heavy=True)
         cues = _select_cues(sample, len(categories), n_folds, max_cues).toArrow()
         features, cue_columns = np.unique(cues["feature"].to_numpy(), return_inverse=True)
 
