@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm.curriculum import arrange
-from seqframe.llm.frames import one_per_id, pack_rows, save_result, scratch_tables, unpack_rows
+from seqframe.llm.frames import (
+    join_documents,
+    one_per_id,
+    pack_rows,
+    save_result,
+    scratch_tables,
+    unpack_rows,
+)
 from seqframe.llm.jaccard import similar_groups
 from seqframe.llm.line_dedup import remove_repeated_lines
 from seqframe.llm.queries import encode_and_verify, plan_mix, read, screen_toxicity
@@ -39,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of each group of similar documents. Texts without a word all stay."""
     later = similar_groups(docs).where("doc_id > component_id")
-    return one_per_id(docs).join(later, "doc_id", "left_anti").to(docs.schema)
+    return unpack_rows(join_documents(pack_rows(one_per_id(docs)), later, "left_anti"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.llm.frames import (
+    join_documents,
     one_per_id,
     pack_rows,
     salted_join,
@@ -83,7 +84,7 @@ def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     The rows are range-sorted, ties by id, so written files hold them in order of their names.
     Other columns pass through, except one named `position`.
     """
-    placed = pack_rows(one_per_id(docs)).join(plan.select("doc_id", "positions"), "doc_id")
+    placed = join_documents(pack_rows(one_per_id(docs)), plan.select("doc_id", "positions"))
     placed = placed.withColumn("position", F.explode("positions"))
     return unpack_rows(placed, docs.columns, position=F.col("position")).sort("position", "doc_id")
 

@@ -70,6 +70,15 @@ def unpack_rows(packed: DataFrame, columns: Sequence[str], **results: Column) ->
     return packed.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 
+def join_documents(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Brings one row of `findings` per `doc_id` to the texts, by the same plan at every size.
+
+    The texts are never sorted. The findings grow with the corpus, and their compressed files say
+    little about their size in memory, so they are never broadcast.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

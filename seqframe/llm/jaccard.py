@@ -29,7 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqframe.llm.components import connected_components
-from seqframe.llm.frames import Save, one_per_id, salted_join, save_result, scratch_tables
+from seqframe.llm.frames import (
+    Save,
+    join_documents,
+    one_per_id,
+    salted_join,
+    save_result,
+    scratch_tables,
+)
 from seqframe.llm.texts import (
     Words,
     find_sorted,
@@ -128,7 +135,7 @@ class _Join:
         n_private = F.zeroifnull("n_private")
         described = over_texts(partial(_describe, similarity=similarity), _SET, "text", n_private)
         self.documents = save(
-            texts.join(save(self._private_counts(texts)), "doc_id", "left")
+            join_documents(texts, save(self._private_counts(texts)), "left")
             .select("doc_id", n_private.alias("n_private"), described.alias("set"))
             .select("doc_id", "n_private", "set.*"),
             heavy=True,

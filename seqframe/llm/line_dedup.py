@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seqframe.llm.frames import (
     Save,
+    join_documents,
     one_per_id,
     pack_rows,
     salted_join,
@@ -49,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         copies = _later_copies(array, min_lines, save)
         deletions = save_result(_per_document(copies), "deleted-lines")
 
-    shortened = packed.join(deletions, "doc_id", "left").withColumn(
+    shortened = join_documents(packed, deletions, "left").withColumn(
         "lines", F.when(F.isnotnull("deleted"), F.split("text", "\n"))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "deleted")

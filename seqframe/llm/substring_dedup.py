@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from seqframe.llm.frames import (
     Save,
+    join_documents,
     one_per_id,
     pack_rows,
     salted_join,
@@ -70,7 +71,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"a window needs at least two words, got {window}")
     packed = pack_rows(one_per_id(docs))
     spans = _find_spans(packed.select(F.col("doc_id").cast("long"), "text"), window)
-    cleaned = packed.join(spans, "doc_id", "left").withColumn(
+    cleaned = join_documents(packed, spans, "left").withColumn(
         "cleaned", over_texts(_verify_and_remove, _CLEANED, "text", "spans")
     )
     results = {name: F.col("cleaned")[name] for name in ("text", "n_words", "n_removed", "spans")}
@@ -85,7 +86,7 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
         copies = save(_whole_copies(sketches.where(F.col("n_words") >= window), save))
 
         ranges = _ranges_with_shared_seeds(sketches.join(copies, "doc_id", "left_anti"), save)
-        suspects = save(texts.join(ranges, "doc_id"), heavy=True)
+        suspects = save(join_documents(texts, ranges), heavy=True)
         occurrences = suspects.mapInArrow(partial(_edge_occurrences, window=window), _OCCURRENCE)
         edges = save(_repeated_edges(occurrences), heavy=True)
         paths = save(_with_source_digests(_compact(edges, window), suspects), heavy=True)
@@ -170,7 +171,7 @@ def _with_source_digests(paths: DataFrame, texts: DataFrame) -> DataFrame:
         return nest(_digests(words, *_locate(words, spans)), spans.value_lengths())
 
     return (
-        paths.join(texts, F.col("source_id") == F.col("doc_id"))
+        join_documents(texts, paths.withColumn("doc_id", F.col("source_id")))
         .withColumn("digest", over_texts(digests, "array<binary>", "text", "paths"))
         .select("source_id", F.inline(F.arrays_zip("paths", "digest")))
         .select("source_id", "digest", "paths.*")
