@@ -30,6 +30,7 @@ def register(commands: Commands) -> None:
         has_sizes = run not in (stream_metrics, stream_stalls, stream_averages)
         command = add_command(commands, run, "inbox", "store", *paths, settings=has_sizes)
         command.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+        command.add_argument("--state-partitions", type=int, help="fixed by the first start")
         command.set_defaults(batch_bytes=None)
         # Packing takes each delivery whole, since its files are in no particular order.
         if run is not stream_blocks:
@@ -88,6 +89,6 @@ def _run(args: Namespace, table: str, build: Callable[..., StreamJob], *options:
     stream = read_stream(session(), args.inbox, table, args.batch_bytes)
     job = build(stream, Store(session(), args.store), *options)
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.start(args.state_partitions, processingTime=args.every).awaitTermination()
     else:
-        job.drain()
+        job.drain(args.state_partitions)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,8 @@ BROADCAST_SETTING = "spark.seqframe.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_SPLIT = 128 << 20
-_MAX_WAVES = 64
+
+_temporary: ContextVar[list[HadoopPath] | None] = ContextVar("temporary_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and not in_use.startswith(HadoopPath(spark, named).uri):
         context.setCheckpointDir(named)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seqframe-"))
     return context.getCheckpointDir()
@@ -56,7 +58,28 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (folders := _temporary.get()) is not None:
+        folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        folders.append(HadoopPath(rows.sparkSession, folder))
+    return saved
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Removes the checkpoints that this thread makes within the block when the block ends."""
+    folders: list[HadoopPath] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.filesystem.delete(folder.path, True)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def n_cores(spark: SparkSession) -> int:
@@ -81,7 +104,7 @@ def balance(rows: DataFrame, work: Column, work_per_task: int) -> DataFrame:
     """
     cores = n_cores(rows.sparkSession)
     waves = (rows.agg(F.sum(work)).first()[0] or 0) // (cores * work_per_task) + 1
-    return rows.repartition(cores * min(waves, _MAX_WAVES))
+    return rows.repartition(cores * waves)
 
 
 class TableSize(NamedTuple):

@@ -44,16 +44,16 @@ def slice_tensors(tensors: DataFrame) -> DataFrame:
     )
 
 
-def mean_slice() -> Column:
-    """Aggregate: the element-wise unweighted mean of slices of `weights`."""
-    means = ", ".join(f"avg(get(weights, {i}))" for i in range(SLICE_WIDTH))
-    return F.expr(f"slice(array({means}), 1, max(size(weights)))")
+def across_slices(function: str) -> Column:
+    """Aggregate: the SQL `function`, such as avg or sum, element by element over `weights`."""
+    elements = ", ".join(f"{function}(get(weights, {i}))" for i in range(SLICE_WIDTH))
+    return F.expr(f"slice(array({elements}), 1, max(size(weights)))")
 
 
 def average_slices(slices: DataFrame, by: Sequence[str] = TENSOR_KEY) -> DataFrame:
     """Per group and `offset`: `n_workers` and the mean of their `weights`."""
     groups = slices.groupBy(*by, "offset")
-    return groups.agg(F.count("*").alias("n_workers"), mean_slice().alias("weights"))
+    return groups.agg(F.count("*").alias("n_workers"), across_slices("avg").alias("weights"))
 
 
 def list_weights(slices: DataFrame) -> DataFrame:

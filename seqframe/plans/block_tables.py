@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.cluster import checkpoint
+from seqframe.cluster import checkpoint, temporary_checkpoints
 from seqframe.operators.packing import pack_chunks
 from seqframe.operators.tokens import split_files, token_chunks
 from seqframe.sources.store import Commit, Store
@@ -32,12 +32,13 @@ def append_files(files: DataFrame, block_len: int, store: Store) -> int:
     Blocks and file names are committed together, so a stopped or repeated load adds no token
     twice. Returns the number of tokens stored in all.
     """
-    if LOADED_FILES in store.tables():
-        files = _not_yet_loaded(files, store.read(LOADED_FILES))
-    chunks = token_chunks(split_files(files), ["modified_at", "path", "line_no"])
-    with store.commit() as commit:
+    with temporary_checkpoints(), store.commit() as commit:
+        if LOADED_FILES in commit.tables:
+            files = _not_yet_loaded(files, commit.read(LOADED_FILES))
+        chunks = token_chunks(split_files(files), ["modified_at", "path", "line_no"])
         commit.append(LOADED_FILES, files.select("path", "modified_at"))
         extend_blocks(commit, chunks, block_len)
+        commit.merge_tiers()
     return commit.notes["n_tokens"]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from seqframe.sources.paths import HadoopPath
 _VALUES_PER_ROW_GROUP = 1 << 20
 # In upserted rows: the place of their folder among the table's folders.
 _LAYER = "_layer"
+_FOLDERS_PER_TIER = 8
+_FOLDER_NAME = re.compile(r"\d{8,}-[0-9a-f]{12}")
 
 
 def wide_rows(values_per_row: int = 1 << 14) -> dict[str, str]:
@@ -54,12 +57,18 @@ class Store:
         """The table as of the latest commit. Later commits do not change the result."""
         return self._resolve(self._manifest()["tables"], name)
 
+    def location(self, name: str) -> str:
+        """The folder of an output that is not a table, as of the latest commit."""
+        if name not in (locations := self._manifest()["locations"]):
+            raise FileNotFoundError(f"{self.path} holds no output {name!r}")
+        return f"{self.path}/{locations[name]}"
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Readers see the block's writes when it ends, and none of them if it fails."""
         commit = Commit(self, self._manifest())
         yield commit
-        manifest = {"version": commit.version, "notes": commit.notes, "tables": commit.tables}
+        manifest = {part: getattr(commit, part) for part in _blank_manifest()}
         self._manifests.create_text(_manifest_name(commit.version), json.dumps(manifest))
 
     def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
@@ -71,23 +80,27 @@ class Store:
         """Rewrites every table that has grown by appends or upserts as one folder."""
         with self.commit() as commit:
             for name in list(commit.tables):
-                commit.compact(name, max_folders=1)
+                commit.compact(name)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of writes that were never committed."""
+        manifest = self._manifest()
+        in_use = {folder for table in manifest["tables"].values() for folder in table["folders"]}
+        in_use |= set(manifest["locations"].values())
         return [
             f"{self.path}/{name}/{folder}"
-            for name, table in self._manifest()["tables"].items()
+            for name in HadoopPath(self.spark, self.path).names()
+            if not name.startswith(("_", "."))
             for folder in HadoopPath(self.spark, f"{self.path}/{name}").names()
-            if f"{name}/{folder}" not in table["folders"]
+            if _FOLDER_NAME.fullmatch(folder) and f"{name}/{folder}" not in in_use
         ]
 
-    def _resolve(self, tables: dict[str, dict[str, Any]], name: str) -> DataFrame:
-        """A table's first folder, with the rows of later ones appended or laid over it by key."""
+    def _resolve(self, tables: dict[str, dict[str, Any]], name: str, first: int = 0) -> DataFrame:
+        """A table's `first` folder, with the rows of later ones appended or laid over it by key."""
         if name not in tables:
             raise FileNotFoundError(f"{self.path} holds no table {name!r}")
         schema, key = StructType.fromJson(tables[name]["schema"]), tables[name]["key"]
-        base, *changes = tables[name]["folders"]
+        base, *changes = tables[name]["folders"][first:]
         if not (key and changes):
             return self._scan(schema, [base, *changes])
         changed = self._scan(StructType([*schema]).add(_LAYER, "integer"), changes)
@@ -114,9 +127,8 @@ class Store:
         while not missing(bound):
             bound *= 2
         latest = bisect.bisect_left(range(1, bound), True, key=missing)
-        if latest == 0:
-            return {"version": 0, "notes": {}, "tables": {}}
-        return json.loads(self._manifests.read_text(_manifest_name(latest)))
+        saved = json.loads(self._manifests.read_text(_manifest_name(latest))) if latest else {}
+        return _blank_manifest() | saved
 
 
 class Commit:
@@ -127,6 +139,9 @@ class Commit:
         self.version: int = previous["version"] + 1
         self.notes: dict[str, Any] = previous["notes"]
         self.tables: dict[str, dict[str, Any]] = previous["tables"]
+        self.locations: dict[str, str] = previous["locations"]
+        for table in self.tables.values():
+            table.setdefault("tiers", [0] * len(table["folders"]))
 
     def read(self, name: str) -> DataFrame:
         """The table with this commit's changes so far."""
@@ -143,26 +158,64 @@ class Commit:
         """For each value of `key` in `rows`, replaces all stored rows. Keys are never null."""
         return self._add(name, rows, list(key), options)
 
-    def compact(self, name: str, max_folders: int = 32) -> None:
-        """Rewrites the table as one folder if it has more than `max_folders`."""
-        table = self.tables[name]
-        if len(table["folders"]) > max_folders:
-            self.replace(name, self.read(name), **table["options"])
-
-    def _add(self, name: str, rows: DataFrame, key: list[str], options: dict) -> DataFrame:
-        table = self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
+    def new_location(self, name: str) -> str:
+        """A path to which the caller writes the output `name`, in place of the earlier one."""
+        self.locations[name] = self._new_folder(name)
+        return f"{self.store.path}/{self.locations[name]}"
+
+    def cluster(self, name: str, columns: Sequence[str]) -> None:
+        """Has the table's folders sorted by `columns` when they merge, so filters can skip rows."""
+        self.tables[name]["order"] = list(columns)
+
+    def compact(self, name: str) -> None:
+        """Rewrites the table as one folder."""
+        if len(self.tables[name]["folders"]) > 1:
+            self._merge(name, first=0)
+
+    def merge_tiers(self) -> None:
+        """In every table, merges eight folders of one tier into one folder of the next.
+
+        After n writes a table thus has at most 7 log8(n) + 1 folders, and no row has been
+        rewritten more than log8(n) times.
+        """
+        for name, table in self.tables.items():
+            tiers = table["tiers"]
+            while tiers[-_FOLDERS_PER_TIER:] == tiers[-1:] * _FOLDERS_PER_TIER:
+                self._merge(name, first=tiers.index(tiers[-1]))
+
+    def _merge(self, name: str, first: int) -> None:
+        table, rows = self.tables[name], self.store._resolve(self.tables, name, first)
+        tier = table["tiers"][first] + 1
+        del table["folders"][first:], table["tiers"][first:]
+        ordered = rows.sort(*table["order"]) if "order" in table else rows
+        self._add(name, ordered, table["key"], table["options"], tier)
+
+    def _add(
+        self, name: str, rows: DataFrame, key: list[str], options: dict, tier: int = 0
+    ) -> DataFrame:
+        blank = {"schema": rows.schema.jsonValue(), "folders": [], "tiers": []}
+        table = self.tables.setdefault(name, blank)
         stored_as = StructType.fromJson(table["schema"]).simpleString()
         if stored_as != rows.schema.simpleString():
             raise ValueError(f"{name} holds {stored_as}, not {rows.schema.simpleString()}")
         if len(table["folders"]) > 1 and table["key"] != key:
             raise ValueError(f"{name} is keyed by {table['key']}, not by {key}")
 
-        folder = f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         layered = rows.withColumn(_LAYER, F.lit(len(table["folders"]))) if key else rows
         layered.write.options(**options).parquet(f"{self.store.path}/{folder}")
-        table.update(key=key, options=options, folders=[*table["folders"], folder])
+        table.update(key=key, options=options)
+        table["folders"].append(folder)
+        table["tiers"].append(tier)
         return self.store._scan(rows.schema, [folder])
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def _blank_manifest() -> dict[str, Any]:
+    return {"version": 0, "notes": {}, "tables": {}, "locations": {}}
+
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqframe.cluster import checkpoint
 from seqframe.operators.averaging import (
     TENSOR_KEY,
+    across_slices,
     from_own_workers,
     is_usable,
-    mean_slice,
     slice_tensors,
 )
 from seqframe.sources.store import Commit, Store
@@ -17,28 +18,37 @@ from seqframe.streaming.copies import first_deliveries
 from seqframe.streaming.runner import StreamJob
 
 AVERAGES = "averages"
+WAITING = "waiting"
 
 
 def average_parameters(sent: DataFrame, store: Store, runs: DataFrame) -> StreamJob:
     """Appends each complete tensor's mean once, as slices (`offset`, `weights`, `completed_at`).
 
-    A waiting tensor is held as running sums, not as its workers' rows. Copies are removed first,
-    so nothing updates a tensor after its last worker, and it passes the filter only once.
+    A waiting tensor is stored as running sums, not as its workers' rows. Copies are removed first,
+    so nothing reaches a tensor after its last worker, and one row without sums then replaces them.
     """
-    usable = from_own_workers(sent.where(is_usable()).drop("shape"), runs)
-    complete = (
-        slice_tensors(first_deliveries(usable, [*TENSOR_KEY, "worker"]))
-        .groupBy(*TENSOR_KEY, "offset")
-        .agg(
-            mean_slice().alias("weights"),
-            F.max("sent_at").alias("completed_at"),
-            (F.max("n_workers") - F.count("*")).alias("n_awaited"),
-        )
-        .where("n_awaited = 0")
-        .drop("n_awaited")
-    )
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        commit.append(AVERAGES, batch)
+        sums = checkpoint(_add_up(slice_tensors(batch).withColumn("n_sent", F.lit(1))))
+        if WAITING in commit.tables:
+            earlier = commit.read(WAITING).join(sums, [*TENSOR_KEY, "offset"], "left_semi")
+            sums = checkpoint(_add_up(sums.unionByName(earlier)))
+        complete = sums.where("n_sent = n_workers")
+        mean = "transform(weights, total -> total / n_workers) AS weights"
+        commit.append(
+            AVERAGES, complete.selectExpr(*TENSOR_KEY, "offset", mean, "sent_at AS completed_at")
+        )
+        done = complete.where("offset = 0").select(*TENSOR_KEY)
+        waiting = sums.where("n_sent < n_workers").unionByName(done, allowMissingColumns=True)
+        commit.upsert(WAITING, waiting, TENSOR_KEY)
 
-    return StreamJob(complete, store, apply, output_mode="update")
+    usable = from_own_workers(sent.where(is_usable()).drop("shape"), runs)
+    return StreamJob(first_deliveries(usable, [*TENSOR_KEY, "worker"]), store, apply)
+
+
+def _add_up(slices: DataFrame) -> DataFrame:
+    return slices.groupBy(*TENSOR_KEY, "offset").agg(
+        across_slices("sum").alias("weights"),
+        F.sum("n_sent").alias("n_sent"),
+        *(F.max(name).alias(name) for name in ("n_workers", "sent_at")),
+    )

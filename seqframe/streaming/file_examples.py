@@ -3,7 +3,8 @@
 A late line moves every later token of its file, so lines are kept in a table, together with a far
 smaller index of token counts per chunk of lines. The index alone tells which windows a micro-batch
 changes and which stored lines they are made of. A file that merely grows has only its tail cut
-again, and no file is ever held by one task.
+again, and no file is ever held by one task. Stored lines are sorted by a hash bucket of their path
+and by commit, so a late line has only its own bucket's past read again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from seqframe.functions.windows import anchored_start, n_starts_up_to
 from seqframe.operators.lookup import Lookup
 from seqframe.operators.ordering import total_before
 from seqframe.operators.packing import assemble
-from seqframe.operators.tokens import LINE_ORDER, LINES_PER_CHUNK, gather_chunks, chunk_tokens
+from seqframe.operators.tokens import LINE_ORDER, LINES_PER_CHUNK, chunk_tokens, gather_chunks
 from seqframe.operators.windows import split_context_target
 from seqframe.settings import Windowing
 from seqframe.sources.store import Commit, Store
@@ -29,6 +30,8 @@ EXAMPLES = "examples"
 _LINES = "lines"
 _INDEX = "line_index"
 _CHUNK_KEY = ["path", "chunk"]
+_STORED_ORDER = ["bucket", "version"]
+_N_BUCKETS = 256
 
 
 def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) -> StreamJob:
@@ -39,14 +42,15 @@ def file_examples(lines: DataFrame, store: Store, context: int, overlap: int) ->
     windowing = Windowing(context, overlap)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(_LINES, batch.withColumn("version", F.lit(commit.version)))
+        batch = batch.withColumns({"bucket": _bucket(), "version": F.lit(commit.version)})
+        arrived = commit.append(_LINES, batch.sortWithinPartitions(*_STORED_ORDER))
+        commit.cluster(_LINES, _STORED_ORDER)
         counts = arrived.groupBy("path", _chunk().alias("chunk"), "version")
         commit.append(_INDEX, counts.agg(F.sum(F.size(split_tokens("text"))).alias("size")))
 
         needed = checkpoint(_chunks_to_cut(commit.read(_INDEX), commit.version, windowing))
         chunks = _fetch_chunks(commit.read(_LINES), needed)
         commit.upsert(EXAMPLES, _cut_windows(chunks, windowing), ["path", "window_idx"])
-        commit.compact(_INDEX)
 
     new_lines = first_deliveries(lines.select(*LINE_ORDER, "text"), LINE_ORDER)
     return StreamJob(new_lines, store, apply)
@@ -81,9 +85,10 @@ def _chunks_to_cut(index: DataFrame, version: int, windowing: Windowing) -> Data
 
 
 def _fetch_chunks(lines: DataFrame, needed: DataFrame) -> DataFrame:
-    """Adds the chunks' stored lines. Older commits are not read, other chunks not shuffled."""
-    oldest = needed.agg(F.min("oldest_version")).scalar()
-    recent = lines.where(F.col("version") >= oldest).withColumn("tag", F.xxhash64("path", _chunk()))
+    """Adds the chunks' stored lines. Each bucket is read only as far back as its chunks reach."""
+    oldest = needed.groupBy(_bucket()).agg(F.min("oldest_version")).collect()
+    is_recent = " OR ".join(f"bucket = {b} AND version >= {v}" for b, v in oldest) or "false"
+    recent = lines.where(is_recent).withColumn("tag", F.xxhash64("path", _chunk()))
     tags = Lookup(needed.select(F.xxhash64(*_CHUNK_KEY).alias("tag")), "tag")
     wanted = tags.join(recent, "left_semi")
     return gather_chunks(wanted, LINE_ORDER, "text", LINES_PER_CHUNK).join(needed, _CHUNK_KEY)
@@ -104,6 +109,10 @@ def _cut_windows(chunks: DataFrame, windowing: Windowing) -> DataFrame:
     return examples.drop("leaks_target")
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash("path"), _N_BUCKETS)
+
+
 def _chunk() -> Column:
     return div("line_no", LINES_PER_CHUNK)
 

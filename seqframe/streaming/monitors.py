@@ -81,7 +81,6 @@ def worker_stalls(log: DataFrame, store: Store, max_silence_s: int = 60) -> Stre
             earlier = commit.read(SILENCES).join(spells, _WORKER_KEY, "left_semi")
             spells = spells.unionByName(earlier.drop("silent_until"))
         commit.upsert(SILENCES, _merge_spells(spells, max_silence_s), _WORKER_KEY)
-        commit.compact(SILENCES)
 
     return StreamJob(log.select(*_WORKER_KEY, "started_at"), store, apply)
 
@@ -111,6 +110,5 @@ def _keep_current(figures: DataFrame, store: Store, table: str, key: Sequence[st
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         commit.upsert(table, batch, key)
-        commit.compact(table)
 
     return StreamJob(figures, store, apply, output_mode="update")

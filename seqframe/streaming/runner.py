@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seqframe.cluster import fresh_path, n_cores
+from seqframe.cluster import fresh_path, is_local, n_cores, temporary_checkpoints
 from seqframe.sources.store import Commit, Store
 
 # Rows count however late they come, so state is never dropped and must be able to outgrow memory.
@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -30,7 +31,8 @@ class StreamJob:
 
     The batch's id is committed with its rows. Spark repeats the last batch after a stop, and a
     batch that is already in the store is then skipped. The stream's checkpoint lies inside the
-    store, so that the two cannot be mixed up.
+    store, so that the two cannot be mixed up. A batch leaves no scratch data behind, and the
+    tables' folders are merged as they pile up, so that a job can run for good.
     """
 
     stream: DataFrame
@@ -38,10 +40,12 @@ class StreamJob:
     apply: Callable[[DataFrame, Commit], None]
     output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Starts or restarts the job, for example with `processingTime="1 minute"`.
 
-        Unless the session chooses otherwise, state is kept in RocksDB, in one partition per core.
+        Spark fixes `state_partitions` at the first start, so size them for the job's whole life.
+        The default is `spark.sql.shuffle.partitions`, or one per core in a local session that
+        leaves this unset. Unless the session chooses otherwise, state is kept in RocksDB.
         """
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
@@ -49,13 +53,13 @@ class StreamJob:
             .foreachBatch(self._commit)
         )
         spark = self.stream.sparkSession
-        defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_cores(spark))}
-        with _session_defaults(spark, defaults):
+        defaults = _STATE_ON_DISK | ({_PARTITIONS: n_cores(spark)} if is_local(spark) else {})
+        with _settings(spark, defaults, {_PARTITIONS: state_partitions} if state_partitions else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self) -> None:
+    def drain(self, state_partitions: int | None = None) -> None:
         """Works through everything that has arrived, then stops."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, self.store.path)
@@ -63,8 +67,9 @@ class StreamJob:
             # Stateful steps save their state only when their output has been read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as commit:
+        with temporary_checkpoints(), store.commit() as commit:
             self.apply(batch, commit)
+            commit.merge_tiers()
             commit.notes["batch_id"] = batch_id
 
 
@@ -89,14 +94,18 @@ def replay(table: DataFrame, arrival: Column, build: JobBuilder, n_deliveries: i
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fills in unset settings for as long as it takes a starting query to copy them."""
+def _settings(spark: SparkSession, defaults: dict, overrides: dict) -> Iterator[None]:
+    """Changes the session's settings for as long as it takes a starting query to copy them."""
     with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        before = {name: spark.conf.get(name, None) for name in defaults | overrides}
+        changes = {name: defaults[name] for name in defaults if before[name] is None} | overrides
         try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
+            for name, value in changes.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name in changes:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])

@@ -36,7 +36,9 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -51,11 +53,15 @@ def store(spark, tmp_path) -> Store:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqframe import cluster
+from seqframe.sources.paths import HadoopPath
 
 
 def cluster_session(spark, master, settings, in_use=None):
@@ -48,3 +49,13 @@ def test_more_work_gives_more_tasks(spark):
     cores = cluster.n_cores(spark)
     balanced = cluster.balance(spark.range(25 * cores), F.lit(1), work_per_task=10)
     assert balanced.rdd.getNumPartitions() == 3 * cores
+
+
+def test_temporary_checkpoints_go_and_others_stay(spark):
+    kept = cluster.checkpoint(spark.range(3))
+    folder = HadoopPath(spark, cluster.shared_folder(spark))
+    before = folder.names()
+    with cluster.temporary_checkpoints():
+        assert cluster.checkpoint(kept.where("id > 0")).count() == 2
+        assert len(folder.names()) == len(before) + 1
+    assert folder.names() == before and kept.count() == 3

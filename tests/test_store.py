@@ -80,3 +80,26 @@ def test_rows_of_another_schema_are_refused(store, frame):
     store.replace("t", frame())
     with pytest.raises(ValueError, match="holds struct"), store.commit() as commit:
         commit.append("t", frame().drop("value"))
+
+
+def test_a_failed_first_write_is_listed_as_unused_and_foreign_files_are_not(store, frame, tmp_path):
+    with pytest.raises(InterruptedError), store.commit() as commit:
+        commit.replace("t", frame((1, "a")))
+        raise InterruptedError
+    (tmp_path / "store" / "t" / "notes.txt").write_text("")
+    [unused] = store.unused_folders()
+    assert unused.startswith(f"{store.path}/t/00000001-")
+
+
+def test_tiers_keep_the_folders_few_and_the_rows_right(store, frame, monkeypatch):
+    monkeypatch.setattr("seqframe.sources.store._FOLDERS_PER_TIER", 3)
+    n_folders = []
+    for i in range(14):
+        with store.commit() as commit:
+            commit.append("log", frame((i, "a")))
+            commit.upsert("latest", frame((i % 6, str(i))), ["key"])
+            commit.merge_tiers()
+            n_folders.append(max(len(table["folders"]) for table in commit.tables.values()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4]
+    assert rows_of(store.read("log"), "key") == [(i, "a") for i in range(14)]
+    assert rows_of(store.read("latest"), "key") == sorted((i % 6, str(i)) for i in range(8, 14))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seqframe import Training, Windowing
-from seqframe.cluster import BROADCAST_SETTING
-from seqframe.operators.averaging import list_weights
+from seqframe.cluster import BROADCAST_SETTING, shared_folder
+from seqframe.operators.averaging import TENSOR_KEY, list_weights
 from seqframe.queries import streams
 from seqframe.queries.common import STANDARD, word_vectors
 from seqframe.sources.paths import HadoopPath
@@ -113,6 +113,9 @@ def test_each_complete_tensor_is_averaged_once(spark, odd_dir, feed_all, check,
     runs = read_table(spark, odd_dir, "train_runs")
     feed_all(partial(averaging.average_parameters, runs=runs), "worker_weights")
     check(list_weights(store.read(averaging.AVERAGES)), streams.STREAM_AVERAGE_PARAMETERS_SQL)
+    summed = store.read(averaging.WAITING).where("weights IS NOT NULL")
+    assert summed.count() > 0
+    assert summed.join(store.read(averaging.AVERAGES), list(TENSOR_KEY)).count() == 0
 
 
 def expected_file_examples(rows):
@@ -164,3 +167,28 @@ def test_no_block_is_skipped_or_trained_on_twice(feed_all, store, vectors):
     model, *counts = training.read_progress(store)
     assert counts == [len(sizes), sum(sizes)]
     np.testing.assert_allclose(model.weights, weights, rtol=0, atol=1e-13)
+
+
+@pytest.mark.parametrize("job", ["blocks", "examples"])
+def test_a_long_run_keeps_few_folders_and_no_scratch_data(spark, store, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("seqframe.sources.store._FOLDERS_PER_TIER", 3)
+    rows = [(f"f{i % 2}", i * 700 % 1100, f"a{i} b{i} c{i}", None, at(i)) for i in range(11)]
+    inbox = str(tmp_path / "inbox")
+    for row in rows:
+        samples.table(spark, "corpus_lines", [row]).coalesce(1).write.mode("append").parquet(inbox)
+    lines = read_stream(spark, inbox, "corpus_lines", max_bytes_per_batch=1)
+    scratch = HadoopPath(spark, shared_folder(spark))
+    before = scratch.names()
+
+    if job == "blocks":
+        blocks.pack_blocks(lines, store, block_len=4).drain()
+        packed = rows_of(blocks.read_packed_blocks(store), "block_id")
+        assert [token for row in packed for token in row[1]] == " ".join(r[2] for r in rows).split()
+    else:
+        file_examples.file_examples(lines, store, context=5, overlap=2).drain(state_partitions=3)
+        stored = rows_of(store.read(file_examples.EXAMPLES), "path", "window_idx")
+        assert stored == expected_file_examples(rows)
+        assert len(list((tmp_path / "store/_stream/state/0").glob("[0-9]*"))) == 3
+    assert scratch.names() == before and store.notes()["batch_id"] == len(rows) - 1
+    for name in store.tables():
+        assert len({file.rpartition("/")[0] for file in store.read(name).inputFiles()}) <= 3
