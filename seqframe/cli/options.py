@@ -18,7 +18,7 @@ Commands = argparse._SubParsersAction
 _PATHS = {
     "data_dir": "folder of <table>.parquet",
     "inbox": "folder in which Parquet files arrive",
-    "input_folder": "folder of text files",
+    "input_folder": "text files: a folder, or files, folders and patterns separated by commas",
     "model_path": "folder of a saved model",
     "report_folder": "folder for one text report per run",
     "report_path": "file for the run's text report",

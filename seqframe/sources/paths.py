@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -25,13 +26,26 @@ class HadoopPath:
             return []
         return sorted(entry.getPath().getName() for entry in self.filesystem.listStatus(self.path))
 
-    def files_named(self, globs: Sequence[str]) -> list[str]:
-        """The URIs of this folder's files whose names match one of the patterns."""
-        if not self.filesystem.exists(self.path):
-            return []
+    def exists(self) -> bool:
+        return self.filesystem.exists(self.path)
+
+    def is_folder(self) -> bool:
+        return self.filesystem.getFileStatus(self.path).isDirectory()
+
+    @property
+    def parent(self) -> str:
+        return self.path.getParent().toString()
+
+    def children(self, regex: str) -> list[tuple[str, bool]]:
+        """The names in this folder that match in full, and whether each is a folder."""
+        named = ((entry.getPath().getName(), entry) for entry in self.filesystem.listStatus(self.path))
+        return [(name, entry.isDirectory()) for name, entry in named if re.fullmatch(regex, name)]
+
+    def files_named(self, globs: Sequence[str]) -> list[tuple[str, int]]:
+        """The URIs and sizes of this folder's files whose names match one of the patterns."""
         wanted = self._hadoop.GlobFilter("{" + ",".join(globs) + "}")
         entries = self.filesystem.listStatus(self.path, wanted)
-        return [entry.getPath().toString() for entry in entries if entry.isFile()]
+        return [(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile()]
 
     def holds(self, name: str) -> bool:
         return self.filesystem.exists(self._path_class(self.path, name))
