@@ -30,8 +30,6 @@ from seqframe.training import linear, scoring
 from seqframe.training.network import Network
 from seqframe.training.state import TrainingState
 
-# Two averaging rounds per epoch: a larger corpus brings more workers, not more Spark jobs.
-WIDE_TRAINING = Training(max_rounds=2)
 # The same result on every cluster.
 EXACT_TRAINING = Training(batches_per_worker=10, precision="float64")
 
@@ -49,7 +47,6 @@ def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model_path=f"{output}/model",
         report_path=f"{output}/report.txt",
         layout=STANDARD,
-        training=WIDE_TRAINING,
     )
     return train.epoch_table(spark, state).select(
         "epoch", "n_examples", "n_parameters", "learning_rate", "loss", "epoch_ms", "n_partitions"
@@ -80,7 +77,7 @@ def train_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = train.train_with_validation(
         *_blocks_and_vectors(spark, data_dir),
         SMALL_FULL_WINDOWS,
-        WIDE_TRAINING,
+        Training(),
         Network(STANDARD.dims),
         fresh_path(spark, "model"),
     )
@@ -99,7 +96,7 @@ def train_with_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
     train.train_blocks(
         *_blocks_and_vectors(spark, data_dir),
         SMALL_FULL_WINDOWS,
-        Training(epochs=2, batches_per_worker=10),
+        Training(epochs=2),
         TrainingState(saved_model(spark, data_dir)),
         model_path=f"{folder}/model",
         on_steps=train.step_log(spark, f"{folder}/worker_steps.parquet", run_id=0),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.cluster import spread
+from seqframe.cluster import checkpoint, spread
 from seqframe.functions.numbers import ceil_div, div, length
 from seqframe.functions.windows import is_target, n_covering, n_starts_up_to, strided_starts
 from seqframe.operators.embedding import WordVectors
@@ -72,7 +72,8 @@ def window_reuse(blocks: DataFrame, context: int, overlaps: Sequence[int]) -> Da
     This depends on a block's length alone, and within a block it changes only where a context
     begins or ends. So the work is per distinct length and per such edge, not per token.
     """
-    lengths = blocks.groupBy(length("tokens").alias("n")).agg(F.count("*").alias("n_blocks"))
+    by_length = blocks.groupBy(length("tokens").alias("n"))
+    lengths = checkpoint(by_length.agg(F.count("*").alias("n_blocks")))
     stretches = [_stretches(lengths, Windowing(context, overlap)) for overlap in overlaps]
     return (
         reduce(DataFrame.unionByName, stretches)

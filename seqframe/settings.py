@@ -83,25 +83,27 @@ PROFILES = {
 class Training:
     """Local gradient descent: the workers' weights are averaged after `frequency` steps each.
 
-    A worker is a run of consecutive minibatches, not a machine. With `batches_per_worker` set,
-    the result is the same on any cluster. Without it there is one worker per core, and more
-    where an epoch would otherwise take over `max_rounds` averaging rounds.
+    The minibatches are dealt in turn to `workers` workers, by default one per core, so a larger
+    corpus gives more averaging rounds. With `batches_per_worker` instead, each run of that many
+    consecutive minibatches is one worker's. Either setting gives the same model on any cluster.
     """
 
     epochs: int = 10
     learning_rate: float = 0.001
     frequency: int = 5
+    workers: int | None = None
     batches_per_worker: int | None = None
-    max_rounds: int = 200
     precision: str = "float32"
     seed: int = 0
     log_every: int = 10
 
     def __post_init__(self) -> None:
-        for name in ("epochs", "frequency", "batches_per_worker", "max_rounds", "log_every"):
+        for name in ("epochs", "frequency", "workers", "batches_per_worker", "log_every"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be positive, got {value}")
+        if self.workers and self.batches_per_worker:
+            raise ValueError("set workers or batches_per_worker, not both")
         if not 0 < self.learning_rate < math.inf:
             raise ValueError(f"learning_rate must be positive and finite, got {self.learning_rate}")
         if self.precision not in PRECISIONS:

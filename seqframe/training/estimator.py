@@ -35,6 +35,7 @@ class _NextTokenParams(HasMaxIter, HasStepSize, HasSeed):
     context = Param(Params._dummy(), "context", "tokens per context", TypeConverters.toInt)
     overlap = Param(Params._dummy(), "overlap", "tokens shared by contexts", TypeConverters.toInt)
     frequency = Param(Params._dummy(), "frequency", "steps per averaging", TypeConverters.toInt)
+    workers = Param(Params._dummy(), "workers", "workers; 0: one per core", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
@@ -42,6 +43,7 @@ class _NextTokenParams(HasMaxIter, HasStepSize, HasSeed):
             context=Windowing.context,
             overlap=Windowing.overlap,
             frequency=Training.frequency,
+            workers=0,
             maxIter=Training.epochs,
             stepSize=Training.learning_rate,
             seed=Training.seed,
@@ -60,7 +62,8 @@ class NextTokenRegressor(ml.Estimator, _NextTokenParams):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> NextTokenModel:
-        training = Training(self.getMaxIter(), self.getStepSize(), self.getOrDefault("frequency"))
+        scheme = self.getOrDefault("frequency"), self.getOrDefault("workers") or None
+        training = Training(self.getMaxIter(), self.getStepSize(), *scheme)
         start = TrainingState(Model.untrained(self.network, self.getSeed()))
         with shard_minibatches(dataset, self.vectors, self._windowing(), training) as shards:
             *_, trained = start, *train_epochs(start, shards, training)

@@ -6,7 +6,7 @@ from pytest import approx
 
 from seqframe.queries import clauses, examples, models, streams
 from seqframe.training.network import Network
-from tests import brute_force
+from tests import brute_force, odd_tables, samples
 from tests.brute_force import inputs, pooled, ridge
 from tests.compare import fetch
 from tests.samples import rows_of
@@ -153,3 +153,11 @@ def test_streamed_training_uses_every_block_once(spark, tiny, small_counts):
 def test_the_step_log_covers_every_block_in_each_epoch(spark, tiny, small_counts):
     epochs = models.train_with_step_log(spark, tiny).groupBy("epoch").sum("n_steps", "n_examples")
     assert rows_of(epochs, "epoch") == [(1, *small_counts), (2, *small_counts)]
+
+
+def test_the_step_log_has_a_row_per_ten_iterations_of_a_longer_epoch(spark, tmp_path):
+    n_blocks = 15 * spark.sparkContext.defaultParallelism
+    blocks = {"token_blocks": [(i, None, samples.tokens(4, i)) for i in range(n_blocks)]}
+    data_dir = odd_tables.write(spark, tmp_path, odd_tables.tables() | blocks)
+    report = models.train_with_step_log(spark, data_dir).select("epoch", "first_iteration")
+    assert sorted(rows_of(report)) == [(1, 0), (1, 10), (2, 10), (2, 20)]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from seqframe import read_corpus
 from seqframe.queries.catalog import all_queries
 
 
@@ -16,6 +17,20 @@ def plan_of(spark, data_root):
     return plan_of
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of all checkpoints that the test makes."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return plans
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -61,3 +76,19 @@ def test_the_optimizer_does_not_repeat_the_tokenizer(plan_of, name):
 def test_unused_columns_are_not_read(plan_of, name, unused):
     scanned = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(name))
     assert scanned and not any(f"{unused}#" in columns for columns in scanned)
+
+
+def test_stored_examples_are_listed_in_one_scan_without_a_shuffle(plan_of):
+    plan = plan_of("make_training_set")
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_all_overlaps_share_one_scan_of_the_blocks(plan_of, checkpointed_plans):
+    plans = [plan_of("window_reuse_profile"), *checkpointed_plans]
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+
+
+def test_ordinary_files_are_numbered_without_python(spark, tmp_path, checkpointed_plans):
+    (tmp_path / "a.txt").write_text("a\nb\n")
+    read_corpus(spark, str(tmp_path))
+    assert checkpointed_plans and not re.search("Python|Arrow", "".join(checkpointed_plans))
