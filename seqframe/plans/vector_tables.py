@@ -16,6 +16,8 @@ from seqframe.sources.vector_files import write_vector_lines
 VECTORS = "vectors"
 QUARANTINE = "quarantine"
 EMBEDDED_BLOCKS = "embedded_blocks"
+KEPT_LINES = "kept_lines"
+TRIMMED_FILE = "trimmed_file"
 
 
 def quarantine_vector_lines(lines: DataFrame, dims: int, store: Store) -> DataFrame:
@@ -60,15 +62,18 @@ def upsert_vector_lines(lines: DataFrame, dims: int, store: Store) -> DataFrame:
     return stored
 
 
-def trim_vector_lines(lines: DataFrame, corpus: DataFrame, dims: int, path: str) -> DataFrame:
-    """Writes a vector file of only the entries that the corpus can look up, and returns them."""
+def trim_vector_lines(lines: DataFrame, corpus: DataFrame, dims: int, store: Store) -> DataFrame:
+    """Stores only the entries that the corpus can look up, in place of earlier ones.
+
+    Returns them as a table. As a vector file they are at `store.location(TRIMMED_FILE)`.
+    """
     used = accepted_lines(lines, dims).drop("vector").join(word_counts(corpus), "word")
-    kept = checkpoint(
-        used.join(lines, "line_no").select(
-            "word", "line_no", F.array_join(fields("text"), " ").alias("text"), "n_occurrences"
-        )
+    kept = used.join(lines, "line_no").select(
+        "word", "line_no", F.array_join(fields("text"), " ").alias("text"), "n_occurrences"
     )
-    write_vector_lines(kept, path)
+    with store.commit() as commit:
+        kept = commit.replace(KEPT_LINES, kept)
+        write_vector_lines(kept, commit.new_location(TRIMMED_FILE))
     return kept
 
 

@@ -39,18 +39,6 @@ occurrences AS (
     SELECT *, word NOT IN (SELECT word FROM word_vectors) AS is_oov
     FROM (SELECT * EXCLUDE (text), unnest({WORDS}) AS word FROM lines))"""
 
-PARSED_VECTOR_LINES = r"""
-split_lines AS (
-    SELECT line_no, coalesce(regexp_extract_all(text, '[^ \t]+'), []) AS fields FROM vector_lines),
-parsed AS (
-    SELECT *, fields[1] AS word, list_transform(fields[2:], lambda field: CASE
-        WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-             AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END) AS vector
-    FROM split_lines),
-accepted AS (
-    SELECT * FROM parsed WHERE len(vector) = 10 AND list_count(vector) = 10
-    QUALIFY row_number() OVER (PARTITION BY word ORDER BY line_no) = 1)"""
-
 FINAL_STEPS = """
 steps AS (
     SELECT * FROM worker_steps
@@ -70,12 +58,31 @@ numbers AS (
     FROM usable)"""
 
 
-def packed(order: str, extra: str = "") -> str:
-    """`blocks` of 1,000 out of `tokens` in the given order, which `indexed` numbers."""
+def parsed_vectors(table: str = "vector_lines", dims: int = 10) -> str:
+    """The `parsed` lines of a vector file, and the `accepted` one of each word."""
+    return rf"""
+split_lines AS (
+    SELECT line_no, coalesce(regexp_extract_all(text, '[^ \t]+'), []) AS fields FROM {table}),
+parsed AS (
+    SELECT *, fields[1] AS word, list_transform(fields[2:], lambda field: CASE
+        WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END) AS vector
+    FROM split_lines),
+accepted AS (
+    SELECT * FROM parsed WHERE len(vector) = {dims} AND list_count(vector) = {dims}
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY line_no) = 1)"""
+
+
+PARSED_VECTOR_LINES = parsed_vectors()
+
+
+def packed(order: str, extra: str = "", block_len: int = 1000) -> str:
+    """`blocks` out of `tokens` in the given order, which `indexed` numbers."""
     return f"""
 indexed AS (SELECT *, row_number() OVER (ORDER BY {order}, token_idx) - 1 AS pos FROM tokens),
 blocks AS (
-    SELECT pos // 1000 AS block_id, list(token ORDER BY pos) AS tokens, count(*) AS n_tokens {extra}
+    SELECT pos // {block_len} AS block_id, list(token ORDER BY pos) AS tokens,
+           count(*) AS n_tokens {extra}
     FROM indexed GROUP BY 1)"""
 
 
@@ -93,17 +100,17 @@ windows AS (
     FROM numbered)"""
 
 
-def examples(vectors: str = "word_vectors") -> str:
-    """`examples` with `features` [dimension, time] and `label`, out of 301-token `windows`."""
-    series = ", ".join(f"list_transform(context, lambda v: v[{d}])" for d in range(1, 11))
+def examples(vectors: str = "word_vectors", context: int = 300, dims: int = 10) -> str:
+    """`examples` with `features` [dimension, time] and `label`, out of `windows`."""
+    series = ", ".join(f"list_transform(context, lambda v: v[{d + 1}])" for d in range(dims))
     return f"""
 looked_up AS (
-    SELECT item.*, vector IS NULL AS is_oov, coalesce(vector, {ZEROS}) AS vector
+    SELECT item.*, vector IS NULL AS is_oov, coalesce(vector, {[0] * dims}::DOUBLE[]) AS vector
     FROM (SELECT block_id, window_idx, start_pos, n, generate_subscripts(items, 1) - 1 AS t,
                  unnest(items) AS word FROM windows) AS item
     LEFT JOIN {vectors} USING (word)),
 contexts AS (
-    SELECT block_id, window_idx, start_pos, n, list(vector ORDER BY t)[:300] AS context,
+    SELECT block_id, window_idx, start_pos, n, list(vector ORDER BY t)[:{context}] AS context,
            arg_max(word, t) AS target, arg_max(vector, t) AS label
     FROM looked_up GROUP BY ALL),
 examples AS (SELECT *, [{series}] AS features FROM contexts)"""

@@ -42,8 +42,8 @@ def unpack_corpus_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def unpack_vector_file(spark: SparkSession, data_dir: str) -> str:
-    """Restores the vector file that `vector_lines` archives, and returns its path."""
+def unpack_vector_file(spark: SparkSession, data_dir: str, table: str = "vector_lines") -> str:
+    """Restores the vector file that `table` archives, and returns its path."""
     path = fresh_path(spark, "vectors")
-    write_vector_lines(read_table(spark, data_dir, "vector_lines"), path)
+    write_vector_lines(read_table(spark, data_dir, table), path)
     return path

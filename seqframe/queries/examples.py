@@ -25,6 +25,7 @@ from seqframe.queries.common import (
 )
 from seqframe.reports import examples as reports
 from seqframe.sources.tables import read_table
+from seqframe.sources.vector_files import read_word_vectors
 
 PAD_TOKEN = "<pad>"
 _DOCUMENTS_PER_CHUNK = 8
@@ -179,13 +180,30 @@ def training_set_from_text_folder(spark: SparkSession, data_dir: str) -> DataFra
     return stored.select("block_id", "n_tokens", "features", "labels")
 
 
-TRAINING_SET_FROM_TEXT_FOLDER_SQL = f"""
-WITH {clauses.FILE_LINES}, {clauses.LINE_TOKENS}, {clauses.packed("path, line_no")},
-{clauses.PARSED_VECTOR_LINES}, {clauses.windows("blocks", min_length=1)},
-{clauses.examples("accepted")}
+_MINIBATCHES_SQL = """
 SELECT block_id, n AS n_tokens, list(features ORDER BY window_idx) AS features,
        list(label ORDER BY window_idx) AS labels
 FROM examples GROUP BY block_id, n"""
+TRAINING_SET_FROM_TEXT_FOLDER_SQL = f"""
+WITH {clauses.FILE_LINES}, {clauses.LINE_TOKENS}, {clauses.packed("path, line_no")},
+{clauses.PARSED_VECTOR_LINES}, {clauses.windows("blocks", min_length=1)},
+{clauses.examples("accepted")} {_MINIBATCHES_SQL}"""
+
+
+def small_profile_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the corpus's tensors at the small sizes: blocks of 10, contexts of 3, 3 dimensions."""
+    vector_file = unpack_vector_file(spark, data_dir, "small_vector_lines")
+    vectors = read_word_vectors(spark, vector_file, SMALL.dims)
+    lines = read_table(spark, data_dir, "corpus_lines")
+    stored = training_set.write_training_set(lines, vectors, SMALL, fresh_path(spark, "store"))
+    return stored.select("block_id", "n_tokens", "features", "labels")
+
+
+SMALL_PROFILE_TRAINING_SET_SQL = f"""
+WITH {clauses.DISTINCT_LINES}, {clauses.LINE_TOKENS},
+{clauses.packed("path, line_no", block_len=10)}, {clauses.parsed_vectors("small_vector_lines", 3)},
+{clauses.windows("blocks", min_length=1, span=4, stride=2)},
+{clauses.examples("accepted", context=3, dims=3)} {_MINIBATCHES_SQL}"""
 
 
 def example_signal_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.cluster import fresh_path, spread
+from seqframe.cluster import spread
 from seqframe.operators import embedding
 from seqframe.plans import vector_tables
 from seqframe.queries import clauses
@@ -62,8 +62,7 @@ def trim_vector_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the vector file that belongs to a corpus: only the entries it can look up."""
     lines = read_table(spark, data_dir, "vector_lines")
     corpus = read_table(spark, data_dir, "corpus_lines")
-    path = fresh_path(spark, "vectors")
-    return vector_tables.trim_vector_lines(lines, corpus, STANDARD.dims, path)
+    return vector_tables.trim_vector_lines(lines, corpus, STANDARD.dims, new_store(spark))
 
 
 TRIM_VECTOR_FILE_SQL = f"""

@@ -16,6 +16,7 @@ SCHEMAS = {
     "corpus_files": "path string, content string, modified_at timestamp",
     "documents": "doc_id bigint, text string, lang string",
     "vector_lines": "line_no bigint, text string",
+    "small_vector_lines": "line_no bigint, text string",
     "word_vectors": "word string, vector array<double>",
     "token_blocks": "block_id bigint, source string, tokens array<string>",
     "model_weights": "name string, shape array<int>, weights array<double>",

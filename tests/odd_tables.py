@@ -47,6 +47,7 @@ def tables() -> dict[str, list[tuple]]:
         "documents": [(-5, None, None), (-1, "Été мир", "fr")]
         + [(7 * n, "w " * n, "en" if n % 2 else None) for n in lengths],
         "vector_lines": [(10 * i, line) for i, line in enumerate(entries)],
+        "small_vector_lines": list(enumerate([*entries, "w0 1 2 3", "w1 .5 0 -1", "w0 4 5 6"])),
         "word_vectors": list(vectors.items()),
         "token_blocks": [(-1, "news", None), (-2, "blank", ["rare"] * 301)]
         + [(n, "books" if n % 2 else None, samples.tokens(n, n)) for n in lengths],

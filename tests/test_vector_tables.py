@@ -58,12 +58,14 @@ def test_a_file_of_another_dimension_is_refused(spark, tmp_path):
         read_word_vectors(spark, str(tmp_path / "vectors.txt"), 3)
 
 
-def test_a_trimmed_file_keeps_the_entries_in_use(spark, tmp_path):
-    corpus = samples.table(spark, "corpus_lines", [("f", 0, "W7 A a b", None, samples.at(0))] * 2)
-    path = str(tmp_path / "trimmed")
-    kept = vector_tables.trim_vector_lines(vector_lines(spark, LINES), corpus, 3, path)
+def test_a_trimmed_file_keeps_the_entries_in_use_and_replaces_the_earlier_one(spark, store):
+    for text in ("w1", "W7 A a b"):
+        corpus = samples.table(spark, "corpus_lines", [("f", 0, text, None, samples.at(0))] * 2)
+        kept = vector_tables.trim_vector_lines(vector_lines(spark, LINES), corpus, 3, store)
     assert rows_of(kept, "word") == [("a", 1, "a .25 +2.5E-1 3.", 2), ("w7", 33, "w7 7 0 0", 1)]
-    assert rows_of(read_parts(spark, path), "line_no") == [(0, "a .25 +2.5E-1 3."), (1, "w7 7 0 0")]
+    written = read_parts(spark, store.location(vector_tables.TRIMMED_FILE))
+    assert rows_of(written, "line_no") == [(0, "a .25 +2.5E-1 3."), (1, "w7 7 0 0")]
+    assert len(store.unused_folders()) == 2
 
 
 def test_an_update_rewrites_only_the_blocks_it_changes(spark, store, any_vectors):
