@@ -21,14 +21,22 @@ Order = Sequence[Column | str]
 
 
 def total_before(
-    rows: DataFrame, value: Column | str, name: str, order_by: Order, restart_by: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column | str,
+    name: str,
+    order_by: Order,
+    restart_by: Sequence[str] = (),
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
-    """Adds the sum of `value` over all earlier rows of the group. The order must have no ties."""
+    """Adds the sum of `value` over all earlier rows of the group. The order must have no ties.
+
+    A job that has scratch tables of its own may `save` the ranges there instead.
+    """
 
     def add(carried: Column, local: Column) -> Column:
         return F.zeroifnull(carried) + F.zeroifnull(local)
 
-    return _scan(rows, value, name, order_by, restart_by, F.sum, add)
+    return _scan(rows, value, name, order_by, restart_by, F.sum, add, save)
 
 
 def min_before(
@@ -53,16 +61,17 @@ def _scan(
     restart_by: Sequence[str],
     aggregate: Callable[[Column | str], Column],
     merge: Callable[[Column, Column], Column],
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     group = F.struct(*restart_by) if restart_by else F.lit(0)
-    ranges = checkpoint(
+    ranges = save(
         rows.repartitionByRange(*restart_by, *order_by).withColumns(
             {"_group": group, "_range": F.spark_partition_id()}
         )
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     local = aggregate(value).over(earlier.partitionBy("_group", "_range").orderBy(*order_by))
-    if ranges.rdd.getNumPartitions() == 1:
+    if save is checkpoint and ranges.rdd.getNumPartitions() == 1:
         return ranges.select(*rows.columns, merge(F.lit(None), local).alias(name))
 
     # Only a range's first group can have begun earlier, so this has at most one row per range.
