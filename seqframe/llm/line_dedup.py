@@ -104,7 +104,7 @@ def _later_copies(array: SuffixArray, min_lines: int, save: Save) -> DataFrame:
         F.when(continues, F.col("lcp")).otherwise(F.col("first.length")).alias("n_lines"),
         F.struct("first.doc_id", "first.line").alias("source"),
     )
-    numbered = total_before(long_enough, begins, "interval", ["rank"])
+    numbered = total_before(long_enough, begins, "interval", ["rank"], save=save)
     entries = save(numbered.withColumn("interval", F.col("interval") + begins))
     intervals = save(
         entries.groupBy("interval").agg(

@@ -2,12 +2,13 @@
 
 The input has a `symbol` per `doc_id` and `pos`. A gap in `pos` ends a sequence, and no suffix
 reaches across it. A suffix's `rank` is the number of smaller suffixes, so equal suffixes share a
-rank and fill the array from there on. Every step counts equal suffixes before it sorts or joins
-them, so one symbol or one sequence may make up any share of the input.
+rank and fill the array from there on. Large buckets of suffixes are counted before they are
+sorted, and joined with salts, so one symbol or one sequence may make up any share of the input.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,17 +33,31 @@ class SuffixArray(NamedTuple):
     entries: DataFrame
 
 
-def build_suffix_array(symbols: DataFrame, save: Save) -> SuffixArray:
-    """Doubles the compared length until only equal suffixes share a rank."""
-    suffixes, n_doublings = _rank_by_head(save(_describe(symbols)), save), 0
-    while suffixes.where("is_open").count():
-        suffixes = _double(suffixes, _HEAD << n_doublings, save)
-        n_doublings += 1
+def build_suffix_array(symbols: DataFrame, save: Save, small_bucket: int = 10_000) -> SuffixArray:
+    """Doubles the compared length until only equal suffixes share a rank.
+
+    One task sorts a bucket of up to `small_bucket` suffixes; larger ones are sorted by all. A
+    document takes part only for as long as one of its suffixes is in an open bucket.
+    """
+    suffixes, depth, finished = _rank_by_head(save(_describe(symbols)), save), _HEAD, []
+    while largest := suffixes.where("is_open").agg(F.max("n_rows")).first()[0]:
+        paired = _pair_ranks(suffixes, depth)
+        if largest <= small_bucket:
+            split = _split_small(paired)
+        else:
+            paired, is_large = save(paired), F.col("is_open") & (F.col("n_rows") > small_bucket)
+            large = _split_large(paired.where(is_large), save)
+            split = _split_small(paired.where(~is_large)).unionByName(large)
+        doubled = save(split.withColumn("rank", F.expr("rank + shift")).drop("second", "shift"))
+        finished.append(doubled.where("NOT takes_part").drop("takes_part"))
+        suffixes, depth = doubled.where("takes_part").drop("takes_part"), 2 * depth
+
+    suffixes = reduce(DataFrame.unionByName, finished, suffixes)
+    described = F.struct(*symbols.columns, "length", "head", "past_ranks")
     entries = suffixes.groupBy("rank").agg(
-        F.count("*").alias("n_rows"),
-        F.min_by(F.struct(*symbols.columns, "length", "head"), F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("n_rows"), F.min_by(described, F.struct(*_PLACE)).alias("first")
     )
-    return SuffixArray(suffixes, save(_with_lcp(save(entries), suffixes, n_doublings, save)))
+    return SuffixArray(suffixes, _with_lcp(save(entries), suffixes, save))
 
 
 def _describe(symbols: DataFrame) -> DataFrame:
@@ -65,53 +80,88 @@ def _buckets(suffixes: DataFrame, *key: str) -> DataFrame:
 
 
 def _rank_by_head(suffixes: DataFrame, save: Save) -> DataFrame:
-    buckets = save(total_before(_buckets(suffixes, "head"), "n_rows", "rank", ["head"]))
-    ranked = salted_join(suffixes, buckets, ["head"], _PLACE).drop("n_rows")
+    buckets = total_before(_buckets(suffixes, "head"), "n_rows", "rank", ["head"], save=save)
+    ranked = salted_join(suffixes, save(buckets), ["head"], _PLACE)
     return save(ranked.withColumn("past_ranks", F.array().cast("array<long>")))
 
 
-def _double(suffixes: DataFrame, depth: int, save: Save) -> DataFrame:
-    """Splits the open buckets by the rank of the suffix `depth` symbols further on."""
-    further_on = F.lead("rank", depth).over(Window.partitionBy("doc_id").orderBy("pos"))
-    suffixes = suffixes.withColumn("past_ranks", F.array_append("past_ranks", F.col("rank")))
-    paired = save(
-        suffixes.withColumn("second", F.when(F.col("length") > depth, further_on).otherwise(-1))
-        .where("is_open")
-        .drop("is_open")
+def _pair_ranks(suffixes: DataFrame, depth: int) -> DataFrame:
+    """Adds `second`, the rank of the suffix `depth` symbols further on."""
+    in_document = Window.partitionBy("doc_id")
+    further_on = F.lead("rank", depth).over(in_document.orderBy("pos"))
+    return suffixes.withColumns(
+        {
+            "second": F.when(F.col("length") > depth, further_on).otherwise(-1),
+            "past_ranks": F.array_append("past_ranks", F.col("rank")),
+            "takes_part": F.max("is_open").over(in_document),
+        }
     )
-    parts = total_before(_buckets(paired, "rank", "second"), "n_rows", "shift", ["second"], ["rank"])
-    split = salted_join(paired, save(parts), ["rank", "second"], _PLACE)
-    reranked = split.withColumn("rank", F.col("rank") + F.col("shift")).select(*suffixes.columns)
-    return save(reranked.union(suffixes.where("NOT is_open")))
 
 
-def _with_lcp(entries: DataFrame, suffixes: DataFrame, n_doublings: int, save: Save) -> DataFrame:
-    """Most neighbours differ within their heads.
+def _split_small(paired: DataFrame) -> DataFrame:
+    """Splits the open buckets by `second`. `shift` is how far that moves a suffix's rank."""
+    alone_if_closed = F.when(~F.col("is_open"), F.struct(*_PLACE))
+    in_bucket = Window.partitionBy("rank", alone_if_closed).orderBy("second")
+    equals = in_bucket.rangeBetween(Window.currentRow, Window.currentRow)
+    return paired.withColumns(
+        {
+            "shift": F.rank().over(in_bucket).cast("long") - 1,
+            "n_rows": F.count("*").over(equals),
+            "is_open": F.min("fingerprint").over(equals) < F.max("fingerprint").over(equals),
+        }
+    )
 
-    The others skip ahead wherever a past round gave both the same rank, from the longest stretch
-    down to the shortest, and differ within the heads found there.
-    """
+
+def _split_large(paired: DataFrame, save: Save) -> DataFrame:
+    key = ["rank", "second"]
+    parts = total_before(_buckets(paired, *key), "n_rows", "shift", ["second"], ["rank"], save)
+    return salted_join(paired.drop("n_rows", "is_open"), save(parts), key, _PLACE)
+
+
+def _with_lcp(entries: DataFrame, suffixes: DataFrame, save: Save) -> DataFrame:
+    """Most neighbours differ within their heads, and only the others need a closer look."""
     before = entries.selectExpr("rank + n_rows AS rank", "first AS before")
     pairs = save(
         entries.join(before, "rank", "left").withColumn("lcp", _shared("first.head", "before.head"))
     )
+    deep = save(_beyond_heads(pairs.where(F.col("lcp") == _HEAD), suffixes))
+    return pairs.where(F.col("lcp") < _HEAD).drop("before").unionByName(deep)
+
+
+def _beyond_heads(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Compares symbols, but only for the first of each chain of pairs (Kärkkäinen et al., 2009).
 
-    def look_ahead(pairs: DataFrame, value: Column) -> DataFrame:
-        for side in ("first", "before"):
-            there = suffixes.select(*_PLACE, value.alias(f"{side}_ahead"))
-            place = {"doc_id": F.col(f"{side}.doc_id"), "pos": F.col(f"{side}.pos") + F.col("lcp")}
-            pairs = pairs.withColumns(place).join(there, [*_PLACE], "left")
-        return pairs
-
-    def advance(pairs: DataFrame, by: Column) -> DataFrame:
-        return pairs.select(*entries.columns, "before", (F.col("lcp") + by).alias("lcp"))
-
-    deep = pairs.where(F.col("lcp") == _HEAD)
-    for level in reversed(range(n_doublings)):
-        skipped = F.when(F.col("first_ahead") == F.col("before_ahead"), _HEAD << level).otherwise(0)
-        deep = advance(look_ahead(deep, F.col("past_ranks")[level]), skipped)
-    deep = advance(look_ahead(deep, F.col("head")), _shared("first_ahead", "before_ahead"))
-    return pairs.where(F.col("lcp") < _HEAD).unionByName(deep).drop("before")
+    Pairs form a chain if both suffixes move on by one, and all of them end at the same mismatch.
+    The round that parted a pair tells how far to look, so n log n symbols are compared at most.
+    """
+    in_order = Window.partitionBy("first.doc_id").orderBy("first.pos")
+
+    def places(step: int) -> Column:
+        return F.array("before.doc_id", F.col("before.pos") + step, F.col("first.pos") + step)
+
+    starts_chain = ~F.lag(places(1)).over(in_order).eqNullSafe(places(0))
+    chained = pairs.withColumn("start", F.when(starts_chain, F.col("first.pos"))).withColumn(
+        "chain", F.struct("first.doc_id", F.max("start").over(in_order).alias("pos"))
+    )
+
+    parted_within = _HEAD * 2 ** _shared("first.past_ranks", "before.past_ranks")
+    compared = chained.where("first.pos = chain.pos").select(
+        "chain",
+        F.struct("before.doc_id", "before.pos").alias("other"),
+        F.explode(F.sequence(F.lit(_HEAD), parted_within.cast("int") - 1)).alias("offset"),
+    )
+    for side in ("chain", "other"):
+        place = {"doc_id": F.col(f"{side}.doc_id"), "pos": F.expr(f"{side}.pos + offset")}
+        symbols = suffixes.select(*_PLACE, F.col("symbol").alias(f"{side}_symbol"))
+        compared = compared.withColumns(place).join(symbols, [*_PLACE], "left")
+    ends = (
+        compared.where("(chain_symbol = other_symbol) IS NOT TRUE")
+        .groupBy("chain")
+        .agg(F.expr("min(chain.pos + offset)").alias("end"))
+    )
+    return chained.join(ends, "chain").selectExpr(
+        "rank", "n_rows", "first", "end - first.pos AS lcp"
+    )
 
 
 def _shared(head: str, other: str) -> Column:

@@ -15,7 +15,8 @@ def kept_by_brute_force(texts, min_lines, min_chars):
     seen, kept = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
-        filled = [(i, bare) for i, line in enumerate(lines) if (bare := line.strip(" \t\x0b\x0c\r"))]
+        contents = [line.strip(" \t\x0b\x0c\r") for line in lines]
+        filled = [(i, content) for i, content in enumerate(contents) if content]
         runs = [filled[i : i + min_lines] for i in range(len(filled) - min_lines + 1)]
         runs += [[line] for line in filled if len(line[1]) >= min_chars and min_lines > 1]
         deleted = set()
@@ -33,14 +34,19 @@ def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark):
     shared = rng.choices([1, 2], k=27)
     sequences = [[1] * 21, shared + [3], shared + [2, 1], shared, shared, [1, 2] * 9, [7]]
     # Two sequences per document, with a gap in the positions between them.
-    places = {(n // 2, 100 * (n % 2) + i): own[i:] for n, own in enumerate(sequences) for i in range(len(own))}
+    places = {
+        (n // 2, 100 * (n % 2) + i): own[i:]
+        for n, own in enumerate(sequences)
+        for i in range(len(own))
+    }
     ordered = sorted(places.values())
     rows = [(*place, suffix[0]) for place, suffix in places.items()]
+    symbols = small_table(spark, rows, "doc_id long, pos int, symbol long")
     with scratch_tables(spark, "test") as save:
-        array = build_suffix_array(small_table(spark, rows, "doc_id long, pos int, symbol long"), save)
+        array = build_suffix_array(symbols, save, small_bucket=9)
         ranks = rows_of(array.suffixes.select("doc_id", "pos", "rank"))
         entries = rows_of(array.entries.select("rank", "n_rows", "lcp"), "rank")
-    assert {(d, p): rank for d, p, rank in ranks} == {at: ordered.index(s) for at, s in places.items()}
+    assert sorted(ranks) == [(*place, ordered.index(suffix)) for place, suffix in places.items()]
     assert entries == [
         (rank, ordered.count(suffix), len(os.path.commonprefix([before, suffix])))
         for rank, (before, suffix) in enumerate(zip([[], *ordered], ordered))
