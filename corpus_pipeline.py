@@ -46,7 +46,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of each group of similar documents. Texts without a word all stay."""
     later = similar_groups(docs).where("doc_id > component_id")
-    return unpack_rows(join_documents(pack_rows(one_per_id(docs)), later, "left_anti"), docs.columns)
+    kept = join_documents(pack_rows(one_per_id(docs)), later, "left_anti")
+    return unpack_rows(kept, docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

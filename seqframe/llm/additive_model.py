@@ -117,7 +117,8 @@ def _crossed_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
 def _cut_gains(sums: np.ndarray) -> np.ndarray:
     """The gain of cutting the last axis before each of its bins, or after all of them."""
     before = np.cumulative_sum(sums, axis=-1, include_initial=True)
-    return sum(side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (before, before[..., -1:] - before))
+    sides = before, before[..., -1:] - before
+    return sum(slope**2 / (curvature + _LEAF_PENALTY) for slope, curvature in sides)
 
 
 def _leaves(sums: np.ndarray, leaves: list[tuple[slice, ...]]) -> tuple[float, np.ndarray]:

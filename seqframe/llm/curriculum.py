@@ -9,10 +9,14 @@ demand of all sources at that time is its position in the mix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqframe.cluster import temporary_checkpoints
 from seqframe.llm.frames import (
+    Save,
     join_documents,
     one_per_id,
     pack_rows,
@@ -49,17 +53,18 @@ def plan_curriculum(
     taken. The same `seed` gives the same plan on any cluster. An empty table gives an empty one.
     """
     key = F.to_json(F.array("source")).alias("key")
-    queued = sizes.select("doc_id", "source", "size", key, F.xxhash64("doc_id", F.lit(seed)).alias("lot"))
-    with scratch_tables(sizes.sparkSession, "curriculum") as save:
+    lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
+    queued = sizes.select("doc_id", "source", "size", key, lot)
+    with scratch_tables(sizes.sparkSession, "curriculum") as save, temporary_checkpoints():
         supply = queued.groupBy("key").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
         )
         curves = save(_integrate(schedules.select(key, F.col("weights").cast("array<double>"))))
         _refuse_bad_schedules(curves)
-        sources = save(_with_targets(save(supply.join(curves, "key", "left")), budget, max_epochs))
+        sources = _with_targets(save(supply.join(curves, "key", "left")), budget, max_epochs, save)
         position_at = _total_demand(sources)
 
-        queued = total_before(queued, "size", "ahead", ["lot", "doc_id"], ["key"])
+        queued = total_before(queued, "size", "ahead", ["lot", "doc_id"], ["key"], save)
         middle = F.col("ahead") + F.col("size") / 2
         due = F.filter(
             F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs))),
@@ -108,10 +113,10 @@ def _refuse_bad_schedules(curves: DataFrame) -> None:
         "OR count(DISTINCT key) < count(*)"
     )
     if faults.first()[0]:
-        raise ValueError("each source needs one schedule of equally many finite weights, none negative")
+        raise ValueError("each source needs one schedule of equally many finite weights from 0 up")
 
 
-def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+def _with_targets(sources: DataFrame, budget: float, max_epochs: int, save: Save) -> DataFrame:
     """Finds the words per unit of weight at which the capped targets add up to the budget.
 
     Sources reach their caps in the order of cap per weight. Capping too few or too many of them
@@ -124,7 +129,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     swept = total_before(total_before(weighted, "cap", "capped", order), "weight", "spent", order)
     left = F.greatest(F.lit(all_weight) - F.col("spent"), "weight")
     level = swept.agg(F.max((budget * (n_words or 0) - F.col("capped")) / left)).first()[0]
-    return sources.withColumn("target", F.least(cap, F.zeroifnull(F.col("weight") * (level or 0.0))))
+    share = F.zeroifnull(F.col("weight") * (level or 0.0))
+    return save(sources.withColumn("target", F.least(cap, share)))
 
 
 def _time_of(area: Column) -> Column:
@@ -137,7 +143,7 @@ def _time_of(area: Column) -> Column:
     return (strip + 2 * rest / (first + root)) / n_strips
 
 
-def _total_demand(sources: DataFrame):
+def _total_demand(sources: DataFrame) -> Callable[[Column], Column]:
     """The function from a time to the words that all sources together have supplied by then."""
     # Decimal sums do not depend on the order of their terms, which keeps positions reproducible.
     rate = (F.col("col") * F.col("target") / F.col("weight")).cast("decimal(38, 6)")

@@ -87,10 +87,10 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join with a `table` of unique keys, where a key may hold most `rows`.
+    """An inner or left join in which one key may hold most `rows`, but little of `table`.
 
     `counts`, by default `table`, tells in `n_rows` how many rows each key has. Rows of the 10,000
-    largest keys are dealt over many tasks by `spread_by`, and their table row goes to each of
+    largest keys are dealt over many tasks by `spread_by`, and their table rows go to each of
     them. Only that list of keys is broadcast; any other key holds under 1/10,000 of the rows.
     """
     most_salts = 4 * _n_partitions(rows.sparkSession)

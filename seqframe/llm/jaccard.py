@@ -51,6 +51,8 @@ _SET = (
     "n_shingles long, digest binary, shingles array<long>, "
     "signatures array<struct<band int, is_guest boolean, bitmap array<long>>>"
 )
+_KEY = ("shingle", "band")
+_TILE_FIELDS = ("doc_id", "label", "is_probe", "is_guest", "n_shingles", "rest", "bitmap")
 _LEADER_KEYS = 3
 _MAX_BITMAP_WORDS = 1024
 
@@ -160,7 +162,7 @@ class _Join:
         )
 
     def links_to_leaders(self) -> DataFrame:
-        """Some links: of the sets that share a least hash, the most typical and a random one lead."""
+        """Some links: of the sets that share a small hash, a typical and a random one lead."""
         keys = self.sets.select(
             "doc_id",
             "n_private",
@@ -246,7 +248,8 @@ class _Join:
             F.max("rest").alias("rest"), F.max(is_probe).alias("is_probe")
         )
         signatures = self.sets.select("doc_id", "n_shingles", F.inline("signatures"))
-        pairs = self.save(self._search_tiles(self.save(members.join(signatures, ["doc_id", "band"]))))
+        signed = self.save(members.join(signatures, ["doc_id", "band"]))
+        pairs = self.save(self._search_tiles(signed))
 
         with_sets = pairs
         for side, other in (("member", "probe"), ("probe", "member")):
@@ -294,10 +297,6 @@ class _Join:
         )
 
 
-_KEY = ("shingle", "band")
-_TILE_FIELDS = ("doc_id", "label", "is_probe", "is_guest", "n_shingles", "rest", "bitmap")
-
-
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots, F.col("doc_id") == F.col("node"), "left")
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("label"))
@@ -355,7 +354,7 @@ def _describe(texts: pa.Array, n_private: pa.Array, similarity: Similarity) -> p
 
 
 def _bitmap(shingles: np.ndarray, largest_size: float) -> np.ndarray:
-    """Two bits per shingle of the band's largest set. A narrower bitmap only bounds less tightly."""
+    """Two bits per shingle of the band's largest set. Fewer bits only bound less tightly."""
     bits = np.zeros(64 * min(math.ceil(largest_size / 32), _MAX_BITMAP_WORDS), bool)
     bits[shingles % len(bits)] = True
     return np.packbits(bits).view(np.int64)

@@ -170,7 +170,9 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return hash_windows(scramble(points.astype(np.uint64)), order)[at].view(np.int64), owners
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     def counted() -> Iterator[pa.Table]:
         for lang, batch in _by_language(batches, "text"):
             words = _words(batch["text"], classes)[0]

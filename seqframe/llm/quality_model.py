@@ -132,5 +132,6 @@ def _count_byte_kinds(words: Words) -> np.ndarray:
             kind_of[byte] = kind
     kinds = np.frombuffer(words.data.tobytes().translate(kind_of), np.uint8)
     at = np.flatnonzero(kinds > 0)
-    cells = (np.searchsorted(words.offsets, at, "right") - 1) * len(_BYTE_KINDS) + kinds[at] - 1
-    return np.bincount(cells, None, len(words.counts) * len(_BYTE_KINDS)).reshape(-1, len(_BYTE_KINDS))
+    n_kinds = len(_BYTE_KINDS)
+    cells = (np.searchsorted(words.offsets, at, "right") - 1) * n_kinds + kinds[at] - 1
+    return np.bincount(cells, minlength=len(words.counts) * n_kinds).reshape(-1, n_kinds)

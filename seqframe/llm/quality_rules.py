@@ -55,13 +55,14 @@ def apply_quality_rules(
     part, and other columns are ignored. An empty table gives an empty one.
     """
     group = F.to_json(F.array(F.lit(""), *(docs[name].cast("string") for name in group_by)))
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    too_short = F.col("n_words") < max(min_words, 1)
+    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     dims = len(_COORDINATES)
     with scratch_tables(docs.sparkSession, "quality-rules") as save:
         statistics = text_statistics("text").alias("statistics")
         measured = save(docs.select("doc_id", group.alias("group"), statistics), heavy=True)
         rows = measured.selectExpr("doc_id", "group", "statistics.*").withColumn(
-            "base_failed", F.expr(failed)
+            "base_failed", too_short | repetitive
         )
         x = F.when(~F.col("base_failed"), F.array(*map(F.expr, _COORDINATES))).alias("x")
         points = rows.where("NOT base_failed").select(
@@ -113,9 +114,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _window_hashes(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *(words[at + n] for n in range(1, _REPEAT_WINDOW)))
-    )
+    further = range(1, _REPEAT_WINDOW)
+    return F.transform(firsts, lambda word, at: F.xxhash64(word, *(words[at + n] for n in further)))
 
 
 def _words_in_repeats(hashes: Column) -> Column:
@@ -123,7 +123,7 @@ def _words_in_repeats(hashes: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(*(F.get(ordered, at + step)["hash"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -133,6 +133,6 @@ def _words_in_repeats(hashes: Column) -> Column:
 
         return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda total, n: total + n)
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
     in_repeats = _let(_let(F.sort_array(windows), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_repeats).otherwise(0)

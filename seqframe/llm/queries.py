@@ -35,7 +35,7 @@ _WORDS_SQL = r"coalesce(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), [])"
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removes every run of 50 words that an earlier document has, and digests what is left."""
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_spans(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return remove_repeated_spans(read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "n_removed",
@@ -48,7 +48,8 @@ WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts),
 windows AS (
     SELECT doc_id, i, word, count(*) OVER run = 50 AS is_full, string_agg(word, ' ') OVER run AS run
-    FROM places WINDOW run AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)
+    FROM places
+    WINDOW run AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)
 ),
 judged AS (
     SELECT doc_id, i, word, is_full AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_copy
@@ -151,14 +152,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plans a mix as large as the corpus: how much it takes of each document, and where."""
-    return plan_mix(read(spark, data_dir, "documents")).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "taken",
-        F.get("positions", 0).alias("first_position"),
+    """Plans a mix as large as the corpus, and lists the documents as training first meets them."""
+    first_position = F.get("positions", 0).alias("first_position")
+    return (
+        plan_mix(read(spark, data_dir, "documents"))
+        .select("doc_id", "size", "source_size", "target", "taken", first_position)
+        .sort(F.asc_nulls_last("first_position"), "doc_id")
     )
 
 
@@ -187,7 +186,8 @@ WITH lines AS (
 ),
 filled AS (
     SELECT doc_id, i, content, lead(content) OVER (PARTITION BY doc_id ORDER BY i) AS successor
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+    FROM (SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content
+          FROM lines)
     WHERE content != ''
 ),
 judged AS (
@@ -232,7 +232,8 @@ scored AS (
            coalesce(list_dot_product(q.v[:len(c.v)], c.v[:len(q.v)]), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """

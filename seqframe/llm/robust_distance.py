@@ -42,7 +42,7 @@ class Concentration:
 
 
 def robust_estimates(points: DataFrame, settings: Concentration, save: Save) -> DataFrame:
-    """Per `group` of vectors `x`: `n_rows`, `center`, `precision` and the covariance's `log_det`."""
+    """Per `group` of vectors `x`: `n_rows`, `center`, `precision`, and the scatter's `log_det`."""
     estimates = save(_from_quartiles(points, settings.floors))
     for step in range(settings.max_steps):
         estimates = save(_concentrate(Lookup(estimates, "group").join(points), settings))
@@ -82,7 +82,8 @@ def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     dims = range(len(floors))
     quartiles = (F.expr(f"percentile_approx(x[{i}], array(.25, .5, .75)) AS q{i}") for i in dims)
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    variances = [f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "0D" for i in dims for j in dims]
+    spreads = [f"(q{i}[2] - q{i}[0]) / 1.349" for i in dims]
+    variances = [f"pow({spreads[i]}, 2)" if i == j else "0D" for i in dims for j in dims]
     summary = points.groupBy("group").agg(F.count("*").alias("n_rows"), *quartiles)
     return _estimate(summary, [f"q{i}[1]" for i in dims], variances, floors, F.lit(0.0))
 
@@ -94,7 +95,7 @@ def _concentrate(points: DataFrame, settings: Concentration) -> DataFrame:
     moments = {f"m{i}": f"x[{i}]" for i in dims}
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i in dims for j in range(i + 1)}
 
-    shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(F.greatest(squared_distance(n_dims), F.lit(1e-6))))
+    shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(squared_distance(n_dims) + 1e-6))
     outwards = Window.partitionBy("group").orderBy("shell")
     wanted = support * F.col("n_rows") - F.sum("n").over(outwards) + F.col("n")
     means = (

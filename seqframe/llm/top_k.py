@@ -29,6 +29,8 @@ from seqframe.operators.ordering import number_rows
 
 _PLACED = "id long, vector array<long>, cell int, radius double, norm double"
 _ROWS_AT_ONCE = 256
+# A query's sure score comes from this many cells. Fewer give a lower one, never a wrong one.
+_CELLS_TRIED = 32
 # Bounds are widened by this share of the values they come from, far more than rounding can lose.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -73,11 +75,8 @@ def top_k_join(
         numbered = number_rows(queries, "n", ["cell", "id"])
         queries = save(numbered.selectExpr("id", "vector", f"n div {block_rows} AS block"))
 
-        sizes = save(
-            candidates.groupBy("cell").agg(
-                F.count("*").alias("n_rows"), F.max("radius").alias("radius"), F.max("norm").alias("norm")
-            )
-        )
+        largest = (F.max(name).alias(name) for name in ("radius", "norm"))
+        sizes = save(candidates.groupBy("cell").agg(F.count("*").alias("n_rows"), *largest))
         # One more than k, since one of them may be the query's own row.
         needs_of = partial(_needs, cells=_summarize(candidates, sizes, pivots, k + 1))
         needs = (
@@ -86,29 +85,35 @@ def top_k_join(
             .agg(F.min("min_radius").alias("min_radius"))
         )
         needs = save(needs.join(F.broadcast(sizes.select("cell", "n_rows")), "cell"))
-        blocks = save(
-            needs.groupBy("block").agg(F.ceil(F.sum("n_rows") / slice_rows).alias("n_slices"))
-        )
-        sent = (
-            salted_join(candidates, needs.join(blocks, "block"), ["cell"], ["id"], counts=sizes)
-            .where("radius >= min_radius")
-            .selectExpr("block", "pmod(hash(id), n_slices) AS slice", "id", "vector", "false AS asks")
-        )
-        asking = queries.join(blocks, "block").selectExpr(
-            "block", "explode(sequence(0L, n_slices - 1)) AS slice", "id", "vector", "true AS asks"
-        )
 
         def solve(tile: pa.Table) -> pa.Table:
             return _solve(as_batch(tile.sort_by("id")), k)
 
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "candidate_id")
         ranked = (
-            sent.union(asking)
+            _tiles(queries, candidates, needs, sizes, slice_rows)
             .groupBy("block", "slice")
             .applyInArrow(solve, "query_id long, candidate_id long, score long")
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "candidate_id", "score")
+            .withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= k)
         )
-        return save_result(ranked.where(F.col("rank") <= k), "top-k")
+        return save_result(ranked.select("query_id", "rank", "candidate_id", "score"), "top-k")
+
+
+def _tiles(
+    queries: DataFrame, candidates: DataFrame, needs: DataFrame, sizes: DataFrame, slice_rows: int
+) -> DataFrame:
+    """Each block's candidates, dealt into slices, and the block's queries once for every slice."""
+    blocks = needs.groupBy("block").agg(F.ceil(F.sum("n_rows") / slice_rows).alias("n_slices"))
+    sent = (
+        salted_join(candidates, needs.join(blocks, "block"), ["cell"], ["id"], counts=sizes)
+        .where("radius >= min_radius")
+        .selectExpr("block", "pmod(hash(id), n_slices) AS slice", "id", "vector", "false AS asks")
+    )
+    asking = queries.join(blocks, "block").selectExpr(
+        "block", "explode(sequence(0L, n_slices - 1)) AS slice", "id", "vector", "true AS asks"
+    )
+    return sent.union(asking)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -143,7 +148,9 @@ def _matrix(vectors: pa.ListArray, min_width: int = 0) -> np.ndarray:
     return matrix
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch], pivots: np.ndarray):
+def _in_parts(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """A few rows at a time, with their vectors and the pivots padded to the same width."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -167,7 +174,7 @@ def _needs(batches: Iterator[pa.RecordBatch], cells: _Cells) -> Iterator[pa.Reco
         # An integer vector is zero or at least 1 long, and a longer one only loosens the bounds.
         norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         at_pivots = vectors @ padded.T
-        closest = np.argsort(norms * cells.least_radii[:, 0] - at_pivots, axis=1)[:, :32]
+        closest = np.argsort(norms * cells.least_radii[:, 0] - at_pivots, axis=1)[:, :_CELLS_TRIED]
         surely = np.take_along_axis(at_pivots, closest, 1)[:, :, None]
         surely = (surely - norms[:, :, None] * cells.least_radii[closest]).reshape(len(part), -1)
         bar = np.sort(np.nan_to_num(surely, nan=-np.inf), axis=1)[:, [-n_sure]]
@@ -186,7 +193,9 @@ def _needs(batches: Iterator[pa.RecordBatch], cells: _Cells) -> Iterator[pa.Reco
 def _solve(tile: pa.RecordBatch, k: int) -> pa.Table:
     """The best k + 1 candidates of the tile for each of its queries, less the query's own row."""
     ids, vectors, asks = tile["id"].to_numpy(), _matrix(tile["vector"]), np.asarray(tile["asks"])
-    if (most := float(np.abs(vectors.astype(float)).max(initial=0)) ** 2 * vectors.shape[1]) < 2**53:
+    # The fastest arithmetic that is still exact: doubles, longs or unbounded integers.
+    most = np.abs(vectors.astype(float)).max(initial=0) ** 2 * vectors.shape[1]
+    if most < 2**53:
         vectors = vectors.astype(float)
     elif most >= 2**62:
         vectors = vectors.astype(object)
@@ -200,6 +209,6 @@ def _solve(tile: pa.RecordBatch, k: int) -> pa.Table:
         order = np.lexsort((-candidate, scores[query, candidate], -query))[::-1]
         order = order[enumerate_runs(np.bincount(query))[1] < n_best]
         query, candidate = query[order], candidate[order]
-        found.append(np.stack([ids[part][query], candidate_ids[candidate], scores[query, candidate]]))
+        found.append([ids[part][query], candidate_ids[candidate], scores[query, candidate]])
     found = np.concatenate(found, axis=1)
     return pa.table([*found[:, found[0] != found[1]].copy()], ["query_id", "candidate_id", "score"])

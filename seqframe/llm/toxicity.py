@@ -156,8 +156,11 @@ def _evidence(negative: Column, positive: Column, n_negative: int, n_positive: i
     def entropy(*counts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(sum(counts) / n)).otherwise(0.0) for n in counts)
 
-    unexplained = entropy(negative, positive) + entropy(n_negative - negative, n_positive - positive)
-    explained = entropy(F.lit(n_negative), F.lit(n_positive)) - unexplained
+    explained = (
+        entropy(F.lit(n_negative), F.lit(n_positive))
+        - entropy(negative, positive)
+        - entropy(n_negative - negative, n_positive - positive)
+    )
     return F.when(positive * n_negative > negative * n_positive, 2 * explained)
 
 
@@ -190,4 +193,4 @@ def _find(texts: pa.Array, features: np.ndarray) -> SparseRows:
         found, columns = find_sorted(features, hashes[likely])
         cells.append(owners[likely[found]] << 32 | columns)
     cells = np.unique(np.concatenate(cells))
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.ones(len(cells)), len(texts), len(features))
+    return SparseRows(*np.divmod(cells, 1 << 32), np.ones(len(cells)), len(texts), len(features))
