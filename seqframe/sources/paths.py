@@ -22,7 +22,7 @@ class HadoopPath:
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder does not exist."""
-        if not self.filesystem.exists(self.path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self.filesystem.listStatus(self.path))
 
@@ -38,7 +38,8 @@ class HadoopPath:
 
     def children(self, regex: str) -> list[tuple[str, bool]]:
         """The names in this folder that match in full, and whether each is a folder."""
-        named = ((entry.getPath().getName(), entry) for entry in self.filesystem.listStatus(self.path))
+        entries = self.filesystem.listStatus(self.path)
+        named = ((entry.getPath().getName(), entry) for entry in entries)
         return [(name, entry.isDirectory()) for name, entry in named if re.fullmatch(regex, name)]
 
     def files_named(self, globs: Sequence[str]) -> list[tuple[str, int]]:

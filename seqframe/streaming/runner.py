@@ -54,7 +54,8 @@ class StreamJob:
         )
         spark = self.stream.sparkSession
         defaults = _STATE_ON_DISK | ({_PARTITIONS: n_cores(spark)} if is_local(spark) else {})
-        with _settings(spark, defaults, {_PARTITIONS: state_partitions} if state_partitions else {}):
+        overrides = {_PARTITIONS: state_partitions} if state_partitions else {}
+        with _settings(spark, defaults, overrides):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, state_partitions: int | None = None) -> None:

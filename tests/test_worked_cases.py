@@ -30,7 +30,7 @@ def step(run_id, worker, iteration, attempt=0, epoch=1, round_no=0, n=1, loss=1.
 
 
 def test_delivery_faults(run):
-    lines = [line("a", 1, None, 9), line("a", 1, None, 9), line("a", 2, "", 5), line("a", 4, "x", 5)]
+    lines = [*[line("a", 1, None, 9)] * 2, line("a", 2, "", 5), line("a", 4, "x", 5)]
     lines += [line("A", 0), line("far", 0, arrival=2), line("far", 999, arrival=1)]
     assert run("audit_corpus_delivery", "path", corpus_lines=lines) == [
         ("A", 1, 0, 0, 0, 0),
@@ -40,7 +40,8 @@ def test_delivery_faults(run):
 
 
 def test_words_that_the_ascii_rule_cuts_or_loses(run):
-    documents = [(1, "Naïve à a_1", "fr"), (2, "Naïve à a_1", "fr"), (3, None, None), (4, "мир", "FR")]
+    documents = [(1, "Naïve à a_1", "fr"), (2, "Naïve à a_1", "fr")]
+    documents += [(3, None, None), (4, "мир", "FR")]
     assert run("tokenizer_loss_by_language", "lang", documents=documents) == [
         ("FR", 1, 0, 1, 0, 0),
         ("fr", 2, 2, 2, 2, 6),
@@ -111,7 +112,8 @@ def test_reuse_by_overlap(run):
 
 
 def test_run_sizes_on_23_tokens(run):
-    lines = [line("a", 0, "w " * 20)] * 2 + [line("a", 1, ""), line("a", 2, " x"), line("a", 3, "!")]
+    lines = [line("a", 0, "w " * 20)] * 2
+    lines += [line("a", 1, ""), line("a", 2, " x"), line("a", 3, "!")]
     sizes = [(10, 3, 1, 2), (3, 3, 0, 1), (None, 3, 3, 0), (2, 3, 3, 0), (2, 3, 0, 0), (3, 3, 0, 0)]
     runs = [(run_id, *size, None, at(0), None) for run_id, size in enumerate(sizes)]
     refused = ["missing", "bad_overlap", "short_block", "bad_dims"]
@@ -134,10 +136,12 @@ def test_metrics_with_retries_unsound_losses_and_no_durations(run):
 
 
 def test_ranks_tie_after_nine_decimals_and_null_sizes_are_equal(run):
-    runs = [(n, 10 if n == 7 else None, 3, 1, 3, 1, at(0), None if n == 6 else at(1)) for n in range(9)]
+    runs = [(n, None, 3, 1, 3, 1, at(0), at(1)) for n in range(6)]
+    runs += [(6, None, 3, 1, 3, 1, at(0), None), (7, 10, 3, 1, 3, 1, at(0), at(1))]
     steps = [step(1, 0, 0, loss=0.5 + 1e-12), step(2, 0, 0, loss=0.5), step(6, 0, 0), step(7, 0, 0)]
-    steps += [step(3, 0, 0, loss=nan), step(3, 0, 1, epoch=2, n=3, loss=0.0), step(3, 1, 1, epoch=2)]
-    steps += [step(4, 0, 0), step(4, 0, 1, loss=inf), step(5, 0, 0), step(5, 0, 1, epoch=2, loss=None)]
+    steps += [step(3, 0, 0, loss=nan), step(3, 0, 1, epoch=2, n=3, loss=0.0)]
+    steps += [step(3, 1, 1, epoch=2), step(4, 0, 0), step(4, 0, 1, loss=inf)]
+    steps += [step(5, 0, 0), step(5, 0, 1, epoch=2, loss=None)]
     assert run("rank_runs", "run_id", train_runs=runs, worker_steps=steps) == [
         (1, None, 3, 1, 3, 1, approx(0.5), 2),
         (2, None, 3, 1, 3, 1, 0.5, 3),
@@ -157,8 +161,8 @@ def test_the_lowest_worker_is_slowest_on_a_tie(run):
 
 
 def test_a_vector_file_without_a_valid_line_makes_every_token_unknown(run):
-    blocks, lines = [(1, None, ["a", "b"]), (2, None, None)], [(0, "a 1 2"), (1, None)]
-    found = run("embed_blocks_from_vector_file", "block_id", token_blocks=blocks, vector_lines=lines)
+    blocks, bad = [(1, None, ["a", "b"]), (2, None, None)], [(0, "a 1 2"), (1, None)]
+    found = run("embed_blocks_from_vector_file", "block_id", token_blocks=blocks, vector_lines=bad)
     assert found == [(1, 2, 2, [[0.0] * 10] * 2), (2, 0, 0, [])]
 
 
