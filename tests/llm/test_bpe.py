@@ -22,8 +22,8 @@ TRICKY = st.text("''''   \n\t\xa0\x85sStrevmld1²!é中😀\N{COMBINING ACUTE AC
 
 def load(name="byte_bpe_50k.tiktoken"):
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    ranks = vocabulary.ranks
-    return vocabulary, tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    options = {"pat_str": PATTERN, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return vocabulary, tiktoken.Encoding(name, **options)
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +43,12 @@ def test_pieces_are_the_matches_of_the_pattern(splitter, texts):
 def test_ids_equal_tiktokens_for_every_code_point_and_with_a_tiny_cache(name, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 2000)
     (vocabulary, library), rng = load(name), random.Random(0)
-    points = [*range(0xD800), *range(0xE000, 0x32400)]
-    texts = ["".join(f"a{chr(p)}1 " for p in points[n : n + 5000]) for n in range(0, len(points), 5000)]
-    texts += ["".join(rng.choices(rng.choice(["ab", "=-", "the ", "é中0"]), k=n)) for n in range(120)]
-    texts += [prose(rng, 200), "".join(rng.choices("abcdefgh", k=20_000)), " " * 999 + "<|endoftext|>"]
+    probes = [f"a{chr(point)}1 " for point in [*range(0xD800), *range(0xE000, 0x32400)]]
+    texts = ["".join(probes[n : n + 5000]) for n in range(0, len(probes), 5000)]
+    alphabets = ["ab", "=-", "the ", "é中0"]
+    texts += ["".join(rng.choices(rng.choice(alphabets), k=n)) for n in range(120)]
+    texts += [prose(rng, 200), "".join(rng.choices("abcdefgh", k=20_000))]
+    texts += [" " * 999 + "<|endoftext|>"]
     encoder = bpe._Encoder(vocabulary)
     for start in range(0, len(texts), 9):
         batch = texts[start : start + 9]
@@ -56,7 +58,7 @@ def test_ids_equal_tiktokens_for_every_code_point_and_with_a_tiny_cache(name, mo
 
 def test_a_round_trip_of_odd_rows_with_offsets(spark):
     vocabulary, library = load()
-    rows = [*enumerate([*ODD_TEXTS, "It's long. " * 200_000]), (1, "twice"), (1, "twice"), (None, "x")]
+    rows = [*enumerate([*ODD_TEXTS, "It's long. " * 200_000]), *[(1, "twice")] * 2, (None, "x")]
     encoded = encode_documents(with_clashes(documents(spark, rows), "tokens"), vocabulary)
     found = rows_of(encoded.select("text", "tokens.*", decode_tokens("tokens.ids", vocabulary)))
     assert len(found) == len(rows) and keeps_clashes(encoded.drop("tokens"))

@@ -34,7 +34,8 @@ def features(word, order):
 def identify_by_brute_force(texts):
     counts = {(lang, order): Counter() for lang in SYLLABLES for order in range(6)}
     for (lang, order), counter in counts.items():
-        for word in regex.findall(r"\p{L}+", " ".join(text for text, own in TRAINING if own == lang)):
+        written = " ".join(text for text, own in TRAINING if own == lang)
+        for word in regex.findall(r"\p{L}+", written):
             counter.update(features(word, order))
 
     def word_scores(word):
@@ -56,9 +57,9 @@ def model(spark):
 
 
 def test_scores_equal_brute_force(spark, model):
-    texts = ["mi", "MI vra ka", "kalokalokalokalo", "xxlöxx ma", "zzzöz", "РОТИ7mi", "mimimimimimi q"]
+    texts = ["mi", "MI vra ka", "kalokalokalo", "xxlöxx ma", "zzzöz", "РОТИ7mi", "mimimimimimi q"]
     found = rows_of(model.identify(documents(spark, dict(enumerate(texts)))), "doc_id")
-    assert [(row[2]["code"], row[2]["score"]) for row in found] == list(identify_by_brute_force(texts))
+    assert [tuple(row[2].values()) for row in found] == list(identify_by_brute_force(texts))
 
 
 def test_a_model_cut_to_size_still_identifies_unseen_texts(spark):

@@ -21,7 +21,7 @@ TEXTS |= dict(enumerate(ODD_TEXTS, 300))
 
 
 def write_tables(spark, folder, texts):
-    rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3], text and len(text) or 0) for n, text in texts]
+    rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3], len(text or "")) for n, text in texts]
     pq.write_table(small_table(spark, rows, SCHEMA).toArrow(), folder / "documents.parquet")
     labels = {"doc_id": range(95), "quality": [1] * 95, "toxic": [int(n >= 80) for n in range(95)]}
     pq.write_table(pa.table(labels), folder / "labels.parquet")

@@ -37,7 +37,8 @@ def test_chi_square_quantiles_match_the_tables():
 
 
 def test_estimates_ignore_a_fifth_of_outliers(spark, any_budget):
-    rng, covariance = np.random.default_rng(0), np.array([[4, 1.5, 0], [1.5, 1, -0.3], [0, -0.3, 1]])
+    rng = np.random.default_rng(0)
+    covariance = np.array([[4, 1.5, 0], [1.5, 1, -0.3], [0, -0.3, 1]])
     clean = rng.multivariate_normal([1, 2, 3], covariance, 4000)
     spoilt = np.vstack([clean[:3200], rng.normal([-9, 12, 3], 0.1, (800, 3))])
     groups = {"clean": clean, "spoilt": spoilt, "flat": np.ones((9, 3))}
@@ -45,7 +46,10 @@ def test_estimates_ignore_a_fifth_of_outliers(spark, any_budget):
     points = small_table(spark, rows, "group string, x array<double>")
     with scratch_tables(spark, "test") as save:
         estimates = robust_estimates(points, Concentration([0.01] * 3), save).collect()
-    found = {row.group: (row.center, np.linalg.inv(np.reshape(row.precision, (3, 3)))) for row in estimates}
+    found = {
+        row.group: (row.center, np.linalg.inv(np.reshape(row.precision, (3, 3))))
+        for row in estimates
+    }
     assert found["clean"][1] == approx(covariance, abs=0.3)
     assert found["spoilt"][0] == approx([1, 2, 3], abs=0.15)
     assert found["spoilt"][1] / found["spoilt"][1][1, 1] == approx(covariance, abs=0.3)
@@ -76,7 +80,8 @@ def test_the_base_rules_at_their_limits_in_a_corpus_too_small_for_an_estimate(sp
     def text(n_words, n_repeated):
         return " ".join(["r"] * n_repeated + [f"w{i}" for i in range(n_words - n_repeated)])
 
-    rows = [(n, text(*size), "en", "web") for n, size in enumerate([(9, 0), (10, 0), (30, 6), (29, 6)])]
+    sizes = [(9, 0), (10, 0), (30, 6), (29, 6)]
+    rows = [(n, text(*size), "en", "web") for n, size in enumerate(sizes)]
     result = apply_quality_rules(small_table(spark, rows, SCHEMA))
     assert rows_of(result.select("doc_id", "kept", "distance"), "doc_id") == [
         (n, kept, None) for n, kept in enumerate([False, True, True, False])

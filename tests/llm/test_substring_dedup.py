@@ -51,7 +51,8 @@ def test_passages_copies_and_odd_texts(spark):
     passage, edge = words(prose(rng, 300)), words(prose(rng, 50))
     texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, "b " + "a " * 70]))
     texts |= {100 + n: f"own{n} {' '.join(passage)} end{n}" for n in range(300)}
-    texts |= {500: " ".join(edge * 2), 501: " ".join(edge[:49]), 2**40: "x\n" + "  ".join(edge) + " y"}
+    texts |= {500: " ".join(edge * 2), 501: " ".join(edge[:49])}
+    texts |= {2**40: "x\n" + "  ".join(edge) + " y"}
     found = check(spark, texts, 50)
     assert found[399][4] == [{"start": 1, "n_words": 300, "source_id": 100, "source_start": 1}]
     assert [found[doc_id][3] for doc_id in (500, 501)] == [0, 0] and found[2**40][1] == "x\ny"
@@ -67,5 +68,6 @@ def test_colliding_hashes_never_remove_a_word(spark, monkeypatch):
 def test_odd_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a b c"), (1, "a b c"), (None, "x y"), (2, "a b x y")])
     result = remove_repeated_spans(with_clashes(docs, "N_WORDS"), window=2)
-    assert rows_of(result.select("doc_id", "text", "n_words"), "doc_id") == [(1, "a b c", 3), (2, "x y", 4)]
+    found = rows_of(result.select("doc_id", "text", "n_words"), "doc_id")
+    assert found == [(1, "a b c", 3), (2, "x y", 4)]
     assert keeps_clashes(result)

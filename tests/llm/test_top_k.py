@@ -7,9 +7,11 @@ from seqframe.sources.tables import small_table
 from tests.llm.samples import with_clashes
 from tests.samples import rows_of
 
+SCHEMA = "id long, vector array<long>"
+
 
 def search(spark, queries, candidates, k, **options):
-    tables = (small_table(spark, rows, "id long, vector array<long>") for rows in (queries, candidates))
+    tables = (small_table(spark, rows, SCHEMA) for rows in (queries, candidates))
     return rows_of(top_k_join(*map(with_clashes, tables), k, **options), "query_id", "rank")
 
 
@@ -41,14 +43,18 @@ def test_clustered_candidates_go_only_to_the_blocks_that_need_them(spark, monkey
     solve, n_sent = top_k._solve, spark.sparkContext.accumulator(0)
     monkeypatch.setattr(top_k, "_solve", lambda tile, k: n_sent.add(len(tile)) or solve(tile, k))
     vectors = np.repeat(1000 * np.eye(8, dtype=int), 250, axis=0)
-    rows = list(enumerate((vectors + np.random.default_rng(0).integers(-9, 9, vectors.shape)).tolist()))
-    assert search(spark, rows[::50], rows, 5, block_rows=1) == search_by_brute_force(rows[::50], rows, 5)
+    vectors += np.random.default_rng(0).integers(-9, 9, vectors.shape)
+    rows = list(enumerate(vectors.tolist()))
+    found = search(spark, rows[::50], rows, 5, block_rows=1)
+    assert found == search_by_brute_force(rows[::50], rows, 5)
     assert 0 < n_sent.value < 40 * len(rows) / 5
 
 
 def test_odd_vectors_and_fewer_candidates_than_k(spark):
-    usable = [(1, [1, 2]), (2, []), (3, [5]), (4, [0, 0, 9]), (5, [2**30 + 1, 1]), (6, [-(2**62), 3])]
+    usable = [(1, [1, 2]), (2, []), (3, [5]), (4, [0, 0, 9])]
+    usable += [(5, [2**30 + 1, 1]), (6, [-(2**62), 3])]
     rows = [*usable, usable[0], (7, None), (8, [1, None]), (None, [1, 1])]
     assert search(spark, rows, rows, 20) == search_by_brute_force(usable, usable, 20)
-    assert search(spark, usable[:5], usable[:5], 1) == search_by_brute_force(usable[:5], usable[:5], 1)
+    in_longs = usable[:5]
+    assert search(spark, in_longs, in_longs, 1) == search_by_brute_force(in_longs, in_longs, 1)
     assert search(spark, rows, [], 3) == search(spark, [], rows, 3) == []

@@ -18,7 +18,8 @@ def labelled_text(n):
     rng = random.Random(n)
     insult, threat = rng.random() < 0.15, rng.random() < 0.1
     abuse = [stem + prose(rng, 1, "u y ex") for stem in ["Grob"] * insult + ["zwack"] * threat]
-    return " ".join([prose(rng, 20), *abuse, prose(rng, 20)]), (+insult, +threat, +(insult or threat))
+    text = " ".join([prose(rng, 20), *abuse, prose(rng, 20)])
+    return text, (int(insult), int(threat), int(insult or threat))
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +33,13 @@ def chain(spark, fits):
     labels = [(n, *labelled_text(n)[1]) for n in [*range(590), 7]]
     labels += [(590, None, None, None), (600, 0, None, 0), (None, 1, 1, 1), (9999, 1, 1, 1)]
     fit = toxicity.fit_logistic
+
+    def recording(*arguments):
+        fits.append((*arguments, weights := fit(*arguments)))
+        return weights
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(toxicity, "fit_logistic", lambda *a: fits.append((*a, fit(*a))) or fits[-1][-1])
+        patch.setattr(toxicity, "fit_logistic", recording)
         docs = with_clashes(documents(spark, texts), "toxic", "targets", "fold")
         return train_chain(docs, small_table(spark, labels, LABELS), CATEGORIES)
 
@@ -46,8 +52,8 @@ def test_unseen_texts_get_their_categories(spark, chain):
 
 
 def test_later_links_learn_from_out_of_fold_probabilities(chain, fits):
-    first_link_by_fold, second_link_inputs = fits[:3], fits[7][0]
-    passed_on = second_link_inputs.values[second_link_inputs.columns == second_link_inputs.n_columns - 2]
+    first_link_by_fold, second_inputs = fits[:3], fits[7][0]
+    passed_on = second_inputs.values[second_inputs.columns == second_inputs.n_columns - 2]
     assert np.all(sum(~is_used for _, _, is_used, _ in first_link_by_fold) == 1)
     for inputs, _, is_used, weights in first_link_by_fold:
         expected = toxicity.sigmoid(inputs.dot(weights))
