@@ -10,18 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.llm.frames import Save, few_tasks, salted_join
+from seqframe.llm.frames import Save, salted_join
 
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(links: DataFrame, save: Save) -> DataFrame:
+def connected_components(links: DataFrame, save: Save, links_per_task: int = 250_000) -> DataFrame:
     """For links between `a` and `b`: each `node` that reaches a smaller one, and the least, `root`.
 
-    No step gathers a node's neighbours, so a node may have any number of them.
+    No step gathers a node's neighbours, so a node may have any number of them. Before each round,
+    every task turns what its own share of the links connects into stars, which saves most rounds.
     """
-    edges = save(_contracted(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")))
+    edges = links.selectExpr("a AS high", "b AS low")
     while True:
+        n_tasks = edges.count() // links_per_task + 1
+        edges = save(edges.repartition(n_tasks).mapInArrow(_contract, "high long, low long"))
         both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (high, low)")
         nodes = save(_least_neighbours(both_ways).withColumnRenamed("high", "low"))
         leaves = nodes.where("least < low")
@@ -33,29 +36,28 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
         edges = save(lifted.selectExpr("high", "least(least, low) AS low"))
 
         # Small star: a node and all its smaller neighbours attach to the least of them.
-        attached = salted_join(edges, _least_neighbours(edges), ["high"], ["low"]).selectExpr(
-            "if(low = least, high, low) AS high", "least AS low"
+        edges = save(
+            salted_join(edges, _least_neighbours(edges), ["high"], ["low"])
+            .selectExpr("if(low = least, high, low) AS high", "least AS low")
+            .distinct()
         )
-        edges = save(_contracted(attached))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n_rows"))
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Each task turns what its own edges connect into stars, which saves most of the rounds."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
-            ends = np.stack([end.to_numpy() for end in pa.Table.from_batches(some).columns])
-            nodes, ends = np.unique(ends, return_inverse=True)
-            roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-            while (ends := roots[ends][:, roots[ends[0]] != roots[ends[1]]]).size:
-                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(roots, further := roots[roots]):
-                    roots = further
-            is_leaf = nodes[roots] < nodes
-            yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})
-
-    return few_tasks(edges.distinct()).mapInArrow(contract, "high long, low long")
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hooks each root onto its least neighbouring root until no edge joins two of them."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.stack([end.to_numpy() for end in pa.Table.from_batches(some).columns])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots, further := roots[roots]):
+                roots = further
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        is_leaf = nodes[roots] < nodes
+        yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from seqframe.llm.components import connected_components
 from seqframe.llm.frames import (
     Save,
+    few_tasks,
     join_documents,
     one_per_id,
     salted_join,
@@ -107,8 +108,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     with scratch_tables(docs.sparkSession, "jaccard") as save:
         join = _Join(docs, similarity, save)
-        roots = connected_components(join.links_to_leaders(), save)
-        further = save(join.links_across(roots).select("a", "b"))
+        roots = connected_components(save(join.links_to_leaders(), heavy=True), save)
+        further = save(join.links_across(roots).select("a", "b"), heavy=True)
         if not further.isEmpty():
             roots = connected_components(further.union(roots), save)
         return save_result(join.members(roots, "component_id"), "similar-groups")
@@ -124,7 +125,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
         unconnected = docs.sparkSession.range(0).selectExpr("id AS node", "id AS root")
         return JaccardJoin(
             save_result(join.members(unconnected, "set_id"), "equal-sets"),
-            save_result(join.links_across(unconnected), "jaccard-links"),
+            save_result(join.links_across(unconnected), "jaccard-links", heavy=True),
         )
 
 
@@ -137,7 +138,7 @@ class _Join:
         n_private = F.zeroifnull("n_private")
         described = over_texts(partial(_describe, similarity=similarity), _SET, "text", n_private)
         self.documents = save(
-            join_documents(texts, save(self._private_counts(texts)), "left")
+            join_documents(texts, save(self._private_counts(texts), heavy=True), "left")
             .select("doc_id", n_private.alias("n_private"), described.alias("set"))
             .select("doc_id", "n_private", "set.*"),
             heavy=True,
@@ -254,7 +255,7 @@ class _Join:
         with_sets = pairs
         for side, other in (("member", "probe"), ("probe", "member")):
             sets = self.sets.selectExpr(f"doc_id AS {side}", f"shingles AS {side}_set")
-            counts = pairs.groupBy(side).agg(F.count("*").alias("n_rows"))
+            counts = few_tasks(pairs.groupBy(side).agg(F.count("*").alias("n_rows")))
             with_sets = salted_join(with_sets, sets, [side], [other], counts=counts)
         measured = with_sets.selectExpr(
             "least(probe, member) AS a", "greatest(probe, member) AS b", "probe_set", "member_set"
