@@ -2,6 +2,9 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input
 tables. All stages but the last return the columns that they were given, whatever their names.
+Texts of any length are handled whole, a null `lang` or `source` is a value like any other, and an
+empty table gives an empty one. The first and the last stage take rows one by one; the others drop
+rows without an id and let one of the rows that share an id stand for them.
 """
 
 from __future__ import annotations

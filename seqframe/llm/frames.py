@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Protocol
@@ -70,6 +70,14 @@ def unpack_rows(packed: DataFrame, columns: Sequence[str], **results: Column) ->
     return packed.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluates `value` once for all its uses in `body`.
+
+    A column would not do: the optimizer may copy it into an array function, once per element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def join_documents(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Brings one row of `findings` per `doc_id` to the texts, by the same plan at every size.
 

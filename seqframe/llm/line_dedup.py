@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seqframe.llm.frames import (
     Save,
     join_documents,
+    let,
     one_per_id,
     pack_rows,
     salted_join,
@@ -50,15 +51,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         copies = _later_copies(array, min_lines, save)
         deletions = save_result(_per_document(copies), "deleted-lines")
 
-    shortened = join_documents(packed, deletions, "left").withColumn(
-        "lines", F.when(F.isnotnull("deleted"), F.split("text", "\n"))
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "deleted")
-    text = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
+        return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+
+    shortened = let(F.split("text", "\n"), rejoin)
     return unpack_rows(
-        shortened,
+        join_documents(packed, deletions, "left"),
         docs.columns,
-        text=F.coalesce(text, "text"),
+        text=F.when(F.isnull("deleted"), F.col("text")).otherwise(shortened),
         n_removed=F.zeroifnull(F.array_size("deleted")).cast("long"),
         runs=F.coalesce("runs", F.array()),
     )

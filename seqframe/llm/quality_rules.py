@@ -6,12 +6,12 @@ a few statistics and rejected if these lie far from what is usual for their lang
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.llm.frames import save_result, scratch_tables
+from seqframe.llm.frames import let, save_result, scratch_tables
 from seqframe.llm.robust_distance import (
     Concentration,
     chi_square_quantile,
@@ -96,7 +96,7 @@ def text_statistics(text: Column | str) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_window_hashes(words), _words_in_repeats),
+            "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
@@ -104,12 +104,7 @@ def text_statistics(text: Column | str) -> Column:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(words, lambda words: _let(lines, lambda lines: count(words, lines)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluates `value` once, however often `body` uses it, also inside array functions."""
-    return F.transform(F.array(value), body)[0]
+    return let(words, lambda words: let(lines, lambda lines: count(words, lines)))
 
 
 def _window_hashes(words: Column) -> Column:
@@ -134,5 +129,5 @@ def _words_in_repeats(hashes: Column) -> Column:
         return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda total, n: total + n)
 
     windows = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
-    in_repeats = _let(_let(F.sort_array(windows), repeated_starts), covered)
+    in_repeats = let(let(F.sort_array(windows), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_repeats).otherwise(0)

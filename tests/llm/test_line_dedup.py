@@ -74,3 +74,9 @@ def test_short_lines_alone_odd_ids_and_clashing_columns(spark):
     result = remove_repeated_lines(with_clashes(documents(spark, rows), "runs"))
     assert rows_of(result.select("doc_id", "text"), "doc_id") == [(1, "}\na\nb"), (2, "}\nc\nd\n")]
     assert keeps_clashes(result)
+
+
+def test_a_text_of_very_many_lines_is_cut_in_one_pass_also_under_a_filter(spark):
+    own = "\n".join(f"line {n}" for n in range(100_000))
+    result = remove_repeated_lines(documents(spark, {1: "a\nb", 2: f"{own}\na\nb"}))
+    assert rows_of(result.where("length(text) > 3").select("text")) == [(own,)]
