@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seqframe.cluster import fresh_path, n_cores, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PARTITIONS_PER_NARROW_TASK = 32
+_PARTITIONS_PER_NARROW_TASK = 8
 _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 256
 
