@@ -23,7 +23,7 @@ from seqframe.reports.runs import training_metrics
 from seqframe.settings import Layout, Training, Windowing
 from seqframe.sources.models import read_model, write_model
 from seqframe.sources.store import Store
-from seqframe.sources.text_files import read_corpus
+from seqframe.sources.text_files import read_corpus, read_corpus_paths
 from seqframe.sources.vector_files import read_word_vectors
 
 # Task code travels with its task, so executors need no copy of this package.
@@ -45,6 +45,7 @@ __all__ = [
     "pack_sequences",
     "pad_sequences",
     "read_corpus",
+    "read_corpus_paths",
     "read_model",
     "read_word_vectors",
     "sliding_windows",
