@@ -115,13 +115,15 @@ def train_language_model(
         words = save(
             labelled.mapInArrow(count_words, "lang string, word string, n long")
             .groupBy("lang", "word")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.sum("n").alias("n")),
+            heavy=True,
         )
         count_features = partial(_count_features, max_order=max_order)
         counts = save(
             words.mapInArrow(count_features, "lang string, order long, feature long, n long")
             .groupBy("lang", "order", "feature")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.sum("n").alias("n")),
+            heavy=True,
         )
         totals = save(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
         by_use = totals.where(F.col("order") == _WHOLE_WORD).orderBy(F.desc("total"), "lang")
