@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seqframe.llm.frames import Save
 from seqframe.operators.lookup import Lookup
 
+_BINS_PER_FLOOR = 8
 _SHELLS_PER_DOUBLING = 16
 _SETTLED = 0.01
 
@@ -79,13 +80,31 @@ def _chi_square_cdf(value: float, dims: int) -> float:
 
 
 def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """The first estimates, read off the number of rows in narrow bins of each coordinate.
+
+    Such counts add up in any task and any order, so the start is the same on every cluster.
+    """
     dims = range(len(floors))
-    quartiles = (F.expr(f"percentile_approx(x[{i}], array(.25, .5, .75)) AS q{i}") for i in dims)
+    width = F.lit([floor / _BINS_PER_FLOOR for floor in floors])[F.col("dim")]
+    coordinate = Window.partitionBy("group", "dim")
+    quartiles = (
+        F.expr(f"min(bin) FILTER (WHERE dim = {i} AND 4 * n_up_to >= {k} * n_rows) AS q{k}_{i}")
+        for i in dims
+        for k in (1, 2, 3)
+    )
+    summary = (
+        points.select("group", F.posexplode("x").alias("dim", "value"))
+        .groupBy("group", "dim", (F.rint(F.col("value") / width) * width).alias("bin"))
+        .count()
+        .withColumn("n_up_to", F.sum("count").over(coordinate.orderBy("bin")))
+        .withColumn("n_rows", F.sum("count").over(coordinate))
+        .groupBy("group", "n_rows")
+        .agg(*quartiles)
+    )
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    spreads = [f"(q{i}[2] - q{i}[0]) / 1.349" for i in dims]
+    spreads = [f"(q3_{i} - q1_{i}) / 1.349" for i in dims]
     variances = [f"pow({spreads[i]}, 2)" if i == j else "0D" for i in dims for j in dims]
-    summary = points.groupBy("group").agg(F.count("*").alias("n_rows"), *quartiles)
-    return _estimate(summary, [f"q{i}[1]" for i in dims], variances, floors, F.lit(0.0))
+    return _estimate(summary, [f"q2_{i}" for i in dims], variances, floors, F.lit(0.0))
 
 
 def _concentrate(points: DataFrame, settings: Concentration) -> DataFrame:

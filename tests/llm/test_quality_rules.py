@@ -58,6 +58,19 @@ def test_estimates_ignore_a_fifth_of_outliers(spark, any_budget):
         assert row.log_det == approx(np.linalg.slogdet(found[row.group][1])[1])
 
 
+def test_estimates_do_not_depend_on_how_the_rows_are_dealt_out(spark):
+    def estimate(n_tasks):
+        uniform = [f"pmod(xxhash64(id, {seed}), 1000000) / 1e6" for seed in (1, 2)]
+        points = spark.range(0, 60_000, 1, n_tasks).selectExpr(
+            "'all' AS group", f"array(exp(3 * {uniform[0]}), {uniform[1]} - 0.5) AS x"
+        )
+        with scratch_tables(spark, "test") as save:
+            row = robust_estimates(points, Concentration([0.01] * 2, max_steps=1), save).first()
+        return [row.n_rows, *row.center, *row.precision]
+
+    assert estimate(1) == approx(estimate(7), rel=1e-8)
+
+
 def test_a_text_is_judged_by_what_is_usual_in_its_own_group(spark):
     def plain(n):
         return prose(random.Random(n), 80 + n % 70)
