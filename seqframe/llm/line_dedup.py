@@ -28,13 +28,16 @@ from seqframe.operators.ordering import total_before
 _PADDING = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 50, shared_lines: bool = True
+) -> DataFrame:
     """Deletes the lines of every run that also starts earlier, by `doc_id` and then by line.
 
-    A run is at least `min_lines` consecutive lines, or one line of at least `min_chars`
-    characters, so a short line alone, such as a heading or a closing brace, stays. LF ends a
-    line. White space around a line is ignored; blank lines stay and do not interrupt a run. The
-    first occurrence of a line is never deleted.
+    A run is at least `min_lines` consecutive lines, one line of at least `min_chars` characters,
+    or one line of any length that more than one document holds. Turn `shared_lines` off to spare
+    the last kind, such as the closing braces of source code. LF ends a line. White space around a
+    line is ignored; blank lines stay and do not interrupt a run. The first occurrence of a line
+    is never deleted.
 
     Returns `docs` with the shortened `text`, `n_removed` lines, and the deleted `runs`: their first
     `line`, from 0, their `n_lines`, and the `source_id` and `source_line` of the first occurrence.
@@ -47,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         raise ValueError(f"min_lines must be positive, got {min_lines}")
     packed = pack_rows(one_per_id(docs))
     with scratch_tables(docs.sparkSession, "line-runs") as save:
-        array = build_suffix_array(_repeated_lines(packed, min_chars, save), save)
+        array = build_suffix_array(_repeated_lines(packed, min_chars, shared_lines, save), save)
         copies = _later_copies(array, min_lines, save)
         deletions = save_result(_per_document(copies), "deleted-lines")
 
@@ -65,10 +68,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     )
 
 
-def _repeated_lines(docs: DataFrame, min_chars: int, save: Save) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_chars: int, shared_lines: bool, save: Save) -> DataFrame:
     """The lines that occur more than once. `pos` counts the non-blank lines, `line` all of them.
 
-    A line that is long enough to be a run by itself has its first occurrence as `line_source`.
+    A line that is a run by itself has its first occurrence as `line_source`.
     """
 
     def describe(content: Column, line: Column) -> Column:
@@ -86,11 +89,16 @@ def _repeated_lines(docs: DataFrame, min_chars: int, save: Save) -> DataFrame:
     content = ("hash", "second_hash")
     line_ids = save(
         lines.groupBy(*content)
-        .agg(F.count("*").alias("n_rows"), F.min(F.struct("doc_id", "line")).alias("first"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(F.struct("doc_id", "line")).alias("first"),
+            (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+        )
         .where("n_rows > 1")
         .withColumn("symbol", F.monotonically_increasing_id())
     )
-    line_source = F.when(F.col("n_chars") >= min_chars, F.col("first")).alias("line_source")
+    is_run = (F.col("n_chars") >= min_chars) | (F.col("is_shared") & shared_lines)
+    line_source = F.when(is_run, F.col("first")).alias("line_source")
     repeated = salted_join(lines, line_ids, content, ["doc_id", "pos"])
     return repeated.select("doc_id", "pos", "symbol", "line", line_source)
 

@@ -174,7 +174,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> Data
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deletes later copies of runs of two lines, or of one line of at least 50 characters."""
+    """Deletes later copies of two-line runs, lines of 50 characters and lines documents share."""
     cleaned = remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_removed", "text")
 
@@ -192,7 +192,7 @@ filled AS (
 ),
 judged AS (
     SELECT doc_id, i,
-           length(content) >= 50
+           (length(content) >= 50 OR count(DISTINCT doc_id) OVER (PARTITION BY content) > 1)
                AND row_number() OVER (PARTITION BY content ORDER BY doc_id, i) > 1 AS repeats_line,
            successor IS NOT NULL
                AND row_number() OVER (PARTITION BY content, successor ORDER BY doc_id, i) > 1

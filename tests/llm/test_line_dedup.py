@@ -1,5 +1,6 @@
 import os.path
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,14 +12,17 @@ from tests.llm.samples import ODD_TEXTS, documents, keeps_clashes, with_clashes
 from tests.samples import rows_of
 
 
-def kept_by_brute_force(texts, min_lines, min_chars):
-    seen, kept = set(), {}
+def kept_by_brute_force(texts, min_lines, min_chars, shared_lines):
+    seen, kept, holders = set(), {}, Counter()
+    for text in texts.values() if shared_lines else ():
+        holders.update({line.strip(" \t\x0b\x0c\r") for line in (text or "").split("\n")})
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         contents = [line.strip(" \t\x0b\x0c\r") for line in lines]
         filled = [(i, content) for i, content in enumerate(contents) if content]
         runs = [filled[i : i + min_lines] for i in range(len(filled) - min_lines + 1)]
-        runs += [[line] for line in filled if len(line[1]) >= min_chars and min_lines > 1]
+        alone = [line for line in filled if len(line[1]) >= min_chars or holders[line[1]] > 1]
+        runs += [[line] for line in alone if min_lines > 1]
         deleted = set()
         for places, content in (zip(*run) for run in runs):
             deleted.update(places if content in seen else ())
@@ -54,8 +58,9 @@ def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark):
     ]
 
 
+@pytest.mark.parametrize("shared_lines", [False, True])
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 50), (3, 9)])
-def test_deletions_equal_brute_force(spark, min_lines, min_chars):
+def test_deletions_equal_brute_force(spark, min_lines, min_chars, shared_lines):
     rng = random.Random(min_lines)
     choices = ["a", "b", " a\r", "c", "", " ", "a long line", "another long line"]
     texts = {
@@ -63,16 +68,26 @@ def test_deletions_equal_brute_force(spark, min_lines, min_chars):
         for n in range(60)
     }
     texts |= dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *["p\nq\nr\ns"] * 400], 1000))
-    found = rows_of(remove_repeated_lines(documents(spark, texts), min_lines, min_chars), "doc_id")
-    expected = kept_by_brute_force(texts, min_lines, min_chars)
+    rule = min_lines, min_chars, shared_lines
+    found = rows_of(remove_repeated_lines(documents(spark, texts), *rule), "doc_id")
+    expected = kept_by_brute_force(texts, *rule)
     assert {doc_id: (text, n) for doc_id, text, n, _ in found} == expected
     assert found[-1][3] == [{"line": 0, "n_lines": 4, "source_id": 1012, "source_line": 0}]
 
 
+def test_a_short_line_goes_if_documents_share_it_and_stays_if_only_one_repeats_it(spark):
+    texts = {n: f"start {n}\nShare this\nend {n}" for n in range(300)}
+    texts |= {300: "x\nown\nx", 301: "ok\nmine\nok", 302: " ok\r"}
+    found = rows_of(remove_repeated_lines(documents(spark, texts)), "doc_id")
+    cut = [f"start {n}\nend {n}" for n in range(1, 300)]
+    assert [row[1] for row in found] == [texts[0], *cut, texts[300], "ok\nmine", ""]
+    assert found[299][3] == [{"line": 1, "n_lines": 1, "source_id": 0, "source_line": 1}]
+
+
 def test_short_lines_alone_odd_ids_and_clashing_columns(spark):
     rows = [(1, "}\na\nb"), (1, "}\na\nb"), (None, "c\nd"), (2, "}\nc\nd\na\n\nb")]
     result = remove_repeated_lines(with_clashes(documents(spark, rows), "runs"))
-    assert rows_of(result.select("doc_id", "text"), "doc_id") == [(1, "}\na\nb"), (2, "}\nc\nd\n")]
+    assert rows_of(result.select("doc_id", "text"), "doc_id") == [(1, "}\na\nb"), (2, "c\nd\n")]
     assert keeps_clashes(result)
 
 
