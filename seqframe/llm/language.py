@@ -3,6 +3,9 @@
 This follows Jauhiainen et al. (2016). A word, here a lower-cased run of letters, that some
 language is known to use scores its log frequency in each language. Any other word scores the mean
 over its longest character n-grams that are known, down to single letters.
+
+Every counted word and n-gram is kept, in a table. Tasks hold a bounded copy of the frequent ones,
+and the others are looked up by joins, so the size of that copy changes no result.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqframe.llm.frames import scratch_tables
+from seqframe.llm.frames import Save, salted_join, save_result, scratch_tables
 from seqframe.llm.texts import (
     LETTER,
     Words,
@@ -37,26 +40,29 @@ from seqframe.llm.texts import (
     slices,
     windows_within,
 )
+from seqframe.operators.arrow import nest
 
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 2000
 _WHOLE_WORD = 0
 _ROWS_BEFORE_MERGING = 1 << 20
+_UNSEEN_SHARE = 1e-7
+_ROW_KEY = ["hash", "second_hash"]
 
 
 class LanguageModel(NamedTuple):
-    """Word or n-gram `features[i]` has the entries from `bounds[i]` to `bounds[i + 1]`.
+    """`table` has every word and n-gram as a `feature`, with `gains` in the order of `languages`.
 
-    An entry names a place in `languages`, most used first, and its `gain`: the feature's log
-    frequency there, less the one assumed for a language that is not known to use it.
+    The most used language comes first. A gain is the feature's log frequency in a language, less
+    the one assumed for a language that is not known to use it. `gains` repeats the table's rows
+    of the sorted, frequent `features`, one after another.
     """
 
     languages: list[str]
     max_order: int
+    table: DataFrame
     features: np.ndarray
-    bounds: np.ndarray
-    entry_languages: np.ndarray
     gains: np.ndarray
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -64,36 +70,75 @@ class LanguageModel(NamedTuple):
 
         A null text or one without a letter is "und" with score 0, and so is every text if nothing
         was learned. Ties go to the most used language. Rows are judged one by one, so repeated
-        rows stay, and so do all other columns except one named `language`.
+        rows stay, and so do all other columns except one named `language`. `docs` is read twice.
         """
-        predict = partial(self._predict, classes=character_classes())
-        return docs.withColumn("language", over_texts(predict, "code string, score double", "text"))
-
-    def _predict(self, texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
-        words, owners = _words(texts, classes)
-        n_words = np.bincount(owners, minlength=len(texts))
-        best, confidence = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            places, judged = words.indices.to_numpy(), n_words > 0
-            by_language = self._word_scores(words.dictionary).T
-            sums = np.array([np.bincount(owners, s[places], len(texts)) for s in by_language])
-            # Words are far from independent, so their evidence grows only with the root.
-            odds = np.exp((sums - sums.max(axis=0))[:, judged] / np.sqrt(n_words[judged]))
-            best[judged], confidence[judged] = odds.argmax(axis=0), 1 / odds.sum(axis=0)
-        return record(code=pa.array([*self.languages, UNDETERMINED]).take(best), score=confidence)
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        scores, unseen = np.zeros((len(words), len(self.languages))), np.arange(len(words))
-        for order in (_WHOLE_WORD, *range(self.max_order, 0, -1)):
-            hashes, owners = _features(words.take(unseen), order)
-            found, places = find_sorted(self.features, hashes)
-            n_known = np.bincount(owners[found], minlength=len(unseen))
-            hit, step = enumerate_runs(self.bounds[places + 1] - self.bounds[places])
-            entries, owner = self.bounds[places][hit] + step, owners[found][hit]
-            cells = unseen[owner] * len(self.languages) + self.entry_languages[entries]
-            np.add.at(scores.reshape(-1), cells, self.gains[entries] / n_known[owner])
-            unseen = unseen[n_known == 0]
-        return scores
+        if not self.languages:
+            return docs.withColumn("language", _answer(F.lit(UNDETERMINED), F.lit(0.0)))
+        # The id, if there is one, spreads the copies of a text over the tasks.
+        identity = [name for name in docs.columns if name.lower() in ("doc_id", "text")]
+        key = [F.xxhash64(F.lit(n), *identity).alias(name) for n, name in enumerate(_ROW_KEY)]
+        with scratch_tables(docs.sparkSession, "language-scores") as save:
+            sums = self._text_sums(docs.select(*key, "text"), save)
+            answers = sums.select(*_ROW_KEY, self._likeliest().alias("language"))
+            answers = save_result(answers, "languages", heavy=True)
+
+        plain = {f"column_{n}": name for n, name in enumerate(docs.columns)}
+        keyed = docs.select("*", *key).toDF(*plain, *_ROW_KEY)
+        sources = {"language" if v.lower() == "language" else k: v for k, v in plain.items()}
+        sources["language"] = "language"
+        joined = keyed.join(answers.hint("shuffle_hash"), _ROW_KEY, "left")
+        return joined.select(*sources).toDF(*sources.values())
+
+    def _text_sums(self, texts: DataFrame, save: Save) -> DataFrame:
+        """Per key, the text's `n_words` and the `sums` of their gains."""
+        width = len(self.languages)
+        gains = self.gains.reshape(-1, width)
+        split = partial(_split, features=self.features, gains=gains, classes=character_classes())
+        fields = "n_words long, gains array<double>, rare array<struct<word string, n long>>"
+        parts = save(
+            texts.select(*_ROW_KEY, over_texts(split, fields, "text").alias("part"))
+            .dropDuplicates(_ROW_KEY)
+            .select(*_ROW_KEY, "part.*"),
+            heavy=True,
+        )
+        uses = parts.select(*_ROW_KEY, F.inline("rare"))
+        words = uses.groupBy("word").agg(F.count("*").alias("n_rows"))
+        words = save(words.withColumn("feature", over_texts(_hashes, "long", "word")), heavy=True)
+        rare = salted_join(uses, self._word_gains(words, save), ["word"], _ROW_KEY, counts=words)
+        sums = F.array(*(F.sum(F.col("n") * F.col("gains")[i]) for i in range(width)))
+        return (
+            parts.select(*_ROW_KEY, "n_words", "gains", F.lit(1).alias("n"))
+            .unionByName(rare.drop("word"), allowMissingColumns=True)
+            .groupBy(*_ROW_KEY)
+            .agg(F.max("n_words").alias("n_words"), sums.alias("sums"))
+        )
+
+    def _word_gains(self, words: DataFrame, save: Save) -> DataFrame:
+        """The `gains` of each `word`: its own, or else those of its longest known n-grams."""
+        table = self.table.select("feature", F.col("gains").cast("array<double>"))
+        cut = partial(_fallback_ngrams, features=self.features, max_order=self.max_order)
+        listed = over_texts(cut, "array<struct<order long, feature long>>", "word")
+        unseen = words.join(table, "feature", "left_anti")
+        ngrams = save(unseen.select("word", F.inline(listed)), heavy=True)
+        counts = ngrams.groupBy("feature").agg(F.count("*").alias("n_rows"))
+        means = F.array(*(F.avg(F.col("gains")[i]) for i in range(len(self.languages))))
+        estimated = (
+            salted_join(ngrams, table, ["feature"], ["word"], counts=counts)
+            .groupBy("word", "order")
+            .agg(means.alias("gains"))
+            .groupBy("word")
+            .agg(F.max_by("gains", "order").alias("gains"))
+        )
+        return words.join(table, "feature").select("word", "gains").unionByName(estimated)
+
+    def _likeliest(self) -> Column:
+        sums, n_words = F.col("sums"), F.col("n_words")
+        best = F.array_max(sums)
+        code = F.element_at(F.lit(self.languages), F.array_position(sums, best).cast("int"))
+        # Words are far from independent, so their evidence grows only with the root.
+        odds = F.aggregate(sums, F.lit(0.0), lambda n, s: n + F.exp((s - best) / F.sqrt(n_words)))
+        undetermined = _answer(F.lit(UNDETERMINED), F.lit(0.0))
+        return F.when(n_words > 0, _answer(code, 1 / odds)).otherwise(undetermined)
 
 
 def train_language_model(
@@ -101,9 +146,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Counts the words and the n-grams of up to `max_order` characters of all texts, by `lang`.
 
-    A language is known to use a feature if that has at least `min_share` among the language's
-    features of its kind. Every task holds the model, so the share is doubled until there are at
-    most `max_entries` such entries; rarer words are then judged by their n-grams.
+    All counts are kept. Tasks hold the features that have at least `min_share` among some
+    language's features of their kind, a share that is doubled until their gains number at most
+    `max_entries`. Both settings change only how much is looked up by joins.
 
     Rows with a null `lang` or without a letter teach nothing. Repeated rows count repeatedly, and
     other columns are ignored.
@@ -131,17 +176,61 @@ def train_language_model(
         if len(languages) > _MAX_LANGUAGES:
             raise ValueError(f"lang has over {_MAX_LANGUAGES} values; is it a language column?")
 
-        shares = counts.join(F.broadcast(totals), ["lang", "order"]).selectExpr(
-            "feature", "lang", "n / total AS share"
-        )
-        while (known := shares.where(F.col("share") >= min_share)).count() > max_entries:
-            min_share *= 2
-        entries = known.toArrow().sort_by("feature")
-
-    features, n_entries = np.unique(entries["feature"].to_numpy(), return_counts=True)
-    places = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    gains = np.log(entries["share"].to_numpy() / (min_share / 10)).astype(np.float32)
-    return LanguageModel(languages, max_order, features, offsets_of(n_entries), places, gains)
+        # However much text there is, a feature seen once must count for more than an unseen one.
+        largest = totals.groupBy("order").agg(F.max("total").alias("largest"))
+        unseen = F.least(F.lit(_UNSEEN_SHARE), 0.1 / F.col("largest"))
+        share = F.col("n") / F.col("total")
+        shares = counts.join(F.broadcast(totals.join(largest, "order")), ["lang", "order"])
+        own = (F.max(F.when(F.col("lang") == lang, F.log(share / unseen))) for lang in languages)
+        gains = F.array(*map(F.zeroifnull, own)).cast("array<float>")
+        table = shares.groupBy("feature").agg(F.max(share).alias("share"), gains.alias("gains"))
+        table = save_result(table, "language-model", heavy=True)
+
+    while (held := table.where(F.col("share") >= min_share)).count() * len(languages) > max_entries:
+        min_share = 2 * min_share or _UNSEEN_SHARE
+    frequent = held.select("feature", "gains").toArrow().sort_by("feature")
+    features, gains = frequent["feature"].to_numpy(), pc.list_flatten(frequent["gains"]).to_numpy()
+    return LanguageModel(languages, max_order, table, features, gains)
+
+
+def _answer(code: Column, score: Column) -> Column:
+    return F.struct(code.alias("code"), score.alias("score"))
+
+
+def _split(
+    texts: pa.Array, features: np.ndarray, gains: np.ndarray, classes: np.ndarray
+) -> pa.StructArray:
+    """Per text: `n_words`, the summed `gains` of those among `features`, and the `rare` others."""
+    words, owners = _words(texts, classes)
+    found, places = find_sorted(features, _features(words.dictionary, _WHOLE_WORD)[0])
+    scores = np.zeros((len(words.dictionary), gains.shape[1]))
+    is_rare, used = np.ones(len(scores), bool), words.indices.to_numpy()
+    scores[found], is_rare[found] = gains[places], False
+    sums = np.column_stack([np.bincount(owners, s[used], len(texts)) for s in scores.T])
+    cells, n = np.unique((owners.astype(np.int64) << 32 | used)[is_rare[used]], return_counts=True)
+    rows, rare = np.divmod(cells, 1 << 32)
+    uses = record(word=words.dictionary.take(rare), n=n)
+    return record(
+        n_words=np.bincount(owners, minlength=len(texts)),
+        gains=nest(sums.ravel().astype(float), np.full(len(texts), gains.shape[1])),
+        rare=nest(uses, np.bincount(rows, minlength=len(texts))),
+    )
+
+
+def _hashes(words: pa.Array) -> pa.Array:
+    return pa.array(_features(words, _WHOLE_WORD)[0])
+
+
+def _fallback_ngrams(words: pa.Array, features: np.ndarray, max_order: int) -> pa.ListArray:
+    """Each word's n-grams, down to the first order that has one among the known `features`."""
+    parts, unsettled = [np.empty((3, 0), np.int64)], np.arange(len(words))
+    for order in range(max_order, 0, -1):
+        hashes, owners = _features(words.take(unsettled), order)
+        parts.append(np.stack([unsettled[owners], np.full(len(hashes), order), hashes]))
+        unsettled = np.delete(unsettled, owners[find_sorted(features, hashes)[0]])
+    owners, orders, hashes = np.hstack(parts)
+    ngrams = record(order=orders, feature=hashes).take(np.argsort(owners, kind="stable"))
+    return nest(ngrams, np.bincount(owners, minlength=len(words)))
 
 
 def _words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:

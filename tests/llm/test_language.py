@@ -70,6 +70,20 @@ def test_a_model_cut_to_size_still_identifies_unseen_texts(spark):
     assert len(small.gains) <= 300 and [row[2]["code"] for row in found] == langs
 
 
+@pytest.mark.parametrize("options", [{"max_entries": 0}, {"min_share": 0.02}])
+def test_scores_do_not_depend_on_how_much_the_tasks_hold(spark, options):
+    texts = ["mi mi", "MI vra ka", "kalokalokalo", "xxlöxx ma", "zzzöz", "РОТИ7mi", "mimi q"] * 300
+    model = train(spark, TRAINING, **options)
+    found = rows_of(model.identify(documents(spark, dict(enumerate(texts)))), "doc_id")
+    assert [tuple(row[2].values()) for row in found] == [*identify_by_brute_force(texts[:7])] * 300
+
+
+def test_a_word_seen_once_in_twelve_million_counts_for_its_language(spark):
+    rows = [*[("kal " * 100_000, "large")] * 120, ("vrasch", "large"), ("vraschen", "small")]
+    found = train(spark, rows).identify(documents(spark, {1: "vrasch"}).select("text"))
+    assert found.first().language.code == "large"
+
+
 def test_odd_texts_unknown_scripts_and_clashing_columns(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "12 😀!", "中文"]), (None, "ka"), (None, "ka")]
     result = model.identify(with_clashes(documents(spark, rows), "language"))
