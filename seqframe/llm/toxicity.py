@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.llm.frames import labelled_sample, scratch_tables
@@ -70,13 +70,13 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_rows: int = 30_000,
-    max_cues: int = 500,
     n_folds: int = 3,
 ) -> ClassifierChain:
     """Learns the 0/1 columns `categories` of `labels`, in that order.
 
-    Training uses at most `max_rows` labelled documents, whole. Spark picks up to `max_cues` cues
-    per category and fold, and only the documents' matches of those leave the cluster.
+    Training uses at most `max_rows` labelled documents, whole. Every feature with enough evidence
+    for a category is one of its cues, and the L1 penalty decides which of them get a weight. Only
+    the documents' matches of the cues leave the cluster.
 
     A null label leaves the document out of that category only. Labels without a document and rows
     without an id are ignored, and one of the rows that share an id stands for them. A category
@@ -89,7 +89,7 @@ def train_chain(
     fold = F.pmod(F.xxhash64("doc_id"), n_folds).alias("fold")
     with scratch_tables(docs.sparkSession, "toxicity") as save:
         sample = save(labelled_sample(docs, labelled, max_rows).select("*", fold), heavy=True)
-        cues = _select_cues(sample, len(categories), n_folds, max_cues).toArrow()
+        cues = _select_cues(sample, len(categories), n_folds).toArrow()
         features, cue_columns = np.unique(cues["feature"].to_numpy(), return_inverse=True)
 
         def matches(texts: pa.Array) -> pa.ListArray:
@@ -119,8 +119,8 @@ def train_chain(
     return ClassifierChain(tuple(categories), features, links)
 
 
-def _select_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues: int) -> DataFrame:
-    """Per `category` and held-out `fold`, the features that speak most clearly for it."""
+def _select_cues(sample: DataFrame, n_categories: int, n_folds: int) -> DataFrame:
+    """Per `category` and held-out `fold`, all features that speak clearly for it."""
     cells = [(c, f, label) for c in range(n_categories) for f in range(n_folds) for label in (0, 1)]
     counts = [
         F.expr(f"count_if(targets[{c}] = {label} AND fold = {f}) AS n_{c}_{f}_{label}")
@@ -137,7 +137,6 @@ def _select_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues: i
 
     trials = F.array(*(trial(c, f) for c in range(n_categories) for f in range(n_folds + 1)))
     features = F.explode(over_texts(_distinct_features, "array<long>", "text")).alias("feature")
-    strongest = Window.partitionBy("category", "fold").orderBy(F.desc("evidence"), "feature")
     return (
         sample.select("targets", "fold", features)
         .groupBy("feature")
@@ -145,8 +144,6 @@ def _select_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues: i
         .where(" + ".join(f"n_{c}_{f}_1" for c, f, label in cells if label) + " > 1")
         .select("feature", F.inline(trials))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= max_cues)
     )
 
 

@@ -70,6 +70,17 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, chain):
     assert rows_of(scored.where("probabilities.toxic >= 0.5").select("doc_id")) == [(99,)]
 
 
+def test_the_rarer_words_of_a_wide_abusive_vocabulary_count(spark):
+    # Made-up words stand in for abuse. Each is six cues: itself and five stems.
+    abuse = [f"{n:03}grobian" for n in range(120)]
+    texts = [*abuse[:100] * 12, *abuse[100:] * 8, *["kalo mine"] * 8000]
+    labels = [(n, int("grobian" in text)) for n, text in enumerate(texts)]
+    docs = documents(spark, [*enumerate(texts)])
+    chain = train_chain(docs, small_table(spark, labels, "doc_id bigint, toxic int"), ["toxic"])
+    scored = chain.score(documents(spark, [*enumerate([*abuse, "kalo mine"])]))
+    assert sorted(row.text for row in scored.where("probabilities.toxic >= 0.5").collect()) == abuse
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, {1: "some text"})
     scored = train_chain(docs, small_table(spark, [], LABELS), CATEGORIES).score(docs)
