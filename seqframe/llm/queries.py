@@ -34,7 +34,7 @@ _WORDS_SQL = r"coalesce(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), [])"
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removes every run of 50 words that an earlier document has, and digests what is left."""
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
     return remove_repeated_spans(read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

@@ -5,9 +5,11 @@ occur in several documents are joined into non-branching paths, so that a repeat
 one row however long it is. A path keeps the coordinates of its first occurrence, and a later one
 is removed only after its words have been checked against those at the coordinates.
 
-Two steps keep the graph small without changing the result. A whole copy of a document is one
+Three steps keep the graph small without changing the result. A whole copy of a document is one
 known path and stays out. So does a window whose minimizer, the least hash among its half-length
-windows, is found in no other document: it cannot be repeated there.
+windows, is found in no other document: it cannot be repeated there. And consecutive windows with
+one minimizer form a run, as in Chikhi et al. (2016). Equal runs enter the graph once, and are taken
+apart into edges only if a different run has their minimizer too, since only there can it branch.
 """
 
 from __future__ import annotations
@@ -46,8 +48,15 @@ from seqframe.llm.texts import (
 )
 from seqframe.operators.arrow import nest
 
-_SKETCH = "n_words int, digest binary, seeds array<struct<seed long, start int, n_windows int>>"
-_OCCURRENCE = "doc_id long, start int, first_start int, tail long, head long, next_word int"
+_SKETCH = (
+    "n_words int, digest binary, runs array<struct<seed long, run long, start int, n_windows int>>"
+)
+_OCCURRENCE = (
+    "seed long, edge long, run long, offset int, recurs boolean, doc_id long, first_start int"
+)
+_RUN_KEY = ["seed", "run"]
+_EDGE_KEY = ["seed", "edge"]
+_SOURCE = ["source_id", "source_start", "n_words"]
 _SPAN_FIELDS = ("start", "n_words", "source_id", "source_start")
 _CLEANED = (
     "text string, n_words long, n_removed long, "
@@ -85,14 +94,17 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
         sketches = save(texts.select("doc_id", sketch).select("doc_id", "sketch.*"), heavy=True)
         copies = save(_whole_copies(sketches.where(F.col("n_words") >= window), save))
 
-        ranges = _ranges_with_shared_seeds(sketches.join(copies, "doc_id", "left_anti"), save)
+        runs = save(_runs_with_shared_seeds(sketches.join(copies, "doc_id", "left_anti"), save))
+        firsts = save(_distinct_runs(runs))
+        branching = F.when(F.col("branches"), F.struct("start", "n_windows", "recurs", *_RUN_KEY))
+        ranges = firsts.groupBy("doc_id").agg(F.sort_array(F.collect_list(branching)).alias("runs"))
         suspects = save(join_documents(texts, ranges), heavy=True)
-        occurrences = suspects.mapInArrow(partial(_edge_occurrences, window=window), _OCCURRENCE)
-        edges = save(_repeated_edges(occurrences), heavy=True)
-        paths = save(_with_source_digests(_compact(edges, window), suspects), heavy=True)
+        paths = save(_paths(firsts, suspects, window, save), heavy=True)
+        digests = save(_source_digests(paths, suspects), heavy=True)
 
-        entries = occurrences.select("doc_id", "start", F.xxhash64("tail", "head").alias("entry"))
-        passages = salted_join(entries, paths, ["entry"], ["doc_id", "start"])
+        paths = salted_join(paths, digests, _SOURCE, _RUN_KEY).drop("n_rows")
+        passages = salted_join(runs, paths, _RUN_KEY, ["doc_id", "start"], counts=firsts)
+        passages = passages.withColumn("start", F.col("start") + F.col("offset"))
         spans = copies.unionByName(passages.where("doc_id > source_id").select(*copies.columns))
         listed = F.sort_array(F.collect_list(F.struct(*_SPAN_FIELDS, "digest")))
         return save_result(spans.groupBy("doc_id").agg(listed.alias("spans")), "repeated-spans")
@@ -107,83 +119,116 @@ def _whole_copies(sketches: DataFrame, save: Save) -> DataFrame:
         salted_join(members, save(originals.where("n_rows > 1")), ["digest"], ["doc_id"])
         .where("doc_id > source_id")
         .withColumns({"start": F.lit(0), "source_start": F.lit(0)})
+        .drop("n_rows")
     )
 
 
-def _ranges_with_shared_seeds(sketches: DataFrame, save: Save) -> DataFrame:
-    """Per document the `ranges` of windows whose minimizer another document has too."""
-    seeds = sketches.select("doc_id", F.inline("seeds"))
+def _runs_with_shared_seeds(sketches: DataFrame, save: Save) -> DataFrame:
+    """The runs whose minimizer another document has too. It `branches` if its runs differ."""
+    runs = sketches.select("doc_id", F.inline("runs"))
     shared = save(
-        seeds.groupBy("seed")
-        .agg(F.count("*").alias("n_rows"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
+        runs.groupBy("seed")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.min("doc_id") < F.max("doc_id")).alias("shared"),
+            (F.min("run") < F.max("run")).alias("branches"),
+        )
         .where("shared")
     )
-    ranges = F.sort_array(F.collect_list(F.struct("start", "n_windows"))).alias("ranges")
-    hits = salted_join(seeds, shared, ["seed"], ["doc_id", "start"])
-    return save(hits.groupBy("doc_id").agg(ranges))
+    return salted_join(runs, shared, ["seed"], ["doc_id", "start"]).drop("n_rows", "shared")
+
+
+def _distinct_runs(runs: DataFrame) -> DataFrame:
+    """Each different run where it first occurs, and whether it `recurs` in a later document."""
+    return (
+        runs.groupBy(*_RUN_KEY, "n_windows", "branches")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(F.struct("doc_id", "start")).alias("first"),
+            F.max("doc_id").alias("last_id"),
+        )
+        .selectExpr("*", "first.*", "first.doc_id < last_id AS recurs")
+        .drop("first", "last_id")
+    )
+
+
+def _paths(firsts: DataFrame, texts: DataFrame, window: int, save: Save) -> DataFrame:
+    """The repeated paths of each run: their `offset` in it, `n_words`, and their source."""
+    cut = partial(_edge_occurrences, window=window)
+    occurrences = texts.where(F.size("runs") > 0).mapInArrow(cut, _OCCURRENCE)
+    compacted = _compact(occurrences, save(_repeated_edges(occurrences), heavy=True))
+    whole = firsts.where("NOT branches").selectExpr(
+        *_RUN_KEY, "0 AS offset", "n_windows", "doc_id AS source_id", "start AS source_start"
+    )
+    n_words = F.col("n_windows") + window - 1
+    return whole.unionByName(compacted).withColumn("n_words", n_words).drop("n_windows")
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """The edges of several documents. One `forks` if different words follow it."""
+    """The edges of several documents, with the coordinates of their first occurrence."""
     return (
-        occurrences.groupBy("tail", "head")
+        occurrences.groupBy(*_EDGE_KEY)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("doc_id").alias("source_id"),
             F.min_by("first_start", "doc_id").alias("source_start"),
             F.max("doc_id").alias("last_id"),
-            (F.min("next_word") < F.max("next_word")).alias("forks"),
         )
         .where("source_id < last_id")
         .drop("last_id")
     )
 
 
-def _compact(edges: DataFrame, window: int) -> DataFrame:
-    """Per source document its `paths`, each with the hash of its first edge as `entry`.
+def _compact(occurrences: DataFrame, edges: DataFrame) -> DataFrame:
+    """Joins the edges of a run into one path for as long as they also follow in their source.
 
-    The graph does not branch at a node if an edge into it never forks and the edge out of it is
-    no more frequent. Then the two always occur together, also in their source. A path is thus an
-    interval of source coordinates, and one join finds where all paths begin.
+    An edge that no other run has is repeated only if its run recurs, and is then its own source.
     """
-    extensions = edges.where("NOT forks").selectExpr(
-        "head AS tail", "n_rows", "source_id", "source_start + 1 AS source_start", "true AS inside"
-    )
-    along_source = Window.partitionBy("source_id").orderBy("source_start")
-    path_start = F.max(F.when(F.isnull("inside"), F.col("source_start"))).over(along_source)
+    sources = {
+        "source_id": F.coalesce("source_id", "doc_id"),
+        "source_start": F.coalesce("source_start", "first_start"),
+    }
+    along_source = Window.partitionBy(*_RUN_KEY).orderBy("source_id", "shift", "offset")
     return (
-        edges.join(extensions, ["tail", "n_rows", "source_id", "source_start"], "left")
-        .withColumn("start", path_start)
-        .groupBy("source_id", "start")
-        .agg(
-            (F.count("*") + window - 1).cast("int").alias("n_words"),
-            F.min_by(F.xxhash64("tail", "head"), "source_start").alias("entry"),
-            F.max("n_rows").alias("n_rows"),
-        )
-        .groupBy("source_id")
-        .agg(F.collect_list(F.struct("start", "n_words", "entry", "n_rows")).alias("paths"))
+        salted_join(occurrences, edges, _EDGE_KEY, ["run", "offset"], "left")
+        .where("recurs OR source_id < doc_id")
+        .withColumns(sources)
+        .withColumn("shift", F.col("source_start") - F.col("offset"))
+        .withColumn("path", F.col("offset") - F.row_number().over(along_source))
+        .groupBy(*_RUN_KEY, "source_id", "shift", "path")
+        .agg(F.min("offset").alias("offset"), F.count("*").cast("int").alias("n_windows"))
+        .selectExpr(*_RUN_KEY, "offset", "n_windows", "source_id", "offset + shift AS source_start")
     )
 
 
-def _with_source_digests(paths: DataFrame, texts: DataFrame) -> DataFrame:
+def _source_digests(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `digest` of the words at each source, and in `n_rows` how many paths name it."""
+
     def digests(texts: pa.Array, spans: pa.ListArray) -> pa.ListArray:
         words = Words.of(texts)
         return nest(_digests(words, *_locate(words, spans)), spans.value_lengths())
 
+    span = F.struct(F.col("source_start").alias("start"), "n_words", "n_rows")
+    sources = (
+        paths.groupBy(*_SOURCE)
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy(F.col("source_id").alias("doc_id"))
+        .agg(F.collect_list(span).alias("paths"))
+    )
     return (
-        join_documents(texts, paths.withColumn("doc_id", F.col("source_id")))
+        join_documents(texts, sources)
         .withColumn("digest", over_texts(digests, "array<binary>", "text", "paths"))
-        .select("source_id", F.inline(F.arrays_zip("paths", "digest")))
-        .select("source_id", "digest", "paths.*")
-        .withColumnRenamed("start", "source_start")
+        .select("doc_id", F.inline(F.arrays_zip("paths", "digest")))
+        .select("doc_id", "digest", "paths.*")
+        .withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
     )
 
 
 def _sketch(texts: pa.Array, window: int) -> pa.StructArray:
-    """Each text's digest, and one seed per run of its windows that have the same minimizer."""
+    """Each text's digest, and its runs of windows: their minimizer as `seed`, and their hash."""
     words = Words.of(texts)
     covered = window // 2
-    least = hash_windows(words.hashes(), covered)
+    least = halves = hash_windows(words.hashes(), covered)
     seeds_covered = 1
     while covered < window:
         step = min(seeds_covered, window - covered)
@@ -193,41 +238,48 @@ def _sketch(texts: pa.Array, window: int) -> pa.StructArray:
     owner, start, at = windows_within(words.counts, window)
     least = least[at]
     first = np.flatnonzero((start == 0) | (least != np.roll(least, 1)))
-    seeds = record(
+    n_windows = np.diff(first, append=len(at))
+    runs = record(
         seed=least[first].view(np.int64),
+        run=_hash_spans(halves, window // 2, at[first], n_windows + window - 1).view(np.int64),
         start=start[first].astype(np.int32),
-        n_windows=np.diff(first, append=len(at)).astype(np.int32),
+        n_windows=n_windows.astype(np.int32),
     )
     return record(
         n_words=words.counts.astype(np.int32),
         digest=_digests(words, words.bounds[:-1], words.bounds[1:]),
-        seeds=nest(seeds, np.bincount(owner[first], minlength=len(texts))),
+        runs=nest(runs, np.bincount(owner[first], minlength=len(texts))),
     )
 
 
+def _hash_spans(tiles: np.ndarray, width: int, at: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """A hash of each span of words, from the hashes of the `tiles` of `width` that cover it."""
+    span, place = enumerate_runs(-(-n_words // width))
+    offset = np.minimum(place * width, n_words[span] - width)
+    sums = np.zeros(len(at), np.uint64)
+    np.add.at(sums, span, scramble(tiles[at[span] + offset] + offset.astype(np.uint64)))
+    return sums
+
+
 def _edge_occurrences(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row per window in `ranges`. `first_start` is where its document first has that edge."""
+    """One row per window in `runs`. `first_start` is where its document first has that edge."""
     for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-        words, ranges = Words.of(batch["text"]), batch["ranges"].flatten()
-        run, place = enumerate_runs(ranges.field("n_windows").to_numpy())
-        owner = pc.list_parent_indices(batch["ranges"]).to_numpy()[run]
-        start = (ranges.field("start").to_numpy()[run] + place).astype(np.int32)
-        at = words.bounds[owner] + start
-
-        hashes = words.hashes()
-        nodes = hash_windows(hashes, window - 1)
-        tail, head = nodes[at], nodes[at + 1]
-        goes_on = at + window < words.bounds[owner + 1]
-        in_document = scramble(tail + owner.astype(np.uint64)) ^ head
+        words, runs = Words.of(batch["text"]), batch["runs"].flatten()
+        run, offset = enumerate_runs(runs.field("n_windows").to_numpy())
+        owner = pc.list_parent_indices(batch["runs"]).to_numpy()[run]
+        start = (runs.field("start").to_numpy()[run] + offset).astype(np.int32)
+        edges = hash_windows(words.hashes(), window)[words.bounds[owner] + start]
+        in_document = edges + owner.astype(np.uint64)
         _, first, edge = np.unique(in_document, return_index=True, return_inverse=True)
         yield pa.record_batch(
             {
+                "seed": runs.field("seed").take(run),
+                "edge": edges.view(np.int64),
+                "run": runs.field("run").take(run),
+                "offset": offset.astype(np.int32),
+                "recurs": runs.field("recurs").take(run),
                 "doc_id": batch["doc_id"].take(owner),
-                "start": start,
                 "first_start": start[first[edge]],
-                "tail": tail.view(np.int64),
-                "head": head.view(np.int64),
-                "next_word": (hashes.take(at + window, mode="clip") * goes_on).astype(np.int32),
             }
         )
 
@@ -255,8 +307,23 @@ def _verify_and_remove(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
         text=pc.if_else(texts.is_valid(), kept, None),
         n_words=words.counts,
         n_removed=np.bincount(owners, minlength=len(texts)),
-        spans=nest(listed, np.bincount(span_owners, minlength=len(texts))),
+        spans=_join_spans(listed, span_owners, len(texts)),
+    )
+
+
+def _join_spans(spans: pa.StructArray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """Each text's spans, with those made one that go on from each other here and in the source."""
+    start, n_words, source_id, source_start = (field.to_numpy() for field in spans.flatten())
+    end, track = start + n_words, np.stack([owners, source_id, source_start - start])
+    begins = np.ones(len(spans), bool)
+    begins[1:] = (track[:, 1:] != track[:, :-1]).any(axis=0) | (start[1:] > end[:-1])
+    joined = record(
+        start=start[begins],
+        n_words=end[np.roll(begins, -1)] - start[begins],
+        source_id=source_id[begins],
+        source_start=source_start[begins],
     )
+    return nest(joined, np.bincount(owners[begins], minlength=n_texts))
 
 
 def _locate(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -269,6 +336,9 @@ def _locate(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _digests(words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array:
     """A 128-bit digest of each run of words, whatever white space lies between them."""
-    data, starts, ends = words.data.tobytes(), words.starts, words.ends
-    runs = (data[starts[a] : ends[b - 1]].split() if a < b else [] for a, b in zip(first, end))
-    return pa.array([hashlib.sha256(b" ".join(run)).digest()[:16] for run in runs], pa.binary())
+    keep = (words.data != 32) & (words.data - np.uint8(9) > 4)
+    spaced = words.data.copy()
+    keep[words.ends], spaced[words.ends] = True, 32
+    data, offsets = spaced[keep].tobytes(), offsets_of(words.ends - words.starts + 1)
+    cuts = zip(offsets[np.minimum(first, end)].tolist(), offsets[end].tolist())
+    return pa.array([hashlib.sha256(data[a:b]).digest()[:16] for a, b in cuts], pa.binary())

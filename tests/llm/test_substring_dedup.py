@@ -71,3 +71,16 @@ def test_odd_ids_and_clashing_columns(spark):
     found = rows_of(result.select("doc_id", "text", "n_words"), "doc_id")
     assert found == [(1, "a b c", 3), (2, "x y", 4)]
     assert keeps_clashes(result)
+
+
+def test_a_passage_enters_the_graph_once_however_often_it_recurs(spark, monkeypatch):
+    repeated_edges, sizes = substring_dedup._repeated_edges, []
+
+    def counting(occurrences):
+        sizes.append(occurrences.count())
+        return repeated_edges(occurrences)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_edges", counting)
+    passage = prose(random.Random(2), 1000)
+    check(spark, {n: f"own{n} {passage} end{n}" for n in range(40)}, 50)
+    assert sizes[0] < 40 * 1000 / 10
