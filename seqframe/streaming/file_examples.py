@@ -87,13 +87,21 @@ def _chunks_to_cut(index: DataFrame, version: int, windowing: Windowing) -> Data
 def _fetch_chunks(lines: DataFrame, needed: DataFrame) -> DataFrame:
     """Adds the chunks' stored lines. Each bucket is read only as far back as its chunks reach."""
     oldest = needed.groupBy(_bucket()).agg(F.min("oldest_version")).collect()
-    is_recent = " OR ".join(f"bucket = {b} AND version >= {v}" for b, v in oldest) or "false"
-    recent = lines.where(is_recent).withColumn("tag", F.xxhash64("path", _chunk()))
+    recent = lines.where(_is_recent(dict(oldest))).withColumn("tag", F.xxhash64("path", _chunk()))
     tags = Lookup(needed.select(F.xxhash64(*_CHUNK_KEY).alias("tag")), "tag")
     wanted = tags.join(recent, "left_semi")
     return gather_chunks(wanted, LINE_ORDER, "text", LINES_PER_CHUNK).join(needed, _CHUNK_KEY)
 
 
+def _is_recent(oldest: dict[int, int]) -> str:
+    """Whether a line is no older than its bucket needs. Buckets of one age share a test."""
+    buckets: dict[int, list[str]] = {}
+    for bucket, version in sorted(oldest.items()):
+        buckets.setdefault(version, []).append(str(bucket))
+    tests = (f"version >= {v} AND bucket IN ({', '.join(own)})" for v, own in buckets.items())
+    return " OR ".join(tests) or "false"
+
+
 def _cut_windows(chunks: DataFrame, windowing: Windowing) -> DataFrame:
     start, n = F.col("start"), F.col("n")
     first = F.greatest(_first_reaching(start, windowing), "first_window")
