@@ -104,7 +104,9 @@ class LanguageModel(NamedTuple):
         uses = parts.select(*_ROW_KEY, F.inline("rare"))
         words = uses.groupBy("word").agg(F.count("*").alias("n_rows"))
         words = save(words.withColumn("feature", over_texts(_hashes, "long", "word")), heavy=True)
-        rare = salted_join(uses, self._word_gains(words, save), ["word"], _ROW_KEY, counts=words)
+        # Saving the gains releases their shuffle files before the larger join makes its own.
+        word_gains = save(self._word_gains(words, save), heavy=True)
+        rare = salted_join(uses, word_gains, ["word"], _ROW_KEY, counts=words)
         sums = F.array(*(F.sum(F.col("n") * F.col("gains")[i]) for i in range(width)))
         return (
             parts.select(*_ROW_KEY, "n_words", "gains", F.lit(1).alias("n"))
